@@ -19,7 +19,7 @@ from couponlab.sources import tables
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def split_sizes(train: DataFrame, holdout: DataFrame, scoring: DataFrame) -> DataFrame:
@@ -87,6 +87,13 @@ def daily_receipt_trend(typed: DataFrame) -> DataFrame:
                     F.sum("p").cast("bigint").alias("n_plain")))
 
 
+def daily_redemptions(typed: DataFrame) -> DataFrame:
+    """Per receipt day: receipts and their 15-day redemptions."""
+    rec = splits.coupon_receipts(typed)
+    return rec.groupBy(F.col("date_received").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_receipts"), _count_if(redemption_label() == 1).alias("n_redeemed"))
+
+
 def merchant_redemption_summary(typed: DataFrame) -> DataFrame:
     """Per merchant: receipts, redemptions, distinct users and coupons, rate."""
     rec = splits.coupon_receipts(typed)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from couponlab.functions import indicators
 from couponlab.functions.labels import days_to_use, redemption_label
 from couponlab.operators import counts, features, reports, splits
-from couponlab.sources import tables
+from couponlab.sources import logs, tables
 
 
 def _train_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,3 +291,40 @@ def raw_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_table(spark, tables_dir, "online_history"),
     )
 
+
+
+# ---- raw text exports ------------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "log_lines")
+
+
+def offline_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed lines of the offline history export as typed rows."""
+    return logs.read_log(_lines(spark, tables_dir), "offline_history")
+
+
+def online_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed lines of the online history export as typed rows."""
+    return logs.read_log(_lines(spark, tables_dir), "online_history")
+
+
+def scoring_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed lines of the offline scoring export as typed rows."""
+    return logs.read_log(_lines(spark, tables_dir), "offline_scoring")
+
+
+def log_line_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``staged`` or ``malformed`` for every exported line."""
+    return logs.line_status(_lines(spark, tables_dir))
+
+
+def merchant_receipt_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon receipts per merchant over the whole offline history."""
+    rec = splits.coupon_receipts(tables.load_typed_offline(spark, tables_dir))
+    return counts.group_count(rec, ("merchant_id",), "n_receipts")
+
+
+def daily_redemptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts and 15-day redemptions per receipt day."""
+    return reports.daily_redemptions(tables.load_typed_offline(spark, tables_dir))
