@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlab.operators.features import to_vector
-from couponlab.operators.models import DEPTH, RATE, TREES, compress
+from couponlab.operators.models import DEPTH, RATE, TREES, compress, right_sized
 from couponlab.session import checkpoint_dir
 
 EXPONENTIAL = "exponential"
@@ -58,16 +58,23 @@ class BoostedTrees:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-scale) * raw))
 
     def raw_scores(self, df: DataFrame, keep) -> DataFrame:
-        """``keep`` columns plus ``_raw``; ``df`` has a vector ``features`` column."""
-        cur = df.select(*keep, "features", F.lit(self.base).alias("_raw"))
-        for i, (tree, values) in enumerate(zip(self.trees, self.leaf_values)):
-            leaf = f"_leaf{i}"
+        """``keep`` columns plus ``_raw``; ``df`` has a vector ``features`` column.
+
+        Each tree only adds its leaf-index column; the score is then one flat
+        sum of per-tree leaf lookups (summed in groups), which keeps the
+        generated code of the final projection small.
+        """
+        cur = df.select(*keep, "features")
+        for i, tree in enumerate(self.trees):
             tree = tree.copy()
-            tree.setLeafCol(leaf).setPredictionCol(f"_pred{i}")
-            step = _leaf_lookup(values, F.col(leaf))
-            cur = tree.transform(cur).select(*keep, "features",
-                                             (F.col("_raw") + F.lit(self.rate) * step).alias("_raw"))
-        return cur
+            tree.setLeafCol(f"_leaf{i}").setPredictionCol("")
+            cur = tree.transform(cur)
+        steps = [_leaf_lookup(values, F.col(f"_leaf{i}")) for i, values in enumerate(self.leaf_values)]
+        groups = [steps[j:j + 10] for j in range(0, len(steps), 10)]
+        partial = [f"_sum{j}" for j in range(len(groups))]
+        cur = cur.select(*keep, "features", *[_total(g).alias(n) for g, n in zip(groups, partial)])
+        total = _total([F.col(n) for n in partial]) if partial else F.lit(0.0)
+        return cur.select(*keep, "features", (F.lit(self.base) + F.lit(self.rate) * total).alias("_raw"))
 
     def score(self, df: DataFrame, keep=("row_id",), out: str = "probability") -> DataFrame:
         """Add the positive-class probability to ``df`` (array<double> ``features``)."""
@@ -75,6 +82,13 @@ class BoostedTrees:
         return raw.select(*keep, self._link(F.col("_raw")).alias(out))
 
 
+def _total(cols) -> Column:
+    out = F.lit(0.0)
+    for c in cols:
+        out = out + c
+    return out
+
+
 def _leaf_lookup(values: dict[int, float], leaf: Column) -> Column:
     expr = F.lit(0.0)
     for k, v in sorted(values.items()):
@@ -110,7 +124,7 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
         raise ValueError(f"unknown boosting kind {kind!r}")
     spark = train.sparkSession
     checkpoint_dir(spark)
-    data = to_vector(compress(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = right_sized(to_vector(compress(train))).persist(StorageLevel.MEMORY_AND_DISK)
     totals = data.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("pos")).first()
     n, pos = float(totals["n"] or 0.0), float(totals["pos"] or 0.0)
     if n == 0:
@@ -125,8 +139,7 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
     denom_extra = lam if kind == NEWTON else 0.0
 
     cur = data.withColumn("F", F.lit(base)).persist(StorageLevel.MEMORY_AND_DISK)
-    cur.count()
-    data.unpersist()
+    previous = data
     for i in range(trees):
         target, tweight, num, den, loss = _targets(kind)
         staged = cur.select("features", "label", "weight", "F", target.alias("_t"), tweight.alias("_tw"),
@@ -134,6 +147,10 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="_t", weightCol="_tw",
                                      maxDepth=depth, minInstancesPerNode=1, maxBins=32,
                                      leafCol="_leaf", predictionCol="_pred", seed=seed).fit(staged)
+        # ``cur`` is materialised by the fit; the frame it was built from can go.
+        if previous is not None:
+            previous.unpersist()
+            previous = None
         with_leaf = tree.transform(staged)
         sums = with_leaf.groupBy("_leaf").agg(F.sum("_num").alias("num"), F.sum("_den").alias("den"),
                                               F.sum("_loss").alias("loss")).collect()
@@ -146,10 +163,10 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
         nxt = with_leaf.select("features", "label", "weight", (F.col("F") + F.lit(rate) * step).alias("F"))
         if (i + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
+            cur.unpersist()
         else:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
-        cur.unpersist()
+            previous = cur
         cur = nxt
     _, _, _, _, loss = _targets(kind)
     final = cur.agg(F.sum(loss)).first()[0]

@@ -39,6 +39,11 @@ DEPTH = 3
 RATE = 0.1
 SUBSAMPLE_SEED = 20160401
 
+# Distinct training vectors per partition of a compressed training table: big
+# enough that a small table is one task, small enough (~100 MB of 62-double
+# vectors) that a large one spreads over the cluster.
+ROWS_PER_PARTITION = 200_000
+
 
 def compress(train: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
     """One row per distinct ``(features, label)`` with ``weight`` = number of rows."""
@@ -46,11 +51,20 @@ def compress(train: DataFrame, features: str = "features", label: str = "label")
                  .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
+def right_sized(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Coalesce ``df`` to one partition per ``ROWS_PER_PARTITION`` rows (never more than it has)."""
+    rows = df.count() if rows is None else rows
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def _weighted(train: DataFrame, compress_rows: bool) -> DataFrame:
     if compress_rows:
-        return to_vector(compress(train))
-    return to_vector(train.select("features", F.col("label").cast("double").alias("label"),
-                                  F.lit(1.0).alias("weight")))
+        data = to_vector(compress(train))
+    else:
+        data = to_vector(train.select("features", F.col("label").cast("double").alias("label"),
+                                      F.lit(1.0).alias("weight")))
+    return right_sized(data)
 
 
 def positive_probability(df: DataFrame, col: str = "probability") -> Column:
