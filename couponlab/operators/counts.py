@@ -4,9 +4,10 @@ Counts are taken within one batch of rows (a training window, a hold-out or a
 scoring set), repeats included, with NULL coupon or distance forming their own
 group (NULL keys match each other).
 
-Plan shape: every count table is an aggregate with map-side partial
-aggregation, so a hot merchant is pre-aggregated before any shuffle; the count
-tables are attached by null-safe equi-joins on the group's own keys.  With
+Plan shape: all five count tables come from one grouping-sets aggregation (one
+scan of the batch, one shuffle) with map-side partial aggregation, so a hot
+merchant is pre-aggregated before any shuffle; each table is attached by a
+null-safe equi-join on the group's own keys.  With
 adaptive execution the small merchant-level tables become broadcast joins once
 their real size is known, and skewed partitions of the large ones are split.
 No merchant-wide window, no join on merchant alone (which would pair every
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couponlab.session import materialise
+
 # (count column, group keys) in feature order.
 COUNT_GROUPS = (
     ("user_merchant_count", ("user_id", "merchant_id")),
@@ -39,11 +42,39 @@ def _size(weight: str | None) -> Column:
     return F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
 
 
+def _grouping_id(keys) -> int:
+    """Spark's grouping id of a grouping set over ``PROFILE_KEYS``: a bit per absent key."""
+    gid = 0
+    for k in PROFILE_KEYS:
+        gid = (gid << 1) | (0 if k in keys else 1)
+    return gid
+
+
 def group_count(batch: DataFrame, keys, name: str, weight: str | None = None) -> DataFrame:
     """Rows (or summed ``weight``) per distinct ``keys`` of the batch."""
     return batch.groupBy(*keys).agg(_size(weight).cast("bigint").alias(name))
 
 
+def all_group_counts(batch: DataFrame, weight: str | None = None) -> DataFrame:
+    """The five count tables from one scan and one shuffle, tagged by grouping id ``_gid``.
+
+    A grouping-sets aggregation expands each row once per group and
+    pre-aggregates map-side, so a hot merchant is combined before the shuffle.
+    The grouping id tells a real NULL coupon or distance from a rolled-up key.
+    The result is materialised in the shared checkpoint folder: it is read by
+    five joins and the maxima, and would otherwise be recomputed (with a fresh
+    scan of the batch) by each of them.
+    """
+    sets = [list(keys) for _, keys in COUNT_GROUPS]
+    return materialise(batch.groupingSets(sets, *PROFILE_KEYS)
+                            .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")))
+
+
+def _count_table(all_counts: DataFrame, keys, name: str) -> DataFrame:
+    return (all_counts.where(F.col("_gid") == F.lit(_grouping_id(keys)))
+                      .select(*keys, F.col("_n").alias(name)))
+
+
 def _attach(df: DataFrame, counts: DataFrame, keys, name: str) -> DataFrame:
     renamed = counts.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(name))
     cond = None
@@ -53,11 +84,12 @@ def _attach(df: DataFrame, counts: DataFrame, keys, name: str) -> DataFrame:
     return df.join(renamed, cond, "inner").drop(*[f"_ck_{k}" for k in keys])
 
 
-def attach_counts(batch: DataFrame, weight: str | None = None) -> DataFrame:
+def attach_counts(batch: DataFrame, weight: str | None = None, all_counts: DataFrame | None = None) -> DataFrame:
     """Add the five group counts of its own groups to every row of the batch."""
+    all_counts = all_group_counts(batch, weight) if all_counts is None else all_counts
     out = batch
     for name, keys in COUNT_GROUPS:
-        out = _attach(out, group_count(batch, keys, name, weight), keys, name)
+        out = _attach(out, _count_table(all_counts, keys, name), keys, name)
     return out
 
 
@@ -71,18 +103,25 @@ def count_profile(batch: DataFrame) -> DataFrame:
     return attach_counts(profile, weight="n_rows")
 
 
-def maxima_columns(batch: DataFrame) -> list[Column]:
-    """Scalar subqueries holding the batch maximum of each count, in feature order."""
-    return [
-        group_count(batch, keys, name).select(F.max(name)).scalar()
-        for name, keys in COUNT_GROUPS
-    ]
+def maxima_columns(batch: DataFrame, all_counts: DataFrame | None = None) -> list[Column]:
+    """The batch maximum of each count, in feature order, from one scalar subquery.
+
+    The subquery yields a single row holding an array of the five maxima, so
+    it is computed once per query and broadcast as a value.
+    """
+    all_counts = all_group_counts(batch) if all_counts is None else all_counts
+    per_group = [F.max(F.when(F.col("_gid") == F.lit(_grouping_id(keys)), F.col("_n")))
+                 for _, keys in COUNT_GROUPS]
+    packed = all_counts.agg(F.array(*per_group).alias("m")).scalar()
+    return [packed[i] for i in range(len(COUNT_GROUPS))]
 
 
 def count_maxima(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """One row with the largest group of each count; NULLs for an empty batch."""
-    cols = [c.cast("bigint").alias(m) for c, m in zip(maxima_columns(batch), MAX_COLUMNS)]
-    return spark.range(1).select(*cols)
+    all_counts = all_group_counts(batch)
+    cols = [F.max(F.when(F.col("_gid") == F.lit(_grouping_id(keys)), F.col("_n"))).cast("bigint").alias(m)
+            for (_, keys), m in zip(COUNT_GROUPS, MAX_COLUMNS)]
+    return all_counts.agg(*cols)
 
 
 def attach_scaled_counts(batch: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -91,8 +130,9 @@ def attach_scaled_counts(batch: DataFrame, keep_raw: bool = False) -> DataFrame:
     Counts and maxima are taken within ``batch`` itself, so a row's scaled
     values depend on the batch it is scored in.
     """
-    with_counts = attach_counts(batch)
-    maxima = maxima_columns(batch)
+    all_counts = all_group_counts(batch)
+    with_counts = attach_counts(batch, all_counts=all_counts)
+    maxima = maxima_columns(batch, all_counts)
     scaled = [
         (F.col(name) / m.cast("double")).alias(out)
         for name, m, out in zip(COUNT_COLUMNS, maxima, SCALED_COLUMNS)

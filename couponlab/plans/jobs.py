@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from couponlab import schemas
 from couponlab.operators import boosting, features, metrics, models, splits
-from couponlab.plans.model_queries import materialise
-from couponlab.session import work_dir
+from couponlab.session import materialise, work_dir
 from couponlab.sources import logs, sinks, tables
 
 # Model name -> fitting function of a labelled feature DataFrame.
@@ -155,10 +154,11 @@ def train_and_score(spark: SparkSession, history_path: str, scoring_path: str, o
     """
     out = output_dir.rstrip("/")
     mode = sinks.save_mode(overwrite)
-    history = tables.typed_offline_history(spark.read.parquet(history_path))
+    history = tables.typed_offline_history(spark.read.parquet(history_path), start, end)
     train = materialise(features.build_features(splits.train_window(history, start, end), feature_set))
     fitted = _fitter(model)(train)
-    scoring = splits.scoring_window(tables.typed_scoring_receipts(spark.read.parquet(scoring_path)), scoring_start)
+    scoring = splits.scoring_window(
+        tables.typed_scoring_receipts(spark.read.parquet(scoring_path), scoring_start), scoring_start)
     scores = fitted.score(features.build_features(scoring, feature_set, label=False))
     scores.write.mode(mode).parquet(f"{out}/scores")
     n_scored = spark.read.parquet(f"{out}/scores").count()
@@ -183,10 +183,11 @@ def train_and_validate(spark: SparkSession, history_path: str, output_dir: str,
     """
     out = output_dir.rstrip("/")
     mode = sinks.save_mode(overwrite)
-    history = tables.typed_offline_history(spark.read.parquet(history_path))
+    raw = spark.read.parquet(history_path)
+    history = tables.typed_offline_history(raw, start, end)
     train = materialise(features.build_features(splits.train_window(history, start, end), feature_set))
     fitted = _fitter(model)(train)
-    hold = splits.HOLDOUT_RULES[holdout_rule](history, holdout_start)
+    hold = splits.HOLDOUT_RULES[holdout_rule](tables.typed_offline_history(raw, holdout_start), holdout_start)
     scores = fitted.score(features.build_features(hold, feature_set), keep=("row_id", "label"))
     scores.write.mode(mode).parquet(f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
@@ -259,12 +260,17 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
     done = completed_pairs(spark, metrics_path)
     todo = [(m, _as_date(s)) for s in starts for m in models_ if (m, _as_date(s)) not in done]
     if todo:
-        history = tables.typed_offline_history(spark.read.parquet(history_path))
+        raw = spark.read.parquet(history_path)
         hold = materialise(features.build_features(
-            splits.HOLDOUT_RULES[holdout_rule](history, holdout_start), feature_set))
+            splits.HOLDOUT_RULES[holdout_rule](tables.typed_offline_history(raw, holdout_start), holdout_start),
+            feature_set))
         n_holdout = hold.count()
+        trained = {}
         for model, start in todo:
-            train = materialise(features.build_features(splits.train_window(history, start, end), feature_set))
+            if start not in trained:
+                batch = splits.train_window(tables.typed_offline_history(raw, start, end), start, end)
+                trained[start] = materialise(features.build_features(batch, feature_set))
+            train = trained[start]
             fitted = _fitter(model)(train)
             auc = metrics.roc_auc_value(fitted.score(hold, keep=("label",)))
             row = [(model, start, auc, int(fitted.n_train), int(n_holdout))]
@@ -292,13 +298,14 @@ def model_comparison(spark: SparkSession, history_path: str, metrics_path: str,
     built once (extended counts within the hold-out) and shared.  Writes one
     ``(model, auc, n_holdout)`` row per pair, named ``<model>_<layout>``.
     """
-    history = tables.typed_offline_history(spark.read.parquet(history_path))
-    hold_rows = materialise(splits.HOLDOUT_RULES[holdout_rule](history, holdout_start))
+    raw = spark.read.parquet(history_path)
+    hold_rows = materialise(splits.HOLDOUT_RULES[holdout_rule](
+        tables.typed_offline_history(raw, holdout_start), holdout_start))
     n_holdout = hold_rows.count()
     layouts = {fs for _, fs in models_}
     hold = {fs: materialise(features.build_features(hold_rows, fs)) for fs in layouts}
-    train = {fs: materialise(features.build_features(splits.train_window(history, start, end), fs))
-             for fs in layouts}
+    train_rows = materialise(splits.train_window(tables.typed_offline_history(raw, start, end), start, end))
+    train = {fs: materialise(features.build_features(train_rows, fs)) for fs in layouts}
     rows = []
     for model, fs in models_:
         fitted = _fitter(model)(train[fs])

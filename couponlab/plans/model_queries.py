@@ -11,21 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlab.functions.labels import redemption_label
+from couponlab.functions.vocab import HOLDOUT_START, SCORING_START
 from couponlab.operators import boosting, features, metrics, models, splits
-from couponlab.session import checkpoint_dir
+from couponlab.session import materialise
 from couponlab.sources import tables
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def training_features(spark: SparkSession, tables_dir: str, feature_set: str,
                       start: str = "2016-01-01", end: str | None = "2016-06-01") -> DataFrame:
     """Labelled features of the receipts in ``[start, end)``, materialised."""
-    batch = splits.train_window(tables.load_typed_offline(spark, tables_dir), start, end)
+    batch = splits.train_window(tables.load_typed_offline(spark, tables_dir, start, end), start, end)
     return materialise(features.build_features(batch, feature_set))
 
 
@@ -33,12 +28,12 @@ def training_features(spark: SparkSession, tables_dir: str, feature_set: str,
 
 def fixed_logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """July scoring receipts scored by the stand-in logistic model on basic features."""
-    sco = splits.scoring_window(tables.load_typed_scoring(spark, tables_dir))
+    sco = splits.scoring_window(tables.load_typed_scoring(spark, tables_dir, SCORING_START))
     return models.STAND_IN_LOGISTIC.score(features.basic_features(sco, label=False))
 
 
 def _scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hold = splits.holdout_consistent(tables.load_typed_offline(spark, tables_dir))
+    hold = splits.holdout_consistent(tables.load_typed_offline(spark, tables_dir, HOLDOUT_START))
     feats = features.basic_features(hold)
     return feats.select("row_id", "label", models.STAND_IN_LOGISTIC.probability().alias("probability"))
 
@@ -55,7 +50,7 @@ def fixed_logistic_squared_error(spark: SparkSession, tables_dir: str) -> DataFr
 
 def distance_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact hold-out AUC of the score ``-distance`` (missing distance scores 1)."""
-    hold = splits.holdout_consistent(tables.load_typed_offline(spark, tables_dir))
+    hold = splits.holdout_consistent(tables.load_typed_offline(spark, tables_dir, HOLDOUT_START))
     scored = hold.select((-F.coalesce(F.col("distance"), F.lit(-1))).cast("double").alias("score"),
                          redemption_label().alias("label"))
     return metrics.roc_auc(spark, scored, score="score")

@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 
 from couponlab.functions import indicators
 from couponlab.functions.labels import days_to_use, redemption_label
+from couponlab.functions.vocab import HOLDOUT_START, SCORING_START, TRAIN_START
 from couponlab.operators import counts, features, reports, splits
 from couponlab.sources import logs, tables
 
 
 def _train_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splits.train_window(tables.load_typed_offline(spark, tables_dir))
+    typed = tables.load_typed_offline(spark, tables_dir, TRAIN_START, HOLDOUT_START)
+    return splits.train_window(typed, TRAIN_START, HOLDOUT_START)
+
+
+def _holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.load_typed_offline(spark, tables_dir, HOLDOUT_START)
+
+
+def _scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splits.scoring_window(tables.load_typed_scoring(spark, tables_dir, SCORING_START))
 
 
 # ---- typed staging -------------------------------------------------------
@@ -64,27 +74,27 @@ def training_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_rows_since_march(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts since 2016-03-01, no upper bound."""
-    return splits.train_since(tables.load_typed_offline(spark, tables_dir), "2016-03-01").drop("discount_rate")
+    return splits.train_since(tables.load_typed_offline(spark, tables_dir, "2016-03-01"), "2016-03-01").drop("discount_rate")
 
 
 def holdout_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coupon receipts from the June hold-out start."""
-    return splits.holdout_window(tables.load_typed_offline(spark, tables_dir)).drop("discount_rate")
+    return splits.holdout_window(_holdout_rows(spark, tables_dir)).drop("discount_rate")
 
 
 def holdout_received_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows by receipt date alone."""
-    return splits.holdout_received(tables.load_typed_offline(spark, tables_dir)).drop("discount_rate")
+    return splits.holdout_received(_holdout_rows(spark, tables_dir)).drop("discount_rate")
 
 
 def holdout_consistent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows whose use, if any, is not before the hold-out start."""
-    return splits.holdout_consistent(tables.load_typed_offline(spark, tables_dir)).drop("discount_rate")
+    return splits.holdout_consistent(_holdout_rows(spark, tables_dir)).drop("discount_rate")
 
 
 def scoring_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring receipts from July on."""
-    return splits.scoring_window(tables.load_typed_scoring(spark, tables_dir)).drop("discount_rate")
+    return _scoring_rows(spark, tables_dir).drop("discount_rate")
 
 
 def split_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,29 +214,28 @@ def training_extended_features(spark: SparkSession, tables_dir: str) -> DataFram
 
 def training_extended_features_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """62 extended features and label of every receipt since January, no upper bound."""
-    return features.extended_features(splits.train_since(tables.load_typed_offline(spark, tables_dir)))
+    return features.extended_features(
+        splits.train_since(tables.load_typed_offline(spark, tables_dir, TRAIN_START), TRAIN_START))
 
 
 def holdout_basic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled basic features of the consistent June hold-out rows."""
-    return features.basic_features(splits.holdout_consistent(tables.load_typed_offline(spark, tables_dir)))
+    return features.basic_features(splits.holdout_consistent(_holdout_rows(spark, tables_dir)))
 
 
 def holdout_extended_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled extended features of the June hold-out, counts within the hold-out."""
-    return features.extended_features(splits.holdout_received(tables.load_typed_offline(spark, tables_dir)))
+    return features.extended_features(splits.holdout_received(_holdout_rows(spark, tables_dir)))
 
 
 def scoring_basic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic features of the July scoring receipts, no label."""
-    sco = splits.scoring_window(tables.load_typed_scoring(spark, tables_dir))
-    return features.basic_features(sco, label=False)
+    return features.basic_features(_scoring_rows(spark, tables_dir), label=False)
 
 
 def scoring_extended_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extended features of the July scoring receipts, counts within the scoring set."""
-    sco = splits.scoring_window(tables.load_typed_scoring(spark, tables_dir))
-    return features.extended_features(sco, label=False)
+    return features.extended_features(_scoring_rows(spark, tables_dir), label=False)
 
 
 # ---- reports ---------------------------------------------------------------

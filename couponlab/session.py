@@ -61,6 +61,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used for intermediate tables read by several branches of a plan (so the
+    input is scanned once) and before iterative fits (so a lost executor
+    recomputes from the checkpoint, not from the raw logs).
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -103,16 +103,42 @@ def _fields(df: DataFrame, names) -> dict[str, Column]:
     return {n: F.col(n) for n in names}
 
 
-def typed_offline_history(raw: DataFrame) -> DataFrame:
-    """Valid offline history rows with typed columns; malformed rows left out."""
+def _day_text(day) -> str:
+    return str(day).replace("-", "")
+
+
+def received_between(raw: DataFrame, received_from=None, received_before=None) -> DataFrame:
+    """Pre-filter raw rows on the text of ``date_received`` so the scan can skip data.
+
+    A valid day is exactly 8 ASCII digits, whose text order is the date order,
+    so ``from <= text < before`` keeps every valid row that the typed window
+    ``from <= day < before`` keeps; the typed window still applies afterwards.
+    The predicate is on a stored column and is pushed to the Parquet reader.
+    """
+    cond = F.lit(True)
+    if received_from is not None:
+        cond = cond & (F.col("date_received") >= F.lit(_day_text(received_from)))
+    if received_before is not None:
+        cond = cond & (F.col("date_received") < F.lit(_day_text(received_before)))
+    return raw if received_from is None and received_before is None else raw.where(cond)
+
+
+def typed_offline_history(raw: DataFrame, received_from=None, received_before=None) -> DataFrame:
+    """Valid offline history rows with typed columns; malformed rows left out.
+
+    ``received_from`` / ``received_before`` only pre-filter the raw text (see
+    ``received_between``); apply the typed window as well.
+    """
+    raw = received_between(raw, received_from, received_before)
     checks = receipt_checks(_fields(raw, schemas.OFFLINE_LOG_FIELDS), ids_as_text=False, with_used=True)
     keys = [F.col("row_id")]
     out = validated(raw, keys, checks)
     return out.where(F.col("_valid") & F.col("row_id").isNotNull()).select(*schemas.TYPED_OFFLINE.names)
 
 
-def typed_scoring_receipts(raw: DataFrame) -> DataFrame:
+def typed_scoring_receipts(raw: DataFrame, received_from=None, received_before=None) -> DataFrame:
     """Valid scoring receipts with typed columns; malformed rows left out."""
+    raw = received_between(raw, received_from, received_before)
     checks = receipt_checks(_fields(raw, schemas.SCORING_LOG_FIELDS), ids_as_text=False, with_used=False)
     out = validated(raw, [F.col("row_id")], checks)
     return out.where(F.col("_valid") & F.col("row_id").isNotNull()).select(*schemas.TYPED_SCORING.names)
@@ -133,14 +159,16 @@ def quarantine_offline_history(raw: DataFrame) -> DataFrame:
         "row_id", F.col("_bad_field").alias("column"), F.col("_bad_raw").alias("raw"))
 
 
-def load_typed_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed offline history from a tables folder."""
-    return typed_offline_history(read_table(spark, tables_dir, schemas.OFFLINE_TABLE))
+def load_typed_offline(spark: SparkSession, tables_dir: str, received_from=None, received_before=None) -> DataFrame:
+    """Typed offline history from a tables folder, optionally pre-filtered on receipt day."""
+    return typed_offline_history(read_table(spark, tables_dir, schemas.OFFLINE_TABLE),
+                                 received_from, received_before)
 
 
-def load_typed_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed scoring receipts from a tables folder."""
-    return typed_scoring_receipts(read_table(spark, tables_dir, schemas.SCORING_TABLE))
+def load_typed_scoring(spark: SparkSession, tables_dir: str, received_from=None, received_before=None) -> DataFrame:
+    """Typed scoring receipts from a tables folder, optionally pre-filtered on receipt day."""
+    return typed_scoring_receipts(read_table(spark, tables_dir, schemas.SCORING_TABLE),
+                                  received_from, received_before)
 
 
 def load_typed_online(spark: SparkSession, tables_dir: str) -> DataFrame:
