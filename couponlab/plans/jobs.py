@@ -10,7 +10,9 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,19 @@ def _fitter(model: str) -> Callable:
     return MODEL_FITTERS[model]
 
 
+# Independent fits submitted at once.  A small compressed fit keeps only a few
+# tasks busy, so several fits share the cluster instead of queueing.
+PARALLEL_FITS = 4
+
+
+def _run_parallel(tasks: list[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
+    """Run independent Spark fits from a bounded pool of driver threads, in order."""
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
@@ -252,10 +267,11 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
                  holdout_rule: str = "received") -> DataFrame:
     """Hold-out AUC of each model for each training start, appended to ``metrics_path``.
 
-    The hold-out features are built once and shared by every fit.  Pairs
-    already in the metrics table are skipped, so an interrupted sweep resumes
-    where it stopped and a finished one is left unchanged; each pair's row is
-    appended as soon as it is computed.
+    The hold-out features are built once and shared by every fit, and each
+    start's training features once per start.  Pairs already in the metrics
+    table are skipped, so an interrupted sweep resumes where it stopped and a
+    finished one is left unchanged; each pair's row is appended as soon as it
+    is computed.  Independent fits run concurrently (``PARALLEL_FITS``).
     """
     done = completed_pairs(spark, metrics_path)
     todo = [(m, _as_date(s)) for s in starts for m in models_ if (m, _as_date(s)) not in done]
@@ -266,15 +282,21 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
             feature_set))
         n_holdout = hold.count()
         trained = {}
-        for model, start in todo:
+        for _, start in todo:
             if start not in trained:
                 batch = splits.train_window(tables.typed_offline_history(raw, start, end), start, end)
                 trained[start] = materialise(features.build_features(batch, feature_set))
-            train = trained[start]
-            fitted = _fitter(model)(train)
+        append_lock = threading.Lock()
+
+        def run(model: str, start: dt.date) -> None:
+            fitted = _fitter(model)(trained[start])
             auc = metrics.roc_auc_value(fitted.score(hold, keep=("label",)))
             row = [(model, start, auc, int(fitted.n_train), int(n_holdout))]
-            spark.createDataFrame(row, METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(metrics_path)
+            # Appends to one folder must not overlap: they share the committer's temporary folder.
+            with append_lock:
+                spark.createDataFrame(row, METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(metrics_path)
+
+        _run_parallel([lambda m=m, s=st: run(m, s) for m, st in todo])
     return spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
 
 
@@ -306,11 +328,11 @@ def model_comparison(spark: SparkSession, history_path: str, metrics_path: str,
     hold = {fs: materialise(features.build_features(hold_rows, fs)) for fs in layouts}
     train_rows = materialise(splits.train_window(tables.typed_offline_history(raw, start, end), start, end))
     train = {fs: materialise(features.build_features(train_rows, fs)) for fs in layouts}
-    rows = []
-    for model, fs in models_:
+    def run(model: str, fs: str) -> tuple:
         fitted = _fitter(model)(train[fs])
-        rows.append((f"{model}_{fs}", metrics.roc_auc_value(fitted.score(hold[fs], keep=("label",))),
-                     int(n_holdout)))
+        return (f"{model}_{fs}", metrics.roc_auc_value(fitted.score(hold[fs], keep=("label",))), int(n_holdout))
+
+    rows = _run_parallel([lambda m=m, fs=fs: run(m, fs) for m, fs in models_])
     spark.createDataFrame(rows, COMPARISON_SCHEMA).coalesce(1).write.mode(sinks.save_mode(overwrite)) \
         .parquet(metrics_path)
     return spark.read.schema(COMPARISON_SCHEMA).parquet(metrics_path)
