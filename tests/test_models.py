@@ -154,3 +154,18 @@ def test_empty_squared_error(spark):
     empty = spark.createDataFrame([], "probability double, label int")
     row = metrics.squared_error(empty).first()
     assert (row["sse"], row["n_rows"]) == (0.0, 0)
+
+
+def test_logistic_coefficients_on_training_window_match_exact_minimiser(spark, tiny_dir):
+    from couponlab.plans import model_queries, tables_queries
+
+    got = {r["term"]: r["coefficient"] for r in model_queries.logistic_coefficients(spark, tiny_dir).collect()}
+    rows = tables_queries.training_basic_features(spark, tiny_dir).collect()
+    x = np.array([r["features"] for r in rows])
+    y = np.array([r["label"] for r in rows], dtype=float)
+    exact = newton_logistic(x, y)
+    fitted = np.array([got[f"f{i}"] for i in range(47)] + [got["intercept"]])
+    tol = np.maximum(0.01 * np.abs(exact), 0.001)
+    assert np.all(np.abs(fitted - exact) <= tol), np.max(np.abs(fitted - exact) - tol)
+    best = objective(x, y, exact[:-1], exact[-1])
+    assert objective(x, y, fitted[:-1], fitted[-1]) <= best * (1 + 1e-6)
