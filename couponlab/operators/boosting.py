@@ -1,26 +1,38 @@
 """Boosted trees with exponential loss or second-order (Newton) steps.
 
 Spark's ``GBTClassifier`` offers logistic loss only, so these two variants are
-user-level estimators: each round fits one Spark ``DecisionTreeRegressor`` to a
-per-row target, then sets every leaf's value from sums aggregated per leaf.
+estimators of their own, built from DataFrame aggregations.
 
 Exponential loss (Friedman 2001), ``y`` in {-1, +1}:
   start ``F = 0.5 * ln(p / (1 - p))`` with ``p`` the positive share; each round
-  fits the negative gradient ``y * exp(-y F)`` and sets leaf values to
-  ``sum(y e) / sum(e)`` with ``e = exp(-y F)``; probability ``1 / (1 + exp(-2F))``.
+  fits a least-squares tree to the negative gradient ``y * exp(-y F)`` and sets
+  leaf values to ``sum(y e) / sum(e)`` with ``e = exp(-y F)``; probability
+  ``1 / (1 + exp(-2F))``.
 
 Newton boosting on log-loss (Chen and Guestrin 2016), ``y`` in {0, 1}:
   start ``F = 0``; with ``p = sigmoid(F)``, ``g = p - y``, ``h = p (1 - p)``,
-  each round fits ``-g / h`` weighted by ``h`` (the second-order approximation
-  of the loss) and sets leaf values to ``-sum(g) / (sum(h) + lambda)``;
-  probability ``sigmoid(F)``.
-
-Every round is a distributed tree fit plus one aggregation keyed by leaf; only
-the per-leaf sums (at most ``2 ** depth`` rows) reach the driver.  The running
-score ``F`` is carried as a column of a persisted DataFrame whose lineage is cut
-with ``checkpoint()`` into the session's shared checkpoint folder, so a lost
-executor costs at most a few rounds.  The training loss before each round comes
-for free from the same per-leaf sums.
+  splits maximise ``G_L^2 / (H_L + lambda) + G_R^2 / (H_R + lambda)`` and leaf
+  values are ``-G / (H + lambda)``; probability ``sigmoid(F)``.
+
+How a round runs on Spark:
+
+* Once per fit, identical ``(features, label)`` rows are compressed into
+  weighted rows (exact: identical rows always share a leaf), candidate split
+  thresholds per feature come from one ``percentile_approx`` aggregation (at
+  most ``max_bins - 1`` per feature), and every feature is replaced by its bin
+  index.
+* A depth-``d`` tree grows level by level.  Each level is one aggregation of
+  per-(node, feature, bin) sums over the exploded bin array, with map-side
+  partial aggregation.  Its result is bounded by nodes x features x bins, never
+  by the data, and it is the only thing that reaches the driver, which picks
+  the best split per node.  The children's sums come from the same histograms,
+  so leaf values need no extra pass.
+* The running score ``F`` is a column of a persisted DataFrame, updated by one
+  JVM-side expression per round; every ``checkpoint_every`` rounds its lineage
+  is cut with ``checkpoint()`` into the session's shared checkpoint folder.
+
+Scoring uses the thresholds on raw feature values: each tree is a nested
+``CASE WHEN`` expression and the model score is their sum, with no Python per row.
 """
 
 from __future__ import annotations
@@ -28,105 +40,260 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponlab.operators.features import to_vector
 from couponlab.operators.models import DEPTH, RATE, TREES, compress, right_sized
 from couponlab.session import checkpoint_dir
 
 EXPONENTIAL = "exponential"
 NEWTON = "newton"
+MAX_BINS = 32
+QUANTILES = 256
+
+# A tree maps a node id (root 0, children 2n+1 and 2n+2) to either
+# ("split", feature, bin index, threshold) or ("leaf", value).
+Tree = dict[int, tuple]
+
+# Per-row sums a node needs: tree weight W, weighted target S, leaf numerator
+# and denominator, rows N and loss.
+STATS = ("W", "S", "NUM", "DEN", "N", "LOSS")
 
 
 @dataclass
 class BoostedTrees:
-    """A fitted boosted-tree model: start value, trees and their leaf values."""
+    """A fitted boosted-tree model: start value, shrinkage, trees and training loss."""
 
     kind: str
     base: float
     rate: float
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-    leaf_values: list[dict[int, float]] = field(default_factory=list)
+    trees: list[Tree] = field(default_factory=list)
     train_loss: list[float] = field(default_factory=list)
     n_train: int = 0
 
+    @property
+    def leaf_values(self) -> list[dict[int, float]]:
+        """Leaf values of each tree, keyed by node id."""
+        return [{n: v[1] for n, v in t.items() if v[0] == "leaf"} for t in self.trees]
+
     def _link(self, raw: Column) -> Column:
         scale = 2.0 if self.kind == EXPONENTIAL else 1.0
         return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-scale) * raw))
 
-    def raw_scores(self, df: DataFrame, keep) -> DataFrame:
-        """``keep`` columns plus ``_raw``; ``df`` has a vector ``features`` column.
+    def score(self, df: DataFrame, keep=("row_id",), out: str = "probability") -> DataFrame:
+        """Add the positive-class probability to ``df`` (array<double> ``features``).
 
-        Each tree only adds its leaf-index column; the score is then one flat
-        sum of per-tree leaf lookups (summed in groups), which keeps the
-        generated code of the final projection small.
+        Trees are summed in groups of ten into intermediate columns, which keeps
+        each generated expression small.
         """
-        cur = df.select(*keep, "features")
-        for i, tree in enumerate(self.trees):
-            tree = tree.copy()
-            tree.setLeafCol(f"_leaf{i}").setPredictionCol("")
-            cur = tree.transform(cur)
-        steps = [_leaf_lookup(values, F.col(f"_leaf{i}")) for i, values in enumerate(self.leaf_values)]
-        groups = [steps[j:j + 10] for j in range(0, len(steps), 10)]
-        partial = [f"_sum{j}" for j in range(len(groups))]
-        cur = cur.select(*keep, "features", *[_total(g).alias(n) for g, n in zip(groups, partial)])
-        total = _total([F.col(n) for n in partial]) if partial else F.lit(0.0)
-        return cur.select(*keep, "features", (F.lit(self.base) + F.lit(self.rate) * total).alias("_raw"))
+        x = F.col("features")
+        groups = [self.trees[i:i + 10] for i in range(0, len(self.trees), 10)]
+        partial = []
+        for group in groups:
+            s = F.lit(0.0)
+            for tree in group:
+                s = s + _tree_on_values(tree, x)
+            partial.append(s)
+        staged = df.select(*keep, *[p.alias(f"_part{i}") for i, p in enumerate(partial)])
+        total = F.lit(0.0)
+        for i in range(len(partial)):
+            total = total + F.col(f"_part{i}")
+        raw = F.lit(self.base) + F.lit(self.rate) * total
+        return staged.select(*keep, self._link(raw).alias(out))
+
+
+def _tree_on_values(tree: Tree, x: Column, node: int = 0) -> Column:
+    kind = tree[node]
+    if kind[0] == "leaf":
+        return F.lit(float(kind[1]))
+    _, j, _, threshold = kind
+    return (F.when(x[j] <= F.lit(float(threshold)), _tree_on_values(tree, x, 2 * node + 1))
+             .otherwise(_tree_on_values(tree, x, 2 * node + 2)))
+
+
+def _tree_on_bins(tree: Tree, bins: Column, node: int = 0) -> Column:
+    kind = tree[node]
+    if kind[0] == "leaf":
+        return F.lit(float(kind[1]))
+    _, j, k, _ = kind
+    return (F.when(bins[j] <= F.lit(k), _tree_on_bins(tree, bins, 2 * node + 1))
+             .otherwise(_tree_on_bins(tree, bins, 2 * node + 2)))
+
+
+def _node_on_bins(splits: dict[int, tuple[int, int]], bins: Column, node: int = 0) -> Column:
+    """Node id reached by each row under the splits chosen so far."""
+    if node not in splits:
+        return F.lit(node)
+    j, k = splits[node]
+    return (F.when(bins[j] <= F.lit(k), _node_on_bins(splits, bins, 2 * node + 1))
+             .otherwise(_node_on_bins(splits, bins, 2 * node + 2)))
 
-    def score(self, df: DataFrame, keep=("row_id",), out: str = "probability") -> DataFrame:
-        """Add the positive-class probability to ``df`` (array<double> ``features``)."""
-        raw = self.raw_scores(to_vector(df), list(keep))
-        return raw.select(*keep, self._link(F.col("_raw")).alias(out))
 
+def split_thresholds(data: DataFrame, n_features: int, max_bins: int = MAX_BINS) -> list[list[float]]:
+    """Candidate thresholds per feature from one grouped approximate-quantile aggregation.
 
-def _total(cols) -> Column:
-    out = F.lit(0.0)
-    for c in cols:
-        out = out + c
+    A split sends ``x <= t`` left.  Low-cardinality features keep every value
+    (but the largest) as a threshold; others keep ``max_bins - 1`` evenly
+    spaced quantiles.  The result has at most ``n_features`` rows.
+    """
+    probs = [i / QUANTILES for i in range(QUANTILES + 1)]
+    rows = (data.select(F.posexplode("features").alias("j", "x"))
+                .groupBy("j").agg(F.percentile_approx("x", probs, 10 * QUANTILES).alias("q"))
+                .collect())
+    found = {r["j"]: r["q"] for r in rows}
+    out = []
+    for j in range(n_features):
+        values = sorted(set(found.get(j) or []))[:-1]
+        if len(values) > max_bins - 1:
+            picks = np.linspace(0, len(values) - 1, max_bins - 1).round().astype(int)
+            values = sorted({values[i] for i in picks})
+        out.append(values)
     return out
 
 
-def _leaf_lookup(values: dict[int, float], leaf: Column) -> Column:
-    expr = F.lit(0.0)
-    for k, v in sorted(values.items()):
-        expr = F.when(leaf == F.lit(float(k)), F.lit(float(v))).otherwise(expr)
-    return expr
+def _below(value: Column):
+    return lambda t: t < value
+
 
+def _binned(thresholds: list[list[float]]) -> Column:
+    """Bin index of each feature: the number of its thresholds below the value."""
+    x = F.col("features")
+    cols = []
+    for j, thr in enumerate(thresholds):
+        if not thr:
+            cols.append(F.lit(0))
+            continue
+        cut = F.array(*[F.lit(float(t)) for t in thr])
+        cols.append(F.size(F.filter(cut, _below(x[j]))))
+    return F.array(*cols)
 
-def _targets(kind: str) -> tuple[Column, Column, Column, Column, Column]:
-    """Per-row (tree target, tree weight, leaf numerator, leaf denominator, loss)."""
+
+def _row_stats(kind: str) -> dict[str, Column]:
     y, w, f = F.col("label"), F.col("weight"), F.col("F")
     if kind == EXPONENTIAL:
         ys = F.lit(2.0) * y - F.lit(1.0)
         e = F.exp(-ys * f)
-        return ys * e, w, w * ys * e, w * e, w * e
+        return {"W": w, "S": w * ys * e, "NUM": w * ys * e, "DEN": w * e, "N": w, "LOSS": w * e}
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-f))
     g = p - y
-    h = F.greatest(p * (F.lit(1.0) - p), F.lit(1e-16))
+    h = p * (F.lit(1.0) - p)
     # log(1 + e^F) - y F, written to stay finite for large |F|.
     loss = F.greatest(f, F.lit(0.0)) + F.log1p(F.exp(-F.abs(f))) - y * f
-    return -g / h, w * h, -w * g, w * h, w * loss
+    return {"W": w * h, "S": -w * g, "NUM": -w * g, "DEN": w * h, "N": w, "LOSS": w * loss}
+
+
+def _histograms(cur: DataFrame, kind: str, splits: dict, active: list[int]) -> dict[int, dict[int, np.ndarray]]:
+    """Per active node and feature: an array [bins, stats] of summed row statistics.
+
+    The aggregated histogram (nodes x features x bins rows) comes back through
+    Arrow and is arranged with vectorised NumPy.
+    """
+    stats = _row_stats(kind)
+    node = _node_on_bins(splits, F.col("bins"))
+    pdf = (cur.select(node.alias("node"), *[c.alias(k) for k, c in stats.items()],
+                      F.posexplode("bins").alias("j", "b"))
+              .where(F.col("node").isin(*active))
+              .groupBy("node", "j", "b").agg(*[F.sum(k).alias(k) for k in STATS])
+              .toPandas())
+    out: dict[int, dict[int, np.ndarray]] = {}
+    if pdf.empty:
+        return out
+    pdf = pdf.sort_values(["node", "j", "b"])
+    keys = pdf[["node", "j"]].to_numpy()
+    bins = pdf["b"].to_numpy()
+    values = pdf[list(STATS)].to_numpy(dtype=float)
+    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+    ends = np.r_[starts[1:], len(pdf)]
+    for a, z in zip(starts, ends):
+        arr = np.zeros((int(bins[z - 1]) + 1, len(STATS)))
+        arr[bins[a:z]] = values[a:z]
+        out.setdefault(int(keys[a, 0]), {})[int(keys[a, 1])] = arr
+    return out
+
+
+def _best_split(per_feature: dict[int, np.ndarray], lam: float, thresholds) -> tuple | None:
+    """Best ``(gain, feature, bin, left sums, right sums)`` of one node, or None."""
+    w_i, s_i, n_i = STATS.index("W"), STATS.index("S"), STATS.index("N")
+    best = None
+    for j, arr in per_feature.items():
+        usable = min(len(thresholds[j]), arr.shape[0] - 1)
+        if usable <= 0:
+            continue
+        total = arr.sum(axis=0)
+        left = np.cumsum(arr, axis=0)[:usable]
+        right = total - left
+        ok = (left[:, n_i] >= 1) & (right[:, n_i] >= 1) & (left[:, w_i] > 0) & (right[:, w_i] > 0)
+        if not ok.any():
+            continue
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parent = total[s_i] ** 2 / (total[w_i] + lam)
+            gain = left[:, s_i] ** 2 / (left[:, w_i] + lam) + right[:, s_i] ** 2 / (right[:, w_i] + lam) - parent
+        gain = np.where(ok, gain, -np.inf)
+        k = int(np.argmax(gain))
+        if gain[k] > 1e-12 and (best is None or gain[k] > best[0]):
+            best = (float(gain[k]), j, k, left[k], right[k])
+    return best
+
+
+def _leaf_value(sums: np.ndarray, kind: str, lam: float) -> float:
+    num = sums[STATS.index("NUM")]
+    den = sums[STATS.index("DEN")] + (lam if kind == NEWTON else 0.0)
+    return float(num / den) if den > 0 else 0.0
+
+
+def _grow_tree(cur: DataFrame, kind: str, depth: int, lam: float, thresholds) -> tuple[Tree, float]:
+    """Grow one tree level by level; return it and the training loss before the round."""
+    tree: Tree = {}
+    splits: dict[int, tuple[int, int]] = {}
+    pending: dict[int, np.ndarray | None] = {0: None}
+    loss = 0.0
+    for level in range(depth + 1):
+        if level == depth:
+            for n, sums in pending.items():
+                tree[n] = ("leaf", _leaf_value(sums, kind, lam))
+            break
+        hist = _histograms(cur, kind, splits, list(pending))
+        children: dict[int, np.ndarray] = {}
+        for n in pending:
+            per_feature = hist.get(n)
+            if not per_feature:
+                tree[n] = ("leaf", 0.0)
+                continue
+            totals = next(iter(per_feature.values())).sum(axis=0)
+            if level == 0:
+                loss = float(totals[STATS.index("LOSS")])
+            best = _best_split(per_feature, lam, thresholds)
+            if best is None:
+                tree[n] = ("leaf", _leaf_value(totals, kind, lam))
+                continue
+            _, j, k, left, right = best
+            splits[n] = (j, k)
+            tree[n] = ("split", j, k, thresholds[j][k])
+            children[2 * n + 1], children[2 * n + 2] = left, right
+        if not children:
+            break
+        pending = children
+    return tree, loss
 
 
 def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DEPTH,
                 rate: float = RATE, lam: float = 1.0, checkpoint_every: int = 10,
-                seed: int = 7) -> BoostedTrees:
+                max_bins: int = MAX_BINS) -> BoostedTrees:
     """Fit exponential-loss (``kind='exponential'``) or Newton (``'newton'``) boosting.
 
-    ``train`` has array<double> ``features`` and 0/1 ``label``; identical rows are
-    compressed to weighted rows first (exact for both losses, since identical
-    rows always share a leaf).
+    ``train`` has array<double> ``features`` and 0/1 ``label``.  ``lam`` is the
+    leaf-weight regularisation of Newton boosting.
     """
     if kind not in (EXPONENTIAL, NEWTON):
         raise ValueError(f"unknown boosting kind {kind!r}")
-    spark = train.sparkSession
-    checkpoint_dir(spark)
-    data = right_sized(to_vector(compress(train))).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = data.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("pos")).first()
-    n, pos = float(totals["n"] or 0.0), float(totals["pos"] or 0.0)
+    reg = lam if kind == NEWTON else 0.0
+    checkpoint_dir(train.sparkSession)
+    data = right_sized(compress(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    first = data.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("pos"),
+                     F.max(F.size("features")).alias("d")).first()
+    n, pos, n_features = float(first["n"] or 0.0), float(first["pos"] or 0.0), int(first["d"] or 0)
     if n == 0:
         data.unpersist()
         raise ValueError("cannot fit a model on an empty training set")
@@ -135,41 +302,30 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
         base = 0.5 * math.log(share / (1.0 - share))
     else:
         base = 0.0
+    thresholds = split_thresholds(data, n_features, max_bins)
     model = BoostedTrees(kind=kind, base=base, rate=rate, n_train=int(n))
-    denom_extra = lam if kind == NEWTON else 0.0
 
-    cur = data.withColumn("F", F.lit(base)).persist(StorageLevel.MEMORY_AND_DISK)
-    previous = data
+    cur = data.select(_binned(thresholds).alias("bins"), "label", "weight",
+                      F.lit(base).alias("F")).checkpoint(eager=True)
+    data.unpersist()
+    previous = None
     for i in range(trees):
-        target, tweight, num, den, loss = _targets(kind)
-        staged = cur.select("features", "label", "weight", "F", target.alias("_t"), tweight.alias("_tw"),
-                            num.alias("_num"), den.alias("_den"), loss.alias("_loss"))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_t", weightCol="_tw",
-                                     maxDepth=depth, minInstancesPerNode=1, maxBins=32,
-                                     leafCol="_leaf", predictionCol="_pred", seed=seed).fit(staged)
-        # ``cur`` is materialised by the fit; the frame it was built from can go.
+        tree, loss = _grow_tree(cur, kind, depth, reg, thresholds)
+        # ``cur`` has been materialised by this round's first histogram.
         if previous is not None:
             previous.unpersist()
-            previous = None
-        with_leaf = tree.transform(staged)
-        sums = with_leaf.groupBy("_leaf").agg(F.sum("_num").alias("num"), F.sum("_den").alias("den"),
-                                              F.sum("_loss").alias("loss")).collect()
-        values = {int(r["_leaf"]): (r["num"] / (r["den"] + denom_extra)) if (r["den"] + denom_extra) > 0 else 0.0
-                  for r in sums}
-        model.train_loss.append(sum(r["loss"] for r in sums) / n)
         model.trees.append(tree)
-        model.leaf_values.append(values)
-        step = _leaf_lookup(values, F.col("_leaf"))
-        nxt = with_leaf.select("features", "label", "weight", (F.col("F") + F.lit(rate) * step).alias("F"))
+        model.train_loss.append(loss / n)
+        nxt = cur.select("bins", "label", "weight",
+                         (F.col("F") + F.lit(rate) * _tree_on_bins(tree, F.col("bins"))).alias("F"))
         if (i + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
-            cur.unpersist()
         else:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            previous = cur
-        cur = nxt
-    _, _, _, _, loss = _targets(kind)
-    final = cur.agg(F.sum(loss)).first()[0]
+        previous, cur = cur, nxt
+    final = cur.agg(F.sum(_row_stats(kind)["LOSS"])).first()[0]
     model.train_loss.append(float(final) / n)
     cur.unpersist()
+    if previous is not None:
+        previous.unpersist()
     return model
