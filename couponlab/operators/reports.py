@@ -22,21 +22,25 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def split_sizes(train: DataFrame, holdout: DataFrame, scoring: DataFrame) -> DataFrame:
-    """``(split, n_rows, n_label1)`` for the training, hold-out and scoring splits."""
-    labelled = [("train", train), ("holdout", holdout)]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows"), _count_if(redemption_label() == 1).alias("n_label1"))
-          .select(F.lit(name).alias("split"), "n_rows", "n_label1")
-        for name, df in labelled
-    ]
-    parts.append(scoring.agg(F.count(F.lit(1)).alias("n_rows"))
-                 .select(F.lit("scoring").alias("split"), "n_rows",
-                         F.lit(None).cast("bigint").alias("n_label1")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def split_sizes_one_pass(typed_offline: DataFrame, typed_scoring: DataFrame, train_start, holdout_start,
+                         scoring_start) -> DataFrame:
+    """Split sizes with one scan of each table: conditional counts, then unpivot.
+
+    Training is the receipt window ``[train_start, holdout_start)``, hold-out the
+    consistent rule from ``holdout_start``, scoring the window from ``scoring_start``.
+    """
+    day = F.col("date_received")
+    start, hold = F.lit(str(train_start)).cast("date"), F.lit(str(holdout_start)).cast("date")
+    in_train = splits.is_receipt() & (day >= start) & (day < hold)
+    in_hold = (day >= hold) & (F.col("date_used").isNull() | (F.col("date_used") >= hold))
+    positive = redemption_label() == 1
+    off = typed_offline.agg(_count_if(in_train).alias("t"), _count_if(in_train & positive).alias("tp"),
+                            _count_if(in_hold).alias("h"), _count_if(in_hold & positive).alias("hp"))
+    labelled = off.selectExpr("stack(2, 'train', t, tp, 'holdout', h, hp) AS (split, n_rows, n_label1)")
+    scored = splits.scoring_window(typed_scoring, scoring_start)
+    unlabelled = scored.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit("scoring").alias("split"), "n_rows", F.lit(None).cast("bigint").alias("n_label1"))
+    return labelled.unionByName(unlabelled)
 
 
 def discount_split_table(discounts: DataFrame) -> DataFrame:
@@ -73,18 +77,25 @@ def redemption_rate(typed: DataFrame, keys) -> DataFrame:
 def daily_receipt_trend(typed: DataFrame) -> DataFrame:
     """Per day: receipts, their 15-day redemptions, and plain purchases on that day.
 
-    Receipts are keyed by receipt day and plain purchases by use day; both feed
-    one aggregation (a single shuffle on the day).
+    Each row contributes its receipt day (if it is a receipt) and its use day
+    (if it is a plain purchase) through one ``explode``, so the table is
+    scanned once and aggregated with one shuffle on the day.
     """
-    rec = splits.coupon_receipts(typed).select(
-        F.col("date_received").alias("day"), F.lit(1).alias("r"),
-        redemption_label().alias("x"), F.lit(0).alias("p"))
-    plain = typed.where(F.col("coupon_id").isNull() & F.col("date_used").isNotNull()).select(
-        F.col("date_used").alias("day"), F.lit(0).alias("r"), F.lit(0).alias("x"), F.lit(1).alias("p"))
-    return (rec.unionByName(plain).groupBy("day")
-               .agg(F.sum("r").cast("bigint").alias("n_receipts"),
-                    F.sum("x").cast("bigint").alias("n_redeemed"),
-                    F.sum("p").cast("bigint").alias("n_plain")))
+    receipt = splits.is_receipt()
+    plain = F.col("coupon_id").isNull() & F.col("date_used").isNotNull()
+    one, zero = F.lit(1), F.lit(0)
+    events = F.array(
+        F.struct(F.col("date_received").alias("day"), F.when(receipt, one).otherwise(zero).alias("r"),
+                 F.when(receipt, redemption_label()).otherwise(zero).alias("x"), zero.alias("p")),
+        F.struct(F.col("date_used").alias("day"), zero.alias("r"), zero.alias("x"),
+                 F.when(plain, one).otherwise(zero).alias("p")))
+    return (typed.where(receipt | plain)
+                 .select(F.explode(events).alias("e")).select("e.*")
+                 .where((F.col("r") == 1) | (F.col("p") == 1))
+                 .groupBy("day")
+                 .agg(F.sum("r").cast("bigint").alias("n_receipts"),
+                      F.sum("x").cast("bigint").alias("n_redeemed"),
+                      F.sum("p").cast("bigint").alias("n_plain")))
 
 
 def daily_redemptions(typed: DataFrame) -> DataFrame:
@@ -115,24 +126,36 @@ def label_balance_by_month(typed: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("n_redeemed") / F.col("n_receipts"))
 
 
+COVERAGE_KEYS = ("user_id", "merchant_id", "coupon_id")
+
+
+def _key_pairs(df: DataFrame) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(k).alias("key_kind"), F.col(k).cast("bigint").alias("value"))
+                      for k in COVERAGE_KEYS])
+    return df.select(F.explode(pairs).alias("kv")).select("kv.*")
+
+
 def scoring_coverage(typed_offline: DataFrame, typed_scoring: DataFrame,
                      history_end: str = "2016-07-01", scoring_start: str = "2016-07-01") -> DataFrame:
     """How many scoring receipts have a user, merchant or coupon seen among history receipts.
 
-    Each key kind is a semi-join against the distinct history keys (deduplicated
-    by a partial aggregate before the shuffle).
+    Both tables are scanned once: each row becomes (key kind, value) pairs; the
+    history pairs are deduplicated (partial aggregation before the shuffle) and
+    left-joined to the scored pairs on (kind, value), then counted per kind.
+    Adaptive execution broadcasts the distinct history keys when small and
+    splits a hot merchant's partition when not.
     """
-    scored = splits.scoring_window(typed_scoring, scoring_start)
+    scored = _key_pairs(splits.scoring_window(typed_scoring, scoring_start))
     history = splits.coupon_receipts(typed_offline).where(
         F.col("date_received") < F.lit(history_end).cast("date"))
-    out = None
-    for key in ("user_id", "merchant_id", "coupon_id"):
-        seen_keys = history.select(key).distinct()
-        seen = scored.select(key).join(seen_keys, key, "left_semi").agg(F.count(F.lit(1)).alias("n_seen"))
-        total = scored.agg(F.count(F.lit(1)).alias("n_rows"))
-        part = total.select(F.lit(key).alias("key_kind"), "n_rows", seen.select("n_seen").scalar().alias("n_seen"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    seen = _key_pairs(history).where(F.col("value").isNotNull()).distinct().withColumn("seen", F.lit(1))
+    counted = (scored.join(seen, ["key_kind", "value"], "left")
+                     .groupBy("key_kind")
+                     .agg(F.count(F.lit(1)).alias("n_rows"), F.count("seen").alias("n_seen")))
+    kinds = typed_scoring.sparkSession.createDataFrame([(k,) for k in COVERAGE_KEYS], "key_kind string")
+    return (kinds.join(counted, "key_kind", "left")
+                 .select("key_kind", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+                         F.coalesce("n_seen", F.lit(0)).cast("bigint").alias("n_seen")))
 
 
 def online_user_activity(typed_online: DataFrame) -> DataFrame:

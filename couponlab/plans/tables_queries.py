@@ -99,10 +99,9 @@ def scoring_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and positives of the training, hold-out and scoring splits."""
-    off = tables.load_typed_offline(spark, tables_dir)
-    sco = tables.load_typed_scoring(spark, tables_dir)
-    return reports.split_sizes(splits.train_window(off), splits.holdout_consistent(off),
-                               splits.scoring_window(sco))
+    off = tables.load_typed_offline(spark, tables_dir, TRAIN_START)
+    sco = tables.load_typed_scoring(spark, tables_dir, SCORING_START)
+    return reports.split_sizes_one_pass(off, sco, TRAIN_START, HOLDOUT_START, SCORING_START)
 
 
 # ---- labels and single features -------------------------------------------
