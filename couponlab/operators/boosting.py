@@ -27,6 +27,9 @@ How a round runs on Spark:
   by the data, and it is the only thing that reaches the driver, which picks
   the best split per node.  The children's sums come from the same histograms,
   so leaf values need no extra pass.
+* The binned table is written once to a fresh folder under the shared
+  checkpoint folder; the rounds read it in a child session with a fixed
+  shuffle width (see ``_round_session``).
 * The running score ``F`` is a column of a persisted DataFrame, updated by one
   JVM-side expression per round; every ``checkpoint_every`` rounds its lineage
   is cut with ``checkpoint()`` into the session's shared checkpoint folder.
@@ -46,7 +49,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlab.operators.models import DEPTH, RATE, TREES, compress, right_sized
-from couponlab.session import checkpoint_dir
+from couponlab.session import checkpoint_dir, work_dir
 
 EXPONENTIAL = "exponential"
 NEWTON = "newton"
@@ -278,6 +281,20 @@ def _grow_tree(cur: DataFrame, kind: str, depth: int, lam: float, thresholds) ->
     return tree, loss
 
 
+def _round_session(spark, partitions: int):
+    """A child session (shared context, own SQL settings) for the boosting rounds.
+
+    The binned training table is already sized to ``partitions`` and every
+    per-round query is a small aggregation or projection of it, so the rounds
+    run with a fixed shuffle width and without adaptive re-planning, which
+    otherwise dominates the cost of such small queries.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.adaptive.enabled", "false")
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, partitions)))
+    return child
+
+
 def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DEPTH,
                 rate: float = RATE, lam: float = 1.0, checkpoint_every: int = 10,
                 max_bins: int = MAX_BINS) -> BoostedTrees:
@@ -305,9 +322,12 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
     thresholds = split_thresholds(data, n_features, max_bins)
     model = BoostedTrees(kind=kind, base=base, rate=rate, n_train=int(n))
 
-    cur = data.select(_binned(thresholds).alias("bins"), "label", "weight",
-                      F.lit(base).alias("F")).checkpoint(eager=True)
+    binned_path = work_dir(train.sparkSession, "boosting-binned")
+    data.select(_binned(thresholds).alias("bins"), "label", "weight", F.lit(base).alias("F")) \
+        .write.parquet(binned_path)
+    rounds = _round_session(train.sparkSession, data.rdd.getNumPartitions())
     data.unpersist()
+    cur = rounds.read.parquet(binned_path).persist(StorageLevel.MEMORY_AND_DISK)
     previous = None
     for i in range(trees):
         tree, loss = _grow_tree(cur, kind, depth, reg, thresholds)
