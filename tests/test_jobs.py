@@ -146,3 +146,32 @@ def test_stream_scores_exactly_once(spark, tiny_dir):
     _arrive(spark, raw, "row_id", landing, lambda: streams.score_receipts(spark, landing, out, ckpt))
     streams.run_available(streams.score_receipts(spark, landing, out, ckpt))
     assert_same(spark.read.parquet(out), tiny_dir, msql.FIXED_LOGISTIC_SCORES_SQL)
+
+
+def test_score_and_metric_writers_round_trip(spark):
+    base = _fresh()
+    scored = spark.createDataFrame([(1, 0.25, 1), (2, 0.75, 0)], "row_id long, probability double, label int")
+    sinks.write_scores(scored.select("row_id", "probability"), f"{base}/scores")
+    sinks.write_scores(scored.select("row_id", "probability"), f"{base}/scores")
+    back = spark.read.option("header", True).schema("row_id long, probability double").csv(f"{base}/scores")
+    assert sorted(map(tuple, back.collect())) == [(1, 0.25), (1, 0.25), (2, 0.75), (2, 0.75)]
+    sinks.write_scored_labels(scored.select("probability", "label"), f"{base}/labelled")
+    tab = spark.read.option("header", True).option("sep", "\t").schema("probability double, label int") \
+        .csv(f"{base}/labelled")
+    assert sorted(map(tuple, tab.collect())) == [(0.25, 1), (0.75, 0)]
+    metrics_rows = spark.createDataFrame([("logistic", 0.7)], "model string, auc double")
+    sinks.append_metrics(metrics_rows, f"{base}/metrics")
+    sinks.append_metrics(metrics_rows, f"{base}/metrics")
+    assert spark.read.parquet(f"{base}/metrics").count() == 2
+
+
+def test_command_line_validate(spark, tiny_dir, capsys):
+    import json
+    from couponlab.__main__ import main
+
+    out = _fresh() + "/run"
+    history = tables.table_path(tiny_dir, schemas.OFFLINE_TABLE)
+    main(["validate", history, out, "--model", "logistic"])
+    result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert 0.5 < result["auc"] < 1.0
+    assert result["n_holdout"] == spark.read.parquet(f"{out}/scores").count()
