@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from couponlab import schemas
 from couponlab.operators import boosting, features, metrics, models, splits
+from couponlab.plans import datasets
 from couponlab.session import materialise, work_dir
 from couponlab.sources import logs, sinks, tables
 
@@ -169,12 +170,9 @@ def train_and_score(spark: SparkSession, history_path: str, scoring_path: str, o
     """
     out = output_dir.rstrip("/")
     mode = sinks.save_mode(overwrite)
-    history = tables.typed_offline_history(spark.read.parquet(history_path), start, end)
-    train = materialise(features.build_features(splits.train_window(history, start, end), feature_set))
+    train = materialise(datasets.training_set(spark.read.parquet(history_path), start, end, feature_set))
     fitted = _fitter(model)(train)
-    scoring = splits.scoring_window(
-        tables.typed_scoring_receipts(spark.read.parquet(scoring_path), scoring_start), scoring_start)
-    scores = fitted.score(features.build_features(scoring, feature_set, label=False))
+    scores = fitted.score(datasets.scoring_set(spark.read.parquet(scoring_path), scoring_start, feature_set))
     scores.write.mode(mode).parquet(f"{out}/scores")
     n_scored = spark.read.parquet(f"{out}/scores").count()
     summary = Row(model=model, feature_set=feature_set, train_start=_as_date(start),
@@ -199,11 +197,10 @@ def train_and_validate(spark: SparkSession, history_path: str, output_dir: str,
     out = output_dir.rstrip("/")
     mode = sinks.save_mode(overwrite)
     raw = spark.read.parquet(history_path)
-    history = tables.typed_offline_history(raw, start, end)
-    train = materialise(features.build_features(splits.train_window(history, start, end), feature_set))
+    train = materialise(datasets.training_set(raw, start, end, feature_set))
     fitted = _fitter(model)(train)
-    hold = splits.HOLDOUT_RULES[holdout_rule](tables.typed_offline_history(raw, holdout_start), holdout_start)
-    scores = fitted.score(features.build_features(hold, feature_set), keep=("row_id", "label"))
+    scores = fitted.score(datasets.holdout_set(raw, holdout_start, feature_set, holdout_rule),
+                          keep=("row_id", "label"))
     scores.write.mode(mode).parquet(f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
     auc = metrics.roc_auc_value(written)
@@ -277,15 +274,12 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
     todo = [(m, _as_date(s)) for s in starts for m in models_ if (m, _as_date(s)) not in done]
     if todo:
         raw = spark.read.parquet(history_path)
-        hold = materialise(features.build_features(
-            splits.HOLDOUT_RULES[holdout_rule](tables.typed_offline_history(raw, holdout_start), holdout_start),
-            feature_set))
+        hold = materialise(datasets.holdout_set(raw, holdout_start, feature_set, holdout_rule))
         n_holdout = hold.count()
         trained = {}
         for _, start in todo:
             if start not in trained:
-                batch = splits.train_window(tables.typed_offline_history(raw, start, end), start, end)
-                trained[start] = materialise(features.build_features(batch, feature_set))
+                trained[start] = materialise(datasets.training_set(raw, start, end, feature_set))
         append_lock = threading.Lock()
 
         def run(model: str, start: dt.date) -> None:

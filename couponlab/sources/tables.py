@@ -174,3 +174,19 @@ def load_typed_scoring(spark: SparkSession, tables_dir: str, received_from=None,
 def load_typed_online(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed online history from a tables folder."""
     return typed_online_history(read_table(spark, tables_dir, schemas.ONLINE_TABLE))
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Expose the raw tables and their typed forms to SQL as temporary views.
+
+    Raw views keep the table names; typed views are ``typed_offline``,
+    ``typed_scoring`` and ``typed_online``.  Returns the view names.
+    """
+    names = []
+    for table in (schemas.OFFLINE_TABLE, schemas.ONLINE_TABLE, schemas.SCORING_TABLE, schemas.LOG_LINES_TABLE):
+        read_table(spark, tables_dir, table).createOrReplaceTempView(table)
+        names.append(table)
+    load_typed_offline(spark, tables_dir).createOrReplaceTempView("typed_offline")
+    load_typed_scoring(spark, tables_dir).createOrReplaceTempView("typed_scoring")
+    load_typed_online(spark, tables_dir).createOrReplaceTempView("typed_online")
+    return names + ["typed_offline", "typed_scoring", "typed_online"]

@@ -175,3 +175,18 @@ def test_command_line_validate(spark, tiny_dir, capsys):
     result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert 0.5 < result["auc"] < 1.0
     assert result["n_holdout"] == spark.read.parquet(f"{out}/scores").count()
+
+
+def test_sql_views_and_datasets(spark, tiny_dir):
+    from couponlab.plans import datasets
+
+    names = tables.register_views(spark, tiny_dir)
+    assert {"offline_history", "typed_offline", "typed_scoring", "typed_online"} <= set(names)
+    n_typed = spark.sql("SELECT count(*) FROM typed_offline").first()[0]
+    assert n_typed == q.typed_offline(spark, tiny_dir).count()
+    raw = tables.read_table(spark, tiny_dir, schemas.OFFLINE_TABLE)
+    assert_same(datasets.training_set(raw, feature_set="extended"), tiny_dir,
+                sql.TRAINING_EXTENDED_FEATURES_SQL)
+    assert_same(datasets.holdout_set(raw, rule="consistent"), tiny_dir, sql.HOLDOUT_BASIC_FEATURES_SQL)
+    scoring = tables.read_table(spark, tiny_dir, schemas.SCORING_TABLE)
+    assert_same(datasets.scoring_set(scoring, feature_set="extended"), tiny_dir, sql.SCORING_EXTENDED_FEATURES_SQL)
