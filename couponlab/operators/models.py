@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from couponlab.functions.indicators import linear_logit, sigmoid
 from couponlab.operators.features import to_vector
+from couponlab.session import checkpoint_dir
 
 TREES = 100
 DEPTH = 3
@@ -107,7 +108,12 @@ def fit_logistic(train: DataFrame, tol: float = 1e-12, max_iter: int = 500) -> F
 
 def fit_gbt(train: DataFrame, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
             subsample: float = 1.0, seed: int = SUBSAMPLE_SEED) -> FittedModel:
-    """Spark gradient-boosted trees on logistic loss, all features at every split."""
+    """Spark gradient-boosted trees on logistic loss, all features at every split.
+
+    Node ids are cached and checkpointed every 10 trees into the shared
+    checkpoint folder, so a lost executor does not replay the whole ensemble.
+    """
+    checkpoint_dir(train.sparkSession)
     compress_rows = subsample >= 1.0
     data = _weighted(train, compress_rows).persist()
     n = data.agg(F.sum("weight")).first()[0] or 0.0
@@ -123,6 +129,7 @@ def fit_gbt(train: DataFrame, trees: int = TREES, depth: int = DEPTH, rate: floa
 def fit_gbt_regressor(train: DataFrame, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
                       seed: int = SUBSAMPLE_SEED) -> FittedModel:
     """Spark gradient-boosted regression trees on squared error (raw predictions)."""
+    checkpoint_dir(train.sparkSession)
     data = _weighted(train, compress_rows=True).persist()
     n = data.agg(F.sum("weight")).first()[0] or 0.0
     gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight",
