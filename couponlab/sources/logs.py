@@ -112,18 +112,25 @@ def line_status(lines: DataFrame) -> DataFrame:
 def read_text_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw text exports under ``folder/<log>/`` into a lines table.
 
-    Gives each line its file, 1-based line number within the file and a
-    ``line_id``.  Line numbers come from Spark's in-order reading of each file
-    (files are split into ordered chunks), ranked within the file.
+    Gives each line its file (``<log>/<name>``), its 1-based line number within
+    the file and a unique ``line_id``.  Line numbers come from the reader's
+    splits: every line belongs to the split it starts in, splits of a file are
+    ordered by their start offset, and rows of a split arrive in order.  A
+    small table of per-split row counts gives each split's first line number;
+    no task ever holds a whole file.
     """
     raw = (spark.read.text(f"{folder.rstrip('/')}/*/")
-           .select(F.input_file_name().alias("path"), F.col("value"),
-                   F.monotonically_increasing_id().alias("_pos")))
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("_pos"), "value"))
+    per_split = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("path", "block", "_first",
+                               F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     file = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)\z", 1)
-    by_file = Window.partitionBy("path").orderBy("_pos")
-    return raw.select(
+    return raw.join(offsets, ["path", "block"]).select(
         F.col("_pos").alias("line_id"),
         file.alias("file"),
-        F.row_number().over(by_file).cast("bigint").alias("line_no"),
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",
     )

@@ -190,3 +190,28 @@ def test_sql_views_and_datasets(spark, tiny_dir):
     assert_same(datasets.holdout_set(raw, rule="consistent"), tiny_dir, sql.HOLDOUT_BASIC_FEATURES_SQL)
     scoring = tables.read_table(spark, tiny_dir, schemas.SCORING_TABLE)
     assert_same(datasets.scoring_set(scoring, feature_set="extended"), tiny_dir, sql.SCORING_EXTENDED_FEATURES_SQL)
+
+
+def test_text_line_numbers_across_splits(spark):
+    # Made-up export: one large file read in several splits, plus a second small file.
+    root = _fresh()
+    os.makedirs(f"{root}/online_history")
+    with open(f"{root}/online_history/big.csv", "w") as fh:
+        for i in range(1, 20001):
+            fh.write(f"{i},5,0,null,null,null,null\n")
+    with open(f"{root}/online_history/small.csv", "w") as fh:
+        fh.write("header line\n7,5,1,null,null,null,20160101\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = logs.read_text_logs(spark, root)
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    big = {r["line_no"]: r["value"] for r in rows if r["file"] == "online_history/big.csv"}
+    assert len(big) == 20000
+    assert all(big[n].startswith(f"{n},") for n in (1, 2, 9999, 10000, 20000))
+    assert all(big[n].split(",")[0] == str(n) for n in big)
+    small = sorted((r["line_no"], r["value"]) for r in rows if r["file"] == "online_history/small.csv")
+    assert small == [(1, "header line"), (2, "7,5,1,null,null,null,20160101")]
+    assert len({r["line_id"] for r in rows}) == len(rows)
