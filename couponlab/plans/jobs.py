@@ -1,7 +1,8 @@
 """Jobs that write their results: ingest, staging, training and scoring, evaluation sweeps.
 
-Each job takes explicit input paths and an output folder and refuses to write
-into an existing output unless ``overwrite=True``.  The ``*_job`` functions
+Each job takes explicit input paths and an output folder, writes its outputs
+as a new version of that folder and refuses an existing folder unless
+``overwrite=True`` (which publishes a new version; nothing is deleted).  The ``*_job`` functions
 of ``(spark, tables_dir)`` run a job with the standard parameters into a fresh
 folder under the session's shared checkpoint folder and return what it wrote,
 read back.
@@ -78,23 +79,20 @@ def ingest_logs(spark: SparkSession, lines: DataFrame, target_dir: str, overwrit
 
     ``lines`` has ``(line_id, file, line_no, value)``; the folder of ``file``
     names the log.  Writes ``offline_history``, ``online_history``,
-    ``offline_scoring`` and ``quarantine`` under ``target_dir``.
+    ``offline_scoring`` and ``quarantine`` into a new version under
+    ``target_dir`` (see ``couponlab.sources.sinks``).
     """
-    target = target_dir.rstrip("/")
-    mode = sinks.save_mode(overwrite)
-    if not overwrite:
-        for name in (*logs.LOG_FIELDS, "quarantine"):
-            if sinks.path_exists(spark, f"{target}/{name}"):
-                raise FileExistsError(f"{target}/{name} already exists; pass overwrite=True to replace it")
+    out = sinks.new_output(spark, target_dir, overwrite)
     for log in logs.LOG_FIELDS:
-        logs.read_log(lines, log).write.mode(mode).parquet(f"{target}/{log}")
-    logs.malformed_lines(lines).write.mode(mode).parquet(f"{target}/quarantine")
-    return {"target": target}
+        logs.read_log(lines, log).write.parquet(f"{out}/{log}")
+    logs.malformed_lines(lines).write.parquet(f"{out}/quarantine")
+    sinks.mark_complete(spark, out)
+    return {"target": out}
 
 
 def staged_line_status(spark: SparkSession, target_dir: str) -> DataFrame:
-    """``(line_id, log, status)`` of every line, read back from an ingest's outputs."""
-    target = target_dir.rstrip("/")
+    """``(line_id, log, status)`` of every line, read back from an ingest's current outputs."""
+    target = sinks.current_output(spark, target_dir)
     parts = [spark.read.parquet(f"{target}/{log}").select(
         "line_id", F.lit(log).alias("log"), F.lit("staged").alias("status")) for log in logs.LOG_FIELDS]
     parts.append(spark.read.parquet(f"{target}/quarantine").select(
@@ -115,18 +113,18 @@ def ingest_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_offline(spark: SparkSession, raw: DataFrame, target_dir: str, overwrite: bool = False) -> dict:
     """Split the raw offline history into ``typed`` rows and a ``quarantine`` of invalid rows."""
-    target = target_dir.rstrip("/")
-    mode = sinks.save_mode(overwrite)
-    tables.quarantine_offline_history(raw).write.mode(mode).parquet(f"{target}/quarantine")
-    tables.typed_offline_history(raw).write.mode(mode).parquet(f"{target}/typed")
-    return {"target": target}
+    out = sinks.new_output(spark, target_dir, overwrite)
+    tables.quarantine_offline_history(raw).write.parquet(f"{out}/quarantine")
+    tables.typed_offline_history(raw).write.parquet(f"{out}/typed")
+    sinks.mark_complete(spark, out)
+    return {"target": out}
 
 
 def offline_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the invalid offline rows and return the quarantine table."""
     target = work_dir(spark, "quarantine")
     quarantine_offline(spark, tables.read_table(spark, tables_dir, schemas.OFFLINE_TABLE), target)
-    return spark.read.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{sinks.current_output(spark, target)}/quarantine")
 
 
 def stage_offline_by_day(spark: SparkSession, typed: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
@@ -136,16 +134,17 @@ def stage_offline_by_day(spark: SparkSession, typed: DataFrame, target: str, ove
     day it holds without any shuffle (a busy day is spread over many tasks
     instead of landing in one).  NULL days go to Spark's default partition.
     """
+    out = sinks.new_output(spark, target, overwrite)
     (typed.sortWithinPartitions("date_received")
-          .write.mode(sinks.save_mode(overwrite))
-          .partitionBy("date_received")
-          .parquet(target))
+          .write.partitionBy("date_received")
+          .parquet(out))
+    sinks.mark_complete(spark, out)
     return read_offline_by_day(spark, target)
 
 
 def read_offline_by_day(spark: SparkSession, target: str) -> DataFrame:
-    """Read a day-partitioned typed offline table with its declared schema."""
-    return (spark.read.schema(schemas.TYPED_OFFLINE).parquet(target)
+    """Read the current day-partitioned typed offline table with its declared schema."""
+    return (spark.read.schema(schemas.TYPED_OFFLINE).parquet(sinks.current_output(spark, target))
                  .select(*schemas.TYPED_OFFLINE.names))
 
 
@@ -168,18 +167,18 @@ def train_and_score(spark: SparkSession, history_path: str, scoring_path: str, o
     ``output_dir/summary``.  Extended features of scored rows are counted within
     the scored batch.
     """
-    out = output_dir.rstrip("/")
-    mode = sinks.save_mode(overwrite)
+    out = sinks.new_output(spark, output_dir, overwrite)
     train = materialise(datasets.training_set(spark.read.parquet(history_path), start, end, feature_set))
     fitted = _fitter(model)(train)
     scores = fitted.score(datasets.scoring_set(spark.read.parquet(scoring_path), scoring_start, feature_set))
-    scores.write.mode(mode).parquet(f"{out}/scores")
+    scores.write.parquet(f"{out}/scores")
     n_scored = spark.read.parquet(f"{out}/scores").count()
     summary = Row(model=model, feature_set=feature_set, train_start=_as_date(start),
                   train_end=_as_date(end) if end else None, n_train=int(fitted.n_train), n_scored=n_scored)
     spark.createDataFrame([summary], "model string, feature_set string, train_start date, train_end date, "
-                                     "n_train bigint, n_scored bigint").write.mode(mode).parquet(f"{out}/summary")
-    return summary.asDict()
+                                     "n_train bigint, n_scored bigint").write.parquet(f"{out}/summary")
+    sinks.mark_complete(spark, out)
+    return {**summary.asDict(), "output": out}
 
 
 def train_and_validate(spark: SparkSession, history_path: str, output_dir: str, model: str = "logistic",
@@ -194,21 +193,21 @@ def train_and_validate(spark: SparkSession, history_path: str, output_dir: str,
     ``output_dir/scores`` and the global AUC with row counts to
     ``output_dir/summary``.
     """
-    out = output_dir.rstrip("/")
-    mode = sinks.save_mode(overwrite)
+    out = sinks.new_output(spark, output_dir, overwrite)
     raw = spark.read.parquet(history_path)
     train = materialise(datasets.training_set(raw, start, end, feature_set))
     fitted = _fitter(model)(train)
     scores = fitted.score(datasets.holdout_set(raw, holdout_start, feature_set, holdout_rule),
                           keep=("row_id", "label"))
-    scores.write.mode(mode).parquet(f"{out}/scores")
+    scores.write.parquet(f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
     auc = metrics.roc_auc_value(written)
     summary = Row(model=model, feature_set=feature_set, train_start=_as_date(start), auc=auc,
                   n_train=int(fitted.n_train), n_holdout=written.count())
     spark.createDataFrame([summary], "model string, feature_set string, train_start date, auc double, "
-                                     "n_train bigint, n_holdout bigint").write.mode(mode).parquet(f"{out}/summary")
-    return summary.asDict()
+                                     "n_train bigint, n_holdout bigint").write.parquet(f"{out}/summary")
+    sinks.mark_complete(spark, out)
+    return {**summary.asDict(), "output": out}
 
 
 def _scores_job(model: str, feature_set: str, start, end):
@@ -217,7 +216,7 @@ def _scores_job(model: str, feature_set: str, start, end):
         train_and_score(spark, tables.table_path(tables_dir, schemas.OFFLINE_TABLE),
                         tables.table_path(tables_dir, schemas.SCORING_TABLE), out,
                         model=model, feature_set=feature_set, start=start, end=end)
-        return spark.read.parquet(f"{out}/scores")
+        return spark.read.parquet(f"{sinks.current_output(spark, out)}/scores")
     job.__doc__ = (f"Fit {model} on {feature_set} features of receipts from {start} "
                    f"{'to ' + end if end else 'on'} and score the July scoring receipts.")
     return job
@@ -228,7 +227,7 @@ def _holdout_job(model: str, feature_set: str, start, rule: str):
         out = work_dir(spark, f"holdout-{model}-{feature_set}")
         train_and_validate(spark, tables.table_path(tables_dir, schemas.OFFLINE_TABLE), out,
                            model=model, feature_set=feature_set, start=start, holdout_rule=rule)
-        return spark.read.parquet(f"{out}/scores")
+        return spark.read.parquet(f"{sinks.current_output(spark, out)}/scores")
     job.__doc__ = (f"Fit {model} on {feature_set} features of receipts from {start} to June and "
                    f"score the June hold-out ({rule}) with labels.")
     return job
@@ -327,9 +326,10 @@ def model_comparison(spark: SparkSession, history_path: str, metrics_path: str,
         return (f"{model}_{fs}", metrics.roc_auc_value(fitted.score(hold[fs], keep=("label",))), int(n_holdout))
 
     rows = _run_parallel([lambda m=m, fs=fs: run(m, fs) for m, fs in models_])
-    spark.createDataFrame(rows, COMPARISON_SCHEMA).coalesce(1).write.mode(sinks.save_mode(overwrite)) \
-        .parquet(metrics_path)
-    return spark.read.schema(COMPARISON_SCHEMA).parquet(metrics_path)
+    out = sinks.new_output(spark, metrics_path, overwrite)
+    spark.createDataFrame(rows, COMPARISON_SCHEMA).coalesce(1).write.parquet(out)
+    sinks.mark_complete(spark, out)
+    return spark.read.schema(COMPARISON_SCHEMA).parquet(sinks.current_output(spark, metrics_path))
 
 
 def model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:

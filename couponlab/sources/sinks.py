@@ -1,19 +1,50 @@
 """Writers for staged tables, keyed scores and metrics.
 
-Outputs are Parquet tables.  New outputs refuse to overwrite an existing
-folder unless asked; metrics and score logs append; a keyed score table is
-merged so that a receipt keeps exactly one score.
+Outputs are Parquet tables, and nothing here deletes data.  A job's outputs
+form an immutable version ``<target>/v=<n>`` that is marked complete at the
+end; readers take the latest complete version.  Without ``overwrite`` a job
+refuses a target that already holds output; with it, the new version becomes
+current and older ones stay on disk.  Metrics and score logs append; a keyed
+score table is merged into a new version so a receipt keeps exactly one score.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def save_mode(overwrite: bool) -> str:
-    """``overwrite`` when asked, otherwise fail if the output exists."""
-    return "overwrite" if overwrite else "errorifexists"
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def new_output(spark: SparkSession, target: str, overwrite: bool = False) -> str:
+    """Folder for this run's outputs: the next version under ``target``.
+
+    Raises ``FileExistsError`` when ``target`` already exists and ``overwrite``
+    is not asked.
+    """
+    target = target.rstrip("/")
+    if path_exists(spark, target) and not overwrite:
+        raise FileExistsError(f"{target} already exists; pass overwrite=True to publish a new version")
+    names, _ = list_versions(spark, target)
+    nxt = int(names[-1][2:].split("-", 1)[0]) + 1 if names else 0
+    return f"{target}/v={nxt:06d}"
+
+
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Mark a version folder complete once all of its tables are written."""
+    fs, p = _fs(spark, f"{version.rstrip('/')}/_SUCCESS")
+    fs.create(p, True).close()
+
+
+def current_output(spark: SparkSession, target: str) -> str:
+    """The latest complete version under ``target``."""
+    path = latest_version(spark, target.rstrip("/"))
+    if path is None:
+        raise FileNotFoundError(f"no complete output under {target}")
+    return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -24,10 +55,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def write_table(df: DataFrame, path: str, files: int | None = None, overwrite: bool = False) -> None:
-    """Write a staged table, optionally as ``files`` output files (a narrow coalesce)."""
+def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
+    """Write a new staged table, optionally as ``files`` output files (a narrow coalesce).
+
+    Fails if ``path`` exists.
+    """
     out = df.coalesce(files) if files else df
-    out.write.mode(save_mode(overwrite)).parquet(path)
+    out.write.mode("errorifexists").parquet(path)
 
 
 def write_scores(scores: DataFrame, path: str, sep: str = ",") -> None:
@@ -62,34 +96,40 @@ def upsert_scores(spark: SparkSession, table_path: str, batch: DataFrame, versio
                   key: str = "row_id") -> str:
     """Merge ``batch`` into the keyed score table at ``table_path``; return the new version's path.
 
-    The table is a folder of immutable versions ``v=<n>``; a merge writes
-    version ``n + 1`` from version ``n`` and the batch, and readers take the
-    highest version.  A failed merge leaves the previous version intact.
+    The table is a folder of immutable versions ``v=<n>``; a merge writes the
+    next free version from the latest complete one and the batch, and readers
+    take the highest complete version (one with ``_SUCCESS``).  A merge that
+    dies part-way leaves the previous version current, and the next merge
+    simply takes a higher number.
     """
     root = (version_root or table_path).rstrip("/")
-    current_path = latest_version(spark, root)
-    current = spark.read.parquet(current_path) if current_path else None
+    names, complete = list_versions(spark, root)
+    current = spark.read.parquet(f"{root}/{complete[-1]}") if complete else None
     merged = merge_scores(current, batch, key)
-    nxt = 0 if current_path is None else int(current_path.rsplit("v=", 1)[1]) + 1
+    nxt = int(names[-1][2:].split("-", 1)[0]) + 1 if names else 0
     out = f"{root}/v={nxt:06d}"
     merged.write.mode("errorifexists").parquet(out)
     return out
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the highest ``v=<n>`` version folder under ``root``, if any."""
+def list_versions(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """All ``v=<n>`` folder names under ``root`` and the complete ones, both ascending."""
     if not path_exists(spark, root):
-        return None
+        return [], []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(conf)
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("v="))
-    for name in reversed(versions):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            return f"{root}/{name}"
-    return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
+                   if s.isDirectory() and s.getPath().getName().startswith("v="))
+    complete = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
+    return names, complete
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the highest complete ``v=<n>`` version folder under ``root``, if any."""
+    _, complete = list_versions(spark, root)
+    return f"{root}/{complete[-1]}" if complete else None
 
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -43,12 +43,16 @@ def test_ingest_writes_tables_and_refuses_overwrite(spark, tiny_dir):
     jobs.ingest_logs(spark, lines, target)
     status = jobs.staged_line_status(spark, target)
     assert_same(status, tiny_dir, sql.LINE_STATUS_SQL)
-    quarantine = spark.read.parquet(f"{target}/quarantine")
+    quarantine = spark.read.parquet(f"{sinks.current_output(spark, target)}/quarantine")
     assert quarantine.where(F.col("line_no") == 1).count() == 3
     with pytest.raises(FileExistsError):
         jobs.ingest_logs(spark, lines, target)
-    jobs.ingest_logs(spark, lines, target, overwrite=True)
+    second = jobs.ingest_logs(spark, lines, target, overwrite=True)["target"]
+    assert second.endswith("v=000001")
+    assert sinks.current_output(spark, target) == second
     assert jobs.staged_line_status(spark, target).count() == lines.count()
+    # The earlier version is kept, not deleted.
+    assert os.path.exists(f"{target}/v=000000/quarantine")
 
 
 def test_ingest_from_text_files(spark):
@@ -174,7 +178,7 @@ def test_command_line_validate(spark, tiny_dir, capsys):
     main(["validate", history, out, "--model", "logistic"])
     result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert 0.5 < result["auc"] < 1.0
-    assert result["n_holdout"] == spark.read.parquet(f"{out}/scores").count()
+    assert result["n_holdout"] == spark.read.parquet(f"{sinks.current_output(spark, out)}/scores").count()
 
 
 def test_sql_views_and_datasets(spark, tiny_dir):
@@ -215,3 +219,18 @@ def test_text_line_numbers_across_splits(spark):
     small = sorted((r["line_no"], r["value"]) for r in rows if r["file"] == "online_history/small.csv")
     assert small == [(1, "header line"), (2, "7,5,1,null,null,null,20160101")]
     assert len({r["line_id"] for r in rows}) == len(rows)
+
+
+def test_upsert_skips_a_merge_that_died_part_way(spark):
+    root = _fresh() + "/scores"
+    first = spark.createDataFrame([(1, 0.1, 1)], "row_id long, probability double, batch int")
+    sinks.upsert_scores(spark, root, first)
+    # A later merge that stopped before committing: a version folder without _SUCCESS.
+    os.makedirs(f"{root}/v=000001")
+    with open(f"{root}/v=000001/part-00000-partial.parquet", "wb") as fh:
+        fh.write(b"not a finished file")
+    assert sinks.read_scores(spark, root).count() == 1
+    second = spark.createDataFrame([(2, 0.2, 2)], "row_id long, probability double, batch int")
+    out = sinks.upsert_scores(spark, root, second)
+    assert out.endswith("v=000002")
+    assert sorted(r["row_id"] for r in sinks.read_scores(spark, root).collect()) == [1, 2]
