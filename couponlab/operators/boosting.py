@@ -292,6 +292,7 @@ def _round_session(spark, partitions: int):
     child = spark.newSession()
     child.conf.set("spark.sql.adaptive.enabled", "false")
     child.conf.set("spark.sql.shuffle.partitions", str(max(1, partitions)))
+    child.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     return child
 
 

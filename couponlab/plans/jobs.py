@@ -127,15 +127,27 @@ def offline_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sinks.current_output(spark, target)}/quarantine")
 
 
+# Target size of one written file of a day-partitioned table.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
 def stage_offline_by_day(spark: SparkSession, typed: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     """Write typed offline rows partitioned by receipt day; return the table read back.
 
-    Rows are sorted by day within each task, so each task writes one file per
-    day it holds without any shuffle (a busy day is spread over many tasks
-    instead of landing in one).  NULL days go to Spark's default partition.
+    Rows arrive in no date order, so writing straight from the scan would make
+    every task write a small file for every day it holds.  Instead rows are
+    shuffled on (day, salt): each day is spread over ``salts`` tasks, chosen
+    from the plan's size estimate and an approximate count of days so that a
+    file holds about ``TARGET_FILE_BYTES``; a busy day gets as many tasks as
+    the others and never lands in a single one.  NULL days go to Spark's
+    default partition.
     """
     out = sinks.new_output(spark, target, overwrite)
-    (typed.sortWithinPartitions("date_received")
+    size = int(str(typed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    days = max(1, typed.agg(F.approx_count_distinct("date_received")).first()[0] or 1)
+    salts = max(1, min(10_000, -(-size // (days * TARGET_FILE_BYTES))))
+    salt = F.pmod(F.xxhash64("row_id"), F.lit(salts))
+    (typed.repartition(days * salts, "date_received", salt)
           .write.partitionBy("date_received")
           .parquet(out))
     sinks.mark_complete(spark, out)
