@@ -78,14 +78,23 @@ def ingest_logs(spark: SparkSession, lines: DataFrame, target_dir: str, overwrit
     """Stage the three raw logs into typed tables and a quarantine of malformed lines.
 
     ``lines`` has ``(line_id, file, line_no, value)``; the folder of ``file``
-    names the log.  Writes ``offline_history``, ``online_history``,
-    ``offline_scoring`` and ``quarantine`` into a new version under
-    ``target_dir`` (see ``couponlab.sources.sinks``).
+    names the log.  The line table is scanned once: every line is parsed into
+    ``lines`` (partitioned by log and status), and ``offline_history``,
+    ``online_history``, ``offline_scoring`` and ``quarantine`` are projections
+    of its partitions.  All go into a new version under ``target_dir`` (see
+    ``couponlab.sources.sinks``).
     """
     out = sinks.new_output(spark, target_dir, overwrite)
+    logs.parse_all_lines(lines).write.partitionBy("log", "status").parquet(f"{out}/lines")
+    parsed = spark.read.parquet(f"{out}/lines")
     for log in logs.LOG_FIELDS:
-        logs.read_log(lines, log).write.parquet(f"{out}/{log}")
-    logs.malformed_lines(lines).write.parquet(f"{out}/quarantine")
+        staged = parsed.where((F.col("log") == log) & (F.col("status") == "staged"))
+        if log == schemas.ONLINE_LOG:
+            staged = staged.drop("coupon_id").withColumnRenamed("coupon_text", "coupon_id")
+        staged.select(*logs.TYPED_COLUMNS[log]).write.parquet(f"{out}/{log}")
+    (parsed.where(F.col("status") == "malformed")
+           .select("line_id", "file", "line_no", "log", "reason", "value")
+           .write.parquet(f"{out}/quarantine"))
     sinks.mark_complete(spark, out)
     return {"target": out}
 

@@ -66,47 +66,47 @@ def read_log(lines: DataFrame, log: str) -> DataFrame:
     return parsed.where(F.col("_valid")).select(*TYPED_COLUMNS[log])
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Every malformed line of the three logs with its file, line number and reason.
+def parse_all_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its log, ``status``, failure ``reason`` and typed fields, in one projection.
 
-    Lines from a folder that names none of the three logs are malformed too.
+    Typed fields of a staged line are filled for its own log only: ``coupon_id``
+    (BIGINT) for the offline and scoring logs, ``coupon_text`` for the online
+    log; ``value`` is kept for malformed lines only.
     """
     value = F.col("value")
     parts = F.split(value, ",", -1)
     width = F.size(parts)
-    ok_any = F.lit(False)
-    reason = F.lit("unknown log")
     name = log_name()
+    outputs: dict[str, Column] = {}
+    valid_any = F.lit(False)
+    reason = F.lit("unknown log")
     for log, names in LOG_FIELDS.items():
         fields = {n: F.get(parts, i) for i, n in enumerate(names)}
         checks = _checks_for(log, fields)
+        this = name == F.lit(log)
         valid = width == F.lit(len(names))
         for c in checks:
             valid = valid & c.ok
         first_bad = F.coalesce(*[F.when(~c.ok, F.lit(c.field)) for c in checks])
-        this = name == F.lit(log)
-        ok_any = ok_any | (this & valid)
-        reason = F.when(this & (width != F.lit(len(names))), F.lit("fields")) \
-            .when(this, first_bad).otherwise(reason)
-    return (lines.where(~ok_any)
-                 .select("line_id", "file", "line_no", name.alias("log"), reason.alias("reason"), "value"))
+        reason = F.when(this & (width != F.lit(len(names))), F.lit("fields")).when(this, first_bad) \
+            .otherwise(reason)
+        valid_any = valid_any | (this & valid)
+        for c in checks:
+            for out_name, col in c.outputs:
+                key = "coupon_text" if (log == schemas.ONLINE_LOG and out_name == "coupon_id") else out_name
+                outputs[key] = F.when(this & valid, col).otherwise(outputs.get(key, F.lit(None)))
+    # Online coupons are kept in coupon_text, so coupon_id takes the offline type.
+    types = {f.name: f.dataType for f in (*schemas.TYPED_ONLINE.fields, *schemas.TYPED_OFFLINE.fields)}
+    typed = [col.cast(types.get(k, "string")).alias(k) for k, col in outputs.items()]
+    status = F.when(valid_any, F.lit("staged")).otherwise(F.lit("malformed"))
+    return lines.select("line_id", "file", "line_no", name.alias("log"), status.alias("status"),
+                        F.when(~valid_any, reason).alias("reason"), F.when(~valid_any, value).alias("value"),
+                        *typed)
 
 
 def line_status(lines: DataFrame) -> DataFrame:
     """``(line_id, log, status)`` for every line: ``staged`` or ``malformed``."""
-    value = F.col("value")
-    parts = F.split(value, ",", -1)
-    width = F.size(parts)
-    name = log_name()
-    ok_any = F.lit(False)
-    for log, names in LOG_FIELDS.items():
-        fields = {n: F.get(parts, i) for i, n in enumerate(names)}
-        valid = width == F.lit(len(names))
-        for c in _checks_for(log, fields):
-            valid = valid & c.ok
-        ok_any = ok_any | ((name == F.lit(log)) & valid)
-    status = F.when(ok_any, F.lit("staged")).otherwise(F.lit("malformed"))
-    return lines.select("line_id", name.alias("log"), status.alias("status"))
+    return parse_all_lines(lines).select("line_id", "log", "status")
 
 
 def read_text_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,8 +43,13 @@ def test_ingest_writes_tables_and_refuses_overwrite(spark, tiny_dir):
     jobs.ingest_logs(spark, lines, target)
     status = jobs.staged_line_status(spark, target)
     assert_same(status, tiny_dir, sql.LINE_STATUS_SQL)
-    quarantine = spark.read.parquet(f"{sinks.current_output(spark, target)}/quarantine")
+    current = sinks.current_output(spark, target)
+    quarantine = spark.read.parquet(f"{current}/quarantine")
     assert quarantine.where(F.col("line_no") == 1).count() == 3
+    for name, statement in (("offline_history", sql.OFFLINE_LOG_ROWS_SQL),
+                            ("online_history", sql.ONLINE_LOG_ROWS_SQL),
+                            ("offline_scoring", sql.SCORING_LOG_ROWS_SQL)):
+        assert_same(spark.read.parquet(f"{current}/{name}"), tiny_dir, statement)
     with pytest.raises(FileExistsError):
         jobs.ingest_logs(spark, lines, target)
     second = jobs.ingest_logs(spark, lines, target, overwrite=True)["target"]
