@@ -1,4 +1,4 @@
-"""Models and metrics against brute-force references on rows built here."""
+"""Models and metrics checked against exact and brute-force computations on rows built here."""
 
 from __future__ import annotations
 
