@@ -24,9 +24,10 @@ def label_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
     return int(row["p"]), int(row["n"])
 
 
-def roc_auc_value(df: DataFrame, score: str = "probability", label: str = "label") -> float | None:
-    """Exact global AUC, or None when one class is absent."""
-    n_pos, n_neg = label_counts(df, label)
+def roc_auc_value(df: DataFrame, score: str = "probability", label: str = "label",
+                  counts: tuple[int, int] | None = None) -> float | None:
+    """Exact global AUC, or None when one class is absent (``counts`` may pass known class sizes)."""
+    n_pos, n_neg = counts if counts is not None else label_counts(df, label)
     if n_pos == 0 or n_neg == 0:
         return None
     data = df.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"))
@@ -38,7 +39,7 @@ def roc_auc_value(df: DataFrame, score: str = "probability", label: str = "label
 def roc_auc(spark: SparkSession, df: DataFrame, score: str = "probability", label: str = "label") -> DataFrame:
     """One row ``(auc, n_pos, n_neg)``; ``auc`` NULL when either class is absent."""
     n_pos, n_neg = label_counts(df, label)
-    auc = roc_auc_value(df, score, label) if n_pos and n_neg else None
+    auc = roc_auc_value(df, score, label, (n_pos, n_neg))
     return spark.createDataFrame([(auc, n_pos, n_neg)], "auc double, n_pos bigint, n_neg bigint")
 
 
