@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponlab.llm import decontamination, mixing, simhash, token_files, toxicity
+from couponlab.llm import decontamination, mixing, repeats, simhash, sketches, token_files, toxicity
 from couponlab.session import work_dir
 from couponlab.sources.tables import read_table
 
@@ -45,3 +45,19 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     token_files.write_tokens(read_table(spark, tables_dir, "documents"), definition, 1, path)
     return token_files.read_tokens(spark, path).drop("ids")
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    found = sketches.fingerprint_edits(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        sketches.as_text("sketch").alias("fingerprint"),
+                        sketches.as_text("edited_sketch").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur elsewhere are removed."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
