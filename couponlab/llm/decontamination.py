@@ -111,6 +111,8 @@ def _template_rows(table: DataFrame, key: str, lengths: list[int], wanted: np.nd
                     places = places[inside]
                     if wanted is not None:
                         places = places[np.isin(hashes[places], wanted)]
+                    if not len(places):
+                        continue
                     yield pd.DataFrame({
                         "key": keys[places], "place": places - starts[places], "window": hashes[places].view(np.int64),
                         "length": length, "slots": pd.Series(

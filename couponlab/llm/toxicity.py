@@ -58,7 +58,7 @@ def marking_terms(sample: DataFrame, most: int) -> list[str]:
             both = [Counter(), Counter()]
             for text, label in zip(batch["text"], batch["label"]):
                 both[label == 1].update({t for w in term_counts(text) for t in beginnings(w)})
-            for label, counts in enumerate(both):
+            for label, counts in ((i, c) for i, c in enumerate(both) if c):
                 yield pd.DataFrame({"term": list(counts), "clean": [n * (1 - label) for n in counts.values()],
                                     "toxic": [n * label for n in counts.values()]})
 
@@ -130,7 +130,7 @@ class ExampleIndex:
         padded = -(-len(hits) // BLOCK) * BLOCK
         blocks = np.zeros((padded, len(idf)), np.float32)
         blocks[:len(hits)] = rows[order]
-        blocks = blocks.reshape(-1, BLOCK, len(idf))
+        blocks = blocks.reshape(padded // BLOCK, BLOCK, len(idf))
         fill = lambda values, rest: np.r_[np.array(values)[order], np.full(padded - len(hits), rest)] if hits else np.array([])
         return ExampleIndex(idf, fill([h[0] for h in hits], -1), fill([h[1] for h in hits], 0), blocks,
                             blocks.max(axis=1) if hits else np.zeros((0, len(idf)), np.float32), base)
