@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponlab.llm import decontamination, mixing, repeats, simhash, sketches, token_files, toxicity
+from couponlab.llm import decontamination, mixing, page_text, privacy, repeats, simhash, sketches, token_files, toxicity
 from couponlab.session import work_dir
 from couponlab.sources.tables import read_table
 
@@ -61,3 +61,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and the words that reveal it in every document."""
+    found = privacy.sanitise(read_table(spark, tables_dir, "documents"))
+    counts = {k: F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, k in enumerate(privacy.KINDS)}
+    values = F.filter("spans", lambda s: s["kind"] < len(privacy.PATTERNS))
+    return found.select("doc_id", *[c.alias(f"n_{k}") for k, c in counts.items()],
+                        F.sha2(privacy.as_text(values), 256).alias("base_sha256"), privacy.as_text(F.col("spans")).alias("spans"),
+                        F.sha2("sanitised", 256).alias("sanitised_sha256"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
