@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponlab.session import materialise
+from couponlab.llm.storage import small_side, stored
 
 PLACE_BITS = 20
 PIECE = 1 << 19
@@ -131,16 +131,16 @@ def string_hashes(edges: DataFrame, length: int) -> DataFrame:
 
 def repeated_strings(texts: DataFrame, length: int, phrase: int) -> DataFrame:
     """Where the repeated strings of each text start: row, start, size (neighbouring starts)."""
-    runs = materialise(phrase_runs(texts, length, phrase))
+    runs = stored(phrase_runs(texts, length, phrase), "runs")
     twice = runs.groupBy("phrase").count().where("count > 1").select("phrase")
-    shared = materialise(runs.join(twice, "phrase"))
-    kinds = materialise(shared.groupBy("phrase", "run").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "start", "size")).alias("example")))
+    shared = stored(runs.join(twice, "phrase"), "shared-runs")
+    kinds = stored(shared.groupBy("phrase", "run").agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "start", "size")).alias("example")), "run-kinds")
     whole = shared.join(kinds.where("times > 1").select("phrase", "run"), ["phrase", "run"]).select("row", "start", "size")
     mixed = kinds.groupBy("phrase").agg(F.count("*").alias("kinds")).where("kinds > 1").select("phrase")
-    edges = (kinds.join(mixed, "phrase").groupBy("example.row")
-             .agg(F.collect_list(F.struct("example.start", "example.size")).alias("runs")))
-    strings = materialise(string_hashes(texts.dropDuplicates(["row"]).join(edges, "row"), length))
+    edges = stored(kinds.join(mixed, "phrase").groupBy("example.row")
+                   .agg(F.collect_list(F.struct("example.start", "example.size")).alias("runs")), "edges")
+    strings = stored(string_hashes(texts.join(small_side(edges), "row"), length), "edge-strings")
     again = strings.groupBy("hash").count().where("count > 1").select("hash")
     return whole.union(strings.join(again, "hash").select("row", "start", F.lit(1).alias("size")))
 
