@@ -29,7 +29,7 @@ from couponlab.functions.vocab import MAX_DISTANCE, MISSING_TEXT
 
 # Anchors: \A and \z, because Java's "$" also matches before a final line
 # terminator and would accept a trailing carriage return.
-ID_PATTERN = r"\A[0-9]{1,19}\z"
+ID_PATTERN = r"\A[0-9]+\z"
 DAY_PATTERN = r"\A[0-9]{8}\z"
 DISCOUNT_PATTERN = r"\A([0-9]+(?:\.[0-9]+)?)(?::([0-9]+)(?::[\s\S]*)?)?\z"
 DAY_FORMAT = "yyyyMMdd"

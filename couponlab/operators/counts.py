@@ -56,7 +56,7 @@ def group_count(batch: DataFrame, keys, name: str, weight: str | None = None) ->
 
 
 def all_group_counts(batch: DataFrame, weight: str | None = None) -> DataFrame:
-    """The five count tables from one scan and one shuffle, tagged by grouping id ``_gid``.
+    """The five count tables and all key combinations from one scan and one shuffle, tagged by grouping id ``_gid``.
 
     A grouping-sets aggregation expands each row once per group and
     pre-aggregates map-side, so a hot merchant is combined before the shuffle.
@@ -65,7 +65,7 @@ def all_group_counts(batch: DataFrame, weight: str | None = None) -> DataFrame:
     five joins and the maxima, and would otherwise be recomputed (with a fresh
     scan of the batch) by each of them.
     """
-    sets = [list(keys) for _, keys in COUNT_GROUPS]
+    sets = [list(keys) for _, keys in COUNT_GROUPS] + [list(PROFILE_KEYS)]
     return materialise(batch.groupingSets(sets, *PROFILE_KEYS)
                             .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")))
 
@@ -75,8 +75,8 @@ def _count_table(all_counts: DataFrame, keys, name: str) -> DataFrame:
                       .select(*keys, F.col("_n").alias(name)))
 
 
-def _attach(df: DataFrame, counts: DataFrame, keys, name: str) -> DataFrame:
-    renamed = counts.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(name))
+def _attach(df: DataFrame, counts: DataFrame, keys, *names: str) -> DataFrame:
+    renamed = counts.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], *names)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
@@ -85,12 +85,24 @@ def _attach(df: DataFrame, counts: DataFrame, keys, name: str) -> DataFrame:
 
 
 def attach_counts(batch: DataFrame, weight: str | None = None, all_counts: DataFrame | None = None) -> DataFrame:
-    """Add the five group counts of its own groups to every row of the batch."""
+    """Add the five group counts of its own groups to every row of the batch.
+
+    The counts are gathered on the distinct key combinations and joined to the
+    batch once, on all four keys.  Counts of wider groups first join the count
+    tables one key finer, which hold a few distances per merchant or coupon, so
+    no large table is shuffled on the merchant alone.
+    """
     all_counts = all_group_counts(batch, weight) if all_counts is None else all_counts
-    out = batch
-    for name, keys in COUNT_GROUPS:
-        out = _attach(out, _count_table(all_counts, keys, name), keys, name)
-    return out
+    keys = dict(COUNT_GROUPS)
+    table = {name: _count_table(all_counts, keys[name], name) for name in COUNT_COLUMNS}
+    by_distance = _attach(table["merchant_distance_count"], table["merchant_count"], keys["merchant_count"], "merchant_count")
+    by_coupon = _attach(table["merchant_coupon_distance_count"], table["merchant_coupon_count"],
+                        keys["merchant_coupon_count"], "merchant_coupon_count")
+    combined = all_counts.where(F.col("_gid") == F.lit(_grouping_id(PROFILE_KEYS))).select(*PROFILE_KEYS)
+    for counts, name in ((table["user_merchant_count"], "user_merchant_count"), (by_distance, "merchant_distance_count"),
+                         (by_coupon, "merchant_coupon_distance_count")):
+        combined = _attach(combined, counts, keys[name], *[c for c in counts.columns if c in COUNT_COLUMNS])
+    return _attach(batch, combined, PROFILE_KEYS, *COUNT_COLUMNS)
 
 
 def count_profile(batch: DataFrame) -> DataFrame:

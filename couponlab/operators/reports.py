@@ -140,18 +140,17 @@ def scoring_coverage(typed_offline: DataFrame, typed_scoring: DataFrame,
     """How many scoring receipts have a user, merchant or coupon seen among history receipts.
 
     Both tables are scanned once: each row becomes (key kind, value) pairs; the
-    history pairs are deduplicated (partial aggregation before the shuffle) and
-    left-joined to the scored pairs on (kind, value), then counted per kind.
-    Adaptive execution broadcasts the distinct history keys when small and
-    splits a hot merchant's partition when not.
+    history pairs are deduplicated and the scored pairs counted (both with partial
+    aggregation before the shuffle), so the join holds each value once per side.
     """
-    scored = _key_pairs(splits.scoring_window(typed_scoring, scoring_start))
+    scored = (_key_pairs(splits.scoring_window(typed_scoring, scoring_start))
+              .groupBy("key_kind", "value").agg(F.count(F.lit(1)).alias("n")))
     history = splits.coupon_receipts(typed_offline).where(
         F.col("date_received") < F.lit(history_end).cast("date"))
     seen = _key_pairs(history).where(F.col("value").isNotNull()).distinct().withColumn("seen", F.lit(1))
     counted = (scored.join(seen, ["key_kind", "value"], "left")
                      .groupBy("key_kind")
-                     .agg(F.count(F.lit(1)).alias("n_rows"), F.count("seen").alias("n_seen")))
+                     .agg(F.sum("n").alias("n_rows"), F.sum(F.col("n") * F.coalesce("seen", F.lit(0))).alias("n_seen")))
     kinds = typed_scoring.sparkSession.createDataFrame([(k,) for k in COVERAGE_KEYS], "key_kind string")
     return (kinds.join(counted, "key_kind", "left")
                  .select("key_kind", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

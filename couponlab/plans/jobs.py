@@ -136,29 +136,20 @@ def offline_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sinks.current_output(spark, target)}/quarantine")
 
 
-# Target size of one written file of a day-partitioned table.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# More shuffle partitions than days, so that few days share one.
+DAY_PARTITIONS = 2000
 
 
 def stage_offline_by_day(spark: SparkSession, typed: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     """Write typed offline rows partitioned by receipt day; return the table read back.
 
     Rows arrive in no date order, so writing straight from the scan would make
-    every task write a small file for every day it holds.  Instead rows are
-    shuffled on (day, salt): each day is spread over ``salts`` tasks, chosen
-    from the plan's size estimate and an approximate count of days so that a
-    file holds about ``TARGET_FILE_BYTES``; a busy day gets as many tasks as
-    the others and never lands in a single one.  NULL days go to Spark's
-    default partition.
+    every task write a small file for every day it holds.  Rows are rebalanced
+    by day instead: adaptive execution splits a large day, such as the rows
+    without one, and joins small ones by their measured size.
     """
     out = sinks.new_output(spark, target, overwrite)
-    size = int(str(typed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    days = max(1, typed.agg(F.approx_count_distinct("date_received")).first()[0] or 1)
-    salts = max(1, min(10_000, -(-size // (days * TARGET_FILE_BYTES))))
-    salt = F.pmod(F.xxhash64("row_id"), F.lit(salts))
-    (typed.repartition(days * salts, "date_received", salt)
-          .write.partitionBy("date_received")
-          .parquet(out))
+    typed.hint("rebalance", DAY_PARTITIONS, "date_received").write.partitionBy("date_received").parquet(out)
     sinks.mark_complete(spark, out)
     return read_offline_by_day(spark, target)
 
@@ -202,6 +193,12 @@ def train_and_score(spark: SparkSession, history_path: str, scoring_path: str, o
     return {**summary.asDict(), "output": out}
 
 
+def _check_disjoint(end, holdout_start) -> None:
+    """Refuse a training window that reaches into the hold-out."""
+    if end is None or _as_date(end) > _as_date(holdout_start):
+        raise ValueError(f"training up to {end} overlaps the hold-out from {holdout_start}")
+
+
 def train_and_validate(spark: SparkSession, history_path: str, output_dir: str, model: str = "logistic",
                        feature_set: str = "basic", start="2016-01-01", end="2016-06-01",
                        holdout_start="2016-06-01", holdout_rule: str = "window",
@@ -214,6 +211,7 @@ def train_and_validate(spark: SparkSession, history_path: str, output_dir: str,
     ``output_dir/scores`` and the global AUC with row counts to
     ``output_dir/summary``.
     """
+    _check_disjoint(end, holdout_start)
     out = sinks.new_output(spark, output_dir, overwrite)
     raw = spark.read.parquet(history_path)
     train = materialise(datasets.training_set(raw, start, end, feature_set))
@@ -257,6 +255,7 @@ def _holdout_job(model: str, feature_set: str, start, rule: str):
 score_logistic_basic_job = _scores_job("logistic", "basic", "2016-03-01", "2016-07-01")
 score_exponential_boost_basic_job = _scores_job("exp_boost", "basic", "2016-01-01", "2016-07-01")
 score_deviance_boost_extended_job = _scores_job("deviance_boost", "extended", "2016-01-01", None)
+score_newton_boost_extended_job = _scores_job("newton_boost", "extended", "2016-01-01", None)
 score_logistic_extended_job = _scores_job("logistic", "extended", "2016-01-01", None)
 holdout_logistic_basic_job = _holdout_job("logistic", "basic", "2016-01-01", "window")
 holdout_exponential_boost_basic_job = _holdout_job("exp_boost", "basic", "2016-01-01", "window")
@@ -290,6 +289,7 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
     finished one is left unchanged; each pair's row is appended as soon as it
     is computed.  Independent fits run concurrently (``PARALLEL_FITS``).
     """
+    _check_disjoint(end, holdout_start)
     done = completed_pairs(spark, metrics_path)
     todo = [(m, _as_date(s)) for s in starts for m in models_ if (m, _as_date(s)) not in done]
     if todo:
@@ -334,6 +334,9 @@ def model_comparison(spark: SparkSession, history_path: str, metrics_path: str,
     built once (extended counts within the hold-out) and shared.  Writes one
     ``(model, auc, n_holdout)`` row per pair, named ``<model>_<layout>``.
     """
+    _check_disjoint(end, holdout_start)
+    if sinks.path_exists(spark, metrics_path) and not overwrite:
+        raise FileExistsError(f"{metrics_path} already exists; pass overwrite=True to publish a new version")
     raw = spark.read.parquet(history_path)
     hold_rows = materialise(splits.HOLDOUT_RULES[holdout_rule](
         tables.typed_offline_history(raw, holdout_start), holdout_start))

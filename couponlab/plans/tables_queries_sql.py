@@ -30,7 +30,7 @@ _RATE1 = ("CASE WHEN discount_rate = 'null' OR strpos(discount_rate, ':') = 0 TH
           "ELSE TRY_CAST(regexp_extract(discount_rate, '^[^:]*:([0-9]+)', 1) AS INTEGER) END")
 _RATE0 = ("CASE WHEN discount_rate = 'null' THEN NULL "
           "ELSE TRY_CAST(regexp_extract(discount_rate, '^([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) END")
-_COUPON_OK = ("(coupon_id IS NOT NULL AND (coupon_id = 'null' OR (regexp_full_match(coupon_id, '[0-9]{1,19}') "
+_COUPON_OK = ("(coupon_id IS NOT NULL AND (coupon_id = 'null' OR (regexp_full_match(coupon_id, '[0-9]+') "
               "AND TRY_CAST(coupon_id AS BIGINT) IS NOT NULL)))")
 _DISCOUNT_OK = (f"(discount_rate IS NOT NULL AND (discount_rate = 'null' OR "
                 f"(regexp_full_match(discount_rate, '{_DISCOUNT_RE}') AND ({_RATE1}) IS NOT NULL)))")
@@ -334,7 +334,7 @@ def _log_fields(log: str, names) -> str:
 
 
 def _id_ok(c: str) -> str:
-    return f"(regexp_full_match({c}, '[0-9]{{1,19}}') AND TRY_CAST({c} AS BIGINT) IS NOT NULL)"
+    return f"(regexp_full_match({c}, '[0-9]+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL)"
 
 
 _OFFLINE_FIELDS = ("user_id", "merchant_id", "coupon_id", "discount_rate", "distance", "date_received", "date_used")

@@ -28,8 +28,8 @@ def new_output(spark: SparkSession, target: str, overwrite: bool = False) -> str
     target = target.rstrip("/")
     if path_exists(spark, target) and not overwrite:
         raise FileExistsError(f"{target} already exists; pass overwrite=True to publish a new version")
-    names, _ = list_versions(spark, target)
-    nxt = int(names[-1][2:].split("-", 1)[0]) + 1 if names else 0
+    names = version_names(spark, target)
+    nxt = version_number(names[-1]) + 1 if names else 0
     return f"{target}/v={nxt:06d}"
 
 
@@ -56,11 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write a new staged table, optionally as ``files`` output files (a narrow coalesce).
+    """Write a new staged table, optionally as ``files`` output files of even size.
 
-    Fails if ``path`` exists.
+    Rows are dealt out to the files by a shuffle, so the work before it keeps
+    its own parallelism.  Fails if ``path`` exists.
     """
-    out = df.coalesce(files) if files else df
+    out = df.repartition(files) if files else df
     out.write.mode("errorifexists").parquet(path)
 
 
@@ -103,33 +104,33 @@ def upsert_scores(spark: SparkSession, table_path: str, batch: DataFrame, versio
     simply takes a higher number.
     """
     root = (version_root or table_path).rstrip("/")
-    names, complete = list_versions(spark, root)
-    current = spark.read.parquet(f"{root}/{complete[-1]}") if complete else None
-    merged = merge_scores(current, batch, key)
-    nxt = int(names[-1][2:].split("-", 1)[0]) + 1 if names else 0
+    names = version_names(spark, root)
+    latest = latest_version(spark, root, names)
+    merged = merge_scores(spark.read.parquet(latest) if latest else None, batch, key)
+    nxt = version_number(names[-1]) + 1 if names else 0
     out = f"{root}/v={nxt:06d}"
     merged.write.mode("errorifexists").parquet(out)
     return out
 
 
-def list_versions(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
-    """All ``v=<n>`` folder names under ``root`` and the complete ones, both ascending."""
+def version_number(name: str) -> int:
+    """Number of a version folder ``v=<n>`` or ``v=<n>-<attempt>``."""
+    return int(name[2:].split("-", 1)[0])
+
+
+def version_names(spark: SparkSession, root: str) -> list[str]:
+    """All ``v=<n>`` folder names under ``root``, by ascending number."""
     if not path_exists(spark, root):
-        return [], []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.isDirectory() and s.getPath().getName().startswith("v="))
-    complete = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
-    return names, complete
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the highest complete ``v=<n>`` version folder under ``root``, if any."""
-    _, complete = list_versions(spark, root)
-    return f"{root}/{complete[-1]}" if complete else None
+        return []
+    fs, p = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted((n for n in names if n.startswith("v=")), key=lambda n: (version_number(n), n))
+
+
+def latest_version(spark: SparkSession, root: str, names: list[str] | None = None) -> str | None:
+    """Path of the highest complete version under ``root``, if any; ``names`` limits the choice."""
+    names = version_names(spark, root) if names is None else names
+    return next((f"{root}/{n}" for n in reversed(names) if path_exists(spark, f"{root}/{n}/_SUCCESS")), None)
 
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
