@@ -62,9 +62,12 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     last = places.count()
     before = places.select(F.col("doc_id").alias("own_id"), (F.col("place") % max(last, 1) + 1).alias("place"))
     pairs = materialise(places.join(before, "place").select("doc_id", "own_id"))
-    following = (texts.join(pairs, "doc_id").select("own_id", F.col("text").alias("next_text")).dropDuplicates(["own_id"]))
-    return texts.join(following, texts["doc_id"] == following["own_id"], "left").select(
+    # Both joins take the texts shuffled by id, so Spark shuffles them once and reuses that.
+    known = texts.where("doc_id is not null")
+    following = known.join(pairs, "doc_id").select("own_id", F.col("text").alias("next_text")).dropDuplicates(["own_id"])
+    found = known.join(following, known["doc_id"] == following["own_id"], "left").select(
         "doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
+    return found.union(texts.where("doc_id is null").withColumn("next_text", F.lit("")))
 
 
 def fingerprint_edits(documents: DataFrame, words: int = 5, keep_one_in: int = 4) -> DataFrame:
