@@ -1,352 +1,313 @@
-"""Boosted trees with exponential loss or second-order (Newton) steps.
-
-Spark's ``GBTClassifier`` offers logistic loss only, so these two variants are
-estimators of their own, built from DataFrame aggregations.
-
-Exponential loss (Friedman 2001), ``y`` in {-1, +1}:
-  start ``F = 0.5 * ln(p / (1 - p))`` with ``p`` the positive share; each round
-  fits a least-squares tree to the negative gradient ``y * exp(-y F)`` and sets
-  leaf values to ``sum(y e) / sum(e)`` with ``e = exp(-y F)``; probability
-  ``1 / (1 + exp(-2F))``.
-
-Newton boosting on log-loss (Chen and Guestrin 2016), ``y`` in {0, 1}:
-  start ``F = 0``; with ``p = sigmoid(F)``, ``g = p - y``, ``h = p (1 - p)``,
-  splits maximise ``G_L^2 / (H_L + lambda) + G_R^2 / (H_R + lambda)`` and leaf
-  values are ``-G / (H + lambda)``; probability ``sigmoid(F)``.
-
-How a round runs on Spark:
-
-* Once per fit, identical ``(features, label)`` rows are compressed into
-  weighted rows (exact: identical rows always share a leaf), candidate split
-  thresholds per feature come from one ``percentile_approx`` aggregation (at
-  most ``max_bins - 1`` per feature), and every feature is replaced by its bin
-  index.
-* A depth-``d`` tree grows level by level.  Each level is one aggregation of
-  per-(node, feature, bin) sums over the exploded bin array, with map-side
-  partial aggregation.  Its result is bounded by nodes x features x bins, never
-  by the data, and it is the only thing that reaches the driver, which picks
-  the best split per node.  The children's sums come from the same histograms,
-  so leaf values need no extra pass.
-* The binned table is written once to a fresh folder under the shared
-  checkpoint folder; the rounds read it in a child session with a fixed
-  shuffle width (see ``_round_session``).
-* The running score ``F`` is a column of a persisted DataFrame, updated by one
-  JVM-side expression per round; every ``checkpoint_every`` rounds its lineage
-  is cut with ``checkpoint()`` into the session's shared checkpoint folder.
-
-Scoring uses the thresholds on raw feature values: each tree is a nested
-``CASE WHEN`` expression and the model score is their sum, with no Python per row.
+"""Boosted regression trees for the four losses of the redemption models.
+
+Every round fits a tree to the negative gradient of the loss and adds its leaf
+values at the learning rate:
+
+* ``deviance``: log-loss, starts at the log-odds, leaf ``sum(y - p) / sum(p (1 - p))``;
+* ``exponential``: ``y`` in {-1, 1}, starts at half the log-odds, leaf
+  ``sum(y e) / sum(e)`` with ``e = exp(-y F)``, probability ``sigmoid(2 F)``;
+* ``newton``: log-loss from 0, splits and leaves weighted by the second
+  derivative and regularised by ``lam``;
+* ``squared``: starts at the mean, leaf is the mean residual.
+
+Identical training rows are one weighted row.  Weighted rows are dealt by hash
+into blocks of binned features.  One level of a tree is one job: each task sums
+its blocks into histograms, Spark adds these up, and the driver picks the splits
+from a table of nodes x features x bins, which does not grow with the data.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponlab.operators.models import DEPTH, RATE, TREES, compress, right_sized
-from couponlab.session import checkpoint_dir, work_dir
+from couponlab.operators.models import compress
+from couponlab.session import materialise, work_dir
 
-EXPONENTIAL = "exponential"
-NEWTON = "newton"
+DEVIANCE, EXPONENTIAL, NEWTON, SQUARED = "deviance", "exponential", "newton", "squared"
+TREES = 100
+DEPTH = 3
+RATE = 0.1
+SUBSAMPLE_SEED = 20160401
 MAX_BINS = 32
-QUANTILES = 256
+BLOCK_ROWS = 20_000
+ALL_LEFT = 255
+STATS = ("rows", "weight", "gradient", "curvature", "loss")
 
-# A tree maps a node id (root 0, children 2n+1 and 2n+2) to either
-# ("split", feature, bin index, threshold) or ("leaf", value).
-Tree = dict[int, tuple]
 
-# Per-row sums a node needs: tree weight W, weighted target S, leaf numerator
-# and denominator, rows N and loss.
-STATS = ("W", "S", "NUM", "DEN", "N", "LOSS")
+def descend(x: np.ndarray, features: list[int], cuts: list[float], levels: int) -> np.ndarray:
+    """Position, from the left, of the node that each row of ``x`` reaches after ``levels`` splits."""
+    features, cuts, rows = np.array(features, int), np.array(cuts), np.arange(len(x))
+    place = np.zeros(len(x), int)
+    for level in range(levels):
+        node = 2 ** level - 1 + place
+        place = 2 * place + (x[rows, features[node]] > cuts[node])
+    return place
+
+
+@dataclass
+class Tree:
+    """A full binary tree: splits from the root down, left to right, then the leaf values.
+
+    Values up to the threshold go left.  A node without a useful split sends all
+    rows left.
+    """
+
+    features: list[int] = field(default_factory=list)
+    bins: list[int] = field(default_factory=list)
+    thresholds: list[float] = field(default_factory=list)
+    leaves: list[float] = field(default_factory=list)
 
 
 @dataclass
 class BoostedTrees:
-    """A fitted boosted-tree model: start value, shrinkage, trees and training loss."""
+    """A fitted boosted-tree model: start value, learning rate, trees and training loss before each."""
 
     kind: str
     base: float
     rate: float
+    depth: int
     trees: list[Tree] = field(default_factory=list)
     train_loss: list[float] = field(default_factory=list)
     n_train: int = 0
 
     @property
     def leaf_values(self) -> list[dict[int, float]]:
-        """Leaf values of each tree, keyed by node id."""
-        return [{n: v[1] for n, v in t.items() if v[0] == "leaf"} for t in self.trees]
-
-    def _link(self, raw: Column) -> Column:
-        scale = 2.0 if self.kind == EXPONENTIAL else 1.0
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-scale) * raw))
+        """Leaf values of each tree, keyed by their place from the left."""
+        return [dict(enumerate(t.leaves)) for t in self.trees]
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Probability (squared error: prediction) of each row of a feature matrix."""
+        total = np.full(len(x), self.base)
+        for tree in self.trees:
+            total += self.rate * np.array(tree.leaves)[descend(x, tree.features, tree.thresholds, self.depth)]
+        if self.kind == SQUARED:
+            return total
+        return sigmoid(2 * total if self.kind == EXPONENTIAL else total)
 
     def score(self, df: DataFrame, keep=("row_id",), out: str = "probability") -> DataFrame:
-        """Add the positive-class probability to ``df`` (array<double> ``features``).
-
-        Trees are summed in groups of ten into intermediate columns, which keeps
-        each generated expression small.
-        """
-        x = F.col("features")
-        groups = [self.trees[i:i + 10] for i in range(0, len(self.trees), 10)]
-        partial = []
-        for group in groups:
-            s = F.lit(0.0)
-            for tree in group:
-                s = s + _tree_on_values(tree, x)
-            partial.append(s)
-        staged = df.select(*keep, *[p.alias(f"_part{i}") for i, p in enumerate(partial)])
-        total = F.lit(0.0)
-        for i in range(len(partial)):
-            total = total + F.col(f"_part{i}")
-        raw = F.lit(self.base) + F.lit(self.rate) * total
-        return staged.select(*keep, self._link(raw).alias(out))
-
-
-def _tree_on_values(tree: Tree, x: Column, node: int = 0) -> Column:
-    kind = tree[node]
-    if kind[0] == "leaf":
-        return F.lit(float(kind[1]))
-    _, j, _, threshold = kind
-    return (F.when(x[j] <= F.lit(float(threshold)), _tree_on_values(tree, x, 2 * node + 1))
-             .otherwise(_tree_on_values(tree, x, 2 * node + 2)))
-
-
-def _tree_on_bins(tree: Tree, bins: Column, node: int = 0) -> Column:
-    kind = tree[node]
-    if kind[0] == "leaf":
-        return F.lit(float(kind[1]))
-    _, j, k, _ = kind
-    return (F.when(bins[j] <= F.lit(k), _tree_on_bins(tree, bins, 2 * node + 1))
-             .otherwise(_tree_on_bins(tree, bins, 2 * node + 2)))
-
-
-def _node_on_bins(splits: dict[int, tuple[int, int]], bins: Column, node: int = 0) -> Column:
-    """Node id reached by each row under the splits chosen so far."""
-    if node not in splits:
-        return F.lit(node)
-    j, k = splits[node]
-    return (F.when(bins[j] <= F.lit(k), _node_on_bins(splits, bins, 2 * node + 1))
-             .otherwise(_node_on_bins(splits, bins, 2 * node + 2)))
-
-
-def split_thresholds(data: DataFrame, n_features: int, max_bins: int = MAX_BINS) -> list[list[float]]:
-    """Candidate thresholds per feature from one grouped approximate-quantile aggregation.
-
-    A split sends ``x <= t`` left.  Low-cardinality features keep every value
-    (but the largest) as a threshold; others keep ``max_bins - 1`` evenly
-    spaced quantiles.  The result has at most ``n_features`` rows.
-    """
-    probs = [i / QUANTILES for i in range(QUANTILES + 1)]
-    rows = (data.select(F.posexplode("features").alias("j", "x"))
-                .groupBy("j").agg(F.percentile_approx("x", probs, 10 * QUANTILES).alias("q"))
-                .collect())
-    found = {r["j"]: r["q"] for r in rows}
-    out = []
-    for j in range(n_features):
-        values = sorted(set(found.get(j) or []))[:-1]
-        if len(values) > max_bins - 1:
-            picks = np.linspace(0, len(values) - 1, max_bins - 1).round().astype(int)
-            values = sorted({values[i] for i in picks})
-        out.append(values)
-    return out
-
-
-def _below(value: Column):
-    return lambda t: t < value
-
-
-def _binned(thresholds: list[list[float]]) -> Column:
-    """Bin index of each feature: the number of its thresholds below the value."""
-    x = F.col("features")
-    cols = []
-    for j, thr in enumerate(thresholds):
-        if not thr:
-            cols.append(F.lit(0))
-            continue
-        cut = F.array(*[F.lit(float(t)) for t in thr])
-        cols.append(F.size(F.filter(cut, _below(x[j]))))
-    return F.array(*cols)
-
-
-def _row_stats(kind: str) -> dict[str, Column]:
-    y, w, f = F.col("label"), F.col("weight"), F.col("F")
+        """``keep`` columns of ``df`` and the model's score of its array ``features``."""
+        predict = self.predict
+
+        @F.pandas_udf("double")
+        def scores(features: pd.Series) -> pd.Series:
+            return pd.Series(predict(np.stack(features)) if len(features) else [], dtype=float)
+
+        return df.select(*keep, scores("features").alias(out))
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+def row_stats(kind: str, y: np.ndarray, weight: np.ndarray, drawn: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
+    """``STATS`` of every row: the first four for the drawn rows, the loss for all."""
+    if kind == SQUARED:
+        return [drawn, drawn, drawn * (y - score), drawn, weight * (y - score) ** 2]
     if kind == EXPONENTIAL:
-        ys = F.lit(2.0) * y - F.lit(1.0)
-        e = F.exp(-ys * f)
-        return {"W": w, "S": w * ys * e, "NUM": w * ys * e, "DEN": w * e, "N": w, "LOSS": w * e}
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-f))
-    g = p - y
-    h = p * (F.lit(1.0) - p)
-    # log(1 + e^F) - y F, written to stay finite for large |F|.
-    loss = F.greatest(f, F.lit(0.0)) + F.log1p(F.exp(-F.abs(f))) - y * f
-    return {"W": w * h, "S": -w * g, "NUM": -w * g, "DEN": w * h, "N": w, "LOSS": w * loss}
-
-
-def _histograms(cur: DataFrame, kind: str, splits: dict, active: list[int]) -> dict[int, dict[int, np.ndarray]]:
-    """Per active node and feature: an array [bins, stats] of summed row statistics.
-
-    The aggregated histogram (nodes x features x bins rows) comes back through
-    Arrow and is arranged with vectorised NumPy.
-    """
-    stats = _row_stats(kind)
-    node = _node_on_bins(splits, F.col("bins"))
-    pdf = (cur.select(node.alias("node"), *[c.alias(k) for k, c in stats.items()],
-                      F.posexplode("bins").alias("j", "b"))
-              .where(F.col("node").isin(*active))
-              .groupBy("node", "j", "b").agg(*[F.sum(k).alias(k) for k in STATS])
-              .toPandas())
-    out: dict[int, dict[int, np.ndarray]] = {}
-    if pdf.empty:
-        return out
-    pdf = pdf.sort_values(["node", "j", "b"])
-    keys = pdf[["node", "j"]].to_numpy()
-    bins = pdf["b"].to_numpy()
-    values = pdf[list(STATS)].to_numpy(dtype=float)
-    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
-    ends = np.r_[starts[1:], len(pdf)]
-    for a, z in zip(starts, ends):
-        arr = np.zeros((int(bins[z - 1]) + 1, len(STATS)))
-        arr[bins[a:z]] = values[a:z]
-        out.setdefault(int(keys[a, 0]), {})[int(keys[a, 1])] = arr
-    return out
-
-
-def _best_split(per_feature: dict[int, np.ndarray], lam: float, thresholds) -> tuple | None:
-    """Best ``(gain, feature, bin, left sums, right sums)`` of one node, or None."""
-    w_i, s_i, n_i = STATS.index("W"), STATS.index("S"), STATS.index("N")
-    best = None
-    for j, arr in per_feature.items():
-        usable = min(len(thresholds[j]), arr.shape[0] - 1)
-        if usable <= 0:
-            continue
-        total = arr.sum(axis=0)
-        left = np.cumsum(arr, axis=0)[:usable]
-        right = total - left
-        ok = (left[:, n_i] >= 1) & (right[:, n_i] >= 1) & (left[:, w_i] > 0) & (right[:, w_i] > 0)
-        if not ok.any():
-            continue
-        with np.errstate(divide="ignore", invalid="ignore"):
-            parent = total[s_i] ** 2 / (total[w_i] + lam)
-            gain = left[:, s_i] ** 2 / (left[:, w_i] + lam) + right[:, s_i] ** 2 / (right[:, w_i] + lam) - parent
-        gain = np.where(ok, gain, -np.inf)
-        k = int(np.argmax(gain))
-        if gain[k] > 1e-12 and (best is None or gain[k] > best[0]):
-            best = (float(gain[k]), j, k, left[k], right[k])
-    return best
-
-
-def _leaf_value(sums: np.ndarray, kind: str, lam: float) -> float:
-    num = sums[STATS.index("NUM")]
-    den = sums[STATS.index("DEN")] + (lam if kind == NEWTON else 0.0)
-    return float(num / den) if den > 0 else 0.0
-
-
-def _grow_tree(cur: DataFrame, kind: str, depth: int, lam: float, thresholds) -> tuple[Tree, float]:
-    """Grow one tree level by level; return it and the training loss before the round."""
-    tree: Tree = {}
-    splits: dict[int, tuple[int, int]] = {}
-    pending: dict[int, np.ndarray | None] = {0: None}
-    loss = 0.0
-    for level in range(depth + 1):
-        if level == depth:
-            for n, sums in pending.items():
-                tree[n] = ("leaf", _leaf_value(sums, kind, lam))
-            break
-        hist = _histograms(cur, kind, splits, list(pending))
-        children: dict[int, np.ndarray] = {}
-        for n in pending:
-            per_feature = hist.get(n)
-            if not per_feature:
-                tree[n] = ("leaf", 0.0)
-                continue
-            totals = next(iter(per_feature.values())).sum(axis=0)
-            if level == 0:
-                loss = float(totals[STATS.index("LOSS")])
-            best = _best_split(per_feature, lam, thresholds)
-            if best is None:
-                tree[n] = ("leaf", _leaf_value(totals, kind, lam))
-                continue
-            _, j, k, left, right = best
-            splits[n] = (j, k)
-            tree[n] = ("split", j, k, thresholds[j][k])
-            children[2 * n + 1], children[2 * n + 2] = left, right
-        if not children:
-            break
-        pending = children
-    return tree, loss
-
-
-def _round_session(spark, partitions: int):
-    """A child session (shared context, own SQL settings) for the boosting rounds.
-
-    The binned training table is already sized to ``partitions`` and every
-    per-round query is a small aggregation or projection of it, so the rounds
-    run with a fixed shuffle width and without adaptive re-planning, which
-    otherwise dominates the cost of such small queries.
+        sign = 2 * y - 1
+        e = np.exp(-sign * score)
+        return [drawn, drawn, drawn * sign * e, drawn * e, weight * e]
+    p = sigmoid(score)
+    curvature = drawn * p * (1 - p)
+    return [drawn, curvature if kind == NEWTON else drawn, drawn * (y - p), curvature,
+            weight * (np.logaddexp(0, score) - y * score)]
+
+
+def split_thresholds(train: DataFrame, data: DataFrame, n_features: int, max_bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Candidate thresholds per feature.
+
+    A feature with up to ``max_bins`` values keeps each but the largest, however
+    rare.  Others get evenly spaced quantiles over all training rows.
     """
-    child = spark.newSession()
-    child.conf.set("spark.sql.adaptive.enabled", "false")
-    child.conf.set("spark.sql.shuffle.partitions", str(max(1, partitions)))
-    child.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-    return child
+    def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                # One value more than fits is enough to tell that a feature has too many.
+                few = [np.unique(column)[:max_bins + 1] for column in np.stack(batch["features"]).T]
+                yield pd.DataFrame({"feature": np.repeat(np.arange(len(few)), [len(v) for v in few]),
+                                    "value": np.concatenate(few)})
+
+    found = (data.select("features").mapInPandas(values, "feature int, value double").distinct()
+             .groupBy("feature").agg(F.count("*").alias("n"), F.min("value").alias("least"),
+                                     F.when(F.count("*") <= max_bins, F.sort_array(F.collect_set("value"))).alias("all"))
+             .collect())
+    cuts = [np.zeros(0)] * n_features
+    for row in found:
+        if row["all"]:
+            cuts[row["feature"]] = np.array(row["all"][:-1], float)
+    many = [row["feature"] for row in found if row["n"] > max_bins]
+    if many:
+        shares = [i / max_bins for i in range(1, max_bins)]
+        quantiles = train.agg(*[F.percentile_approx(F.col("features")[j], shares, 100 * max_bins) for j in many]).first()
+        for j, q in zip(many, quantiles):
+            cuts[j] = np.unique(q)
+    return cuts
+
+
+def write_blocks(data: DataFrame, cuts: list[np.ndarray], blocks: int, base: float, path: str) -> None:
+    """Write the weighted rows as blocks of binned features; equal rows give equal blocks in any order."""
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key")
+        x = np.stack(rows["features"])
+        bins = np.stack([np.searchsorted(cut, column) for cut, column in zip(cuts, x.T)], axis=1).astype(np.uint8)
+        return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "bins": [bins.tobytes()],
+                             "label": [rows["label"].to_numpy(float).tobytes()],
+                             "weight": [rows["weight"].to_numpy(float).tobytes()],
+                             "score": [np.full(len(rows), base).tobytes()]})
+
+    (data.withColumn("key", F.xxhash64("features", "label"))
+     .withColumn("block", F.pmod("key", F.lit(blocks))).repartition(blocks, "block")
+     .groupBy("block").applyInPandas(pack, BLOCK_SCHEMA).write.parquet(path))
+
+
+BLOCK_SCHEMA = "block long, bins binary, label binary, weight binary, score binary"
 
 
-def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DEPTH,
-                rate: float = RATE, lam: float = 1.0, checkpoint_every: int = 10,
-                max_bins: int = MAX_BINS) -> BoostedTrees:
-    """Fit exponential-loss (``kind='exponential'``) or Newton (``'newton'``) boosting.
+@dataclass
+class Rounds:
+    """What the tasks of a round need besides the blocks."""
 
-    ``train`` has array<double> ``features`` and 0/1 ``label``.  ``lam`` is the
-    leaf-weight regularisation of Newton boosting.
+    kind: str
+    rate: float
+    depth: int
+    n_features: int
+    subsample: float
+    seed: int
+
+    def unpack(self, row, newer: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Bins, labels, weights and scores of a block, with the trees since it was written added."""
+        bins = np.frombuffer(row.bins, np.uint8).reshape(-1, self.n_features)
+        score = np.frombuffer(row.score).copy()
+        for tree in newer:
+            score += self.rate * np.array(tree.leaves)[descend(bins, tree.features, tree.bins, self.depth)]
+        return bins, np.frombuffer(row.label), np.frombuffer(row.weight), score
+
+    def histograms(self, blocks: DataFrame, newer: list[Tree], tree: Tree, level: int, number: int) -> np.ndarray:
+        """Summed ``STATS`` by node of the level, feature and bin."""
+        shape = (2 ** level, self.n_features, MAX_BINS, len(STATS))
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = np.zeros(shape)
+            for batch in batches:
+                for row in batch.itertuples():
+                    bins, y, weight, score = self.unpack(row, newer)
+                    drawn = weight
+                    if self.subsample < 1:
+                        chance = np.random.default_rng([self.seed, number, row.block])
+                        drawn = chance.binomial(weight.astype(np.int64), self.subsample).astype(float)
+                    stats = row_stats(self.kind, y, weight, drawn, score)
+                    node = descend(bins, tree.features, tree.bins, level) * MAX_BINS
+                    for j in range(self.n_features):
+                        cell = node + bins[:, j]
+                        for s, values in enumerate(stats):
+                            sums[:, j, :, s] += np.bincount(cell, values, 2 ** level * MAX_BINS).reshape(-1, MAX_BINS)
+            flat = sums.reshape(-1, len(STATS))
+            used = np.flatnonzero(flat.any(axis=1))
+            yield pd.DataFrame({"cell": used} | {name: flat[used, s] for s, name in enumerate(STATS)})
+
+        added = (blocks.mapInPandas(run, "cell long, " + ", ".join(f"{s} double" for s in STATS))
+                 .groupBy("cell").agg(*[F.sum(s).alias(s) for s in STATS]).toPandas())
+        out = np.zeros((int(np.prod(shape[:3])), len(STATS)))
+        out[added["cell"].to_numpy(int)] = added[list(STATS)].to_numpy(float)
+        return out.reshape(shape)
+
+    def add_trees(self, blocks: DataFrame, newer: list[Tree], path: str) -> None:
+        """Write the blocks with the scores after ``newer``."""
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(score=[self.unpack(row, newer)[3].tobytes() for row in batch.itertuples()])
+
+        blocks.mapInPandas(run, BLOCK_SCHEMA).write.parquet(path)
+
+
+def best_split(sums: np.ndarray, cuts: list[np.ndarray], lam: float) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Feature, bin and the sums left and right of a node's best split; ties go to the first feature and bin."""
+    rows, weight, gradient = (STATS.index(s) for s in ("rows", "weight", "gradient"))
+    total = sums[0].sum(axis=0)
+    left = sums.cumsum(axis=1)
+    right = total - left
+    usable = np.arange(sums.shape[1]) < np.array([len(c) for c in cuts])[:, None]
+    usable &= (left[..., rows] > 0.5) & (right[..., rows] > 0.5)
+
+    def gain(part: np.ndarray) -> np.ndarray:
+        return part[..., gradient] ** 2 / np.maximum(part[..., weight] + lam, 1e-300)
+
+    gains = np.where(usable, gain(left) + gain(right) - gain(total), 0)
+    # Sums arrive in any order, so their last digits must not decide between equal splits.
+    best = gains.max()
+    if best <= 1e-9:
+        return 0, ALL_LEFT, total, np.zeros_like(total)
+    j, k = np.unravel_index(int(np.argmax(gains >= best * (1 - 1e-9))), gains.shape)
+    return int(j), int(k), left[j, k], right[j, k]
+
+
+def start_value(kind: str, share: float) -> float:
+    """Score before the first tree, from the mean label."""
+    if kind == NEWTON:
+        return 0.0
+    if kind == SQUARED:
+        return share
+    share = min(max(share, 1e-12), 1 - 1e-12)
+    odds = float(np.log(share / (1 - share)))
+    return odds / 2 if kind == EXPONENTIAL else odds
+
+
+def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
+                lam: float = 1.0, subsample: float = 1.0, seed: int = SUBSAMPLE_SEED,
+                checkpoint_every: int = 10) -> BoostedTrees:
+    """Fit boosted trees to array ``features`` and 0/1 ``label``.
+
+    ``lam`` regularises Newton boosting.  With ``subsample`` below 1 every tree
+    sees each training row with that chance; the draw depends on the seed, the
+    round and the rows' content, not on their order or partitions.
     """
-    if kind not in (EXPONENTIAL, NEWTON):
+    if kind not in (DEVIANCE, EXPONENTIAL, NEWTON, SQUARED):
         raise ValueError(f"unknown boosting kind {kind!r}")
-    reg = lam if kind == NEWTON else 0.0
-    checkpoint_dir(train.sparkSession)
-    data = right_sized(compress(train)).persist(StorageLevel.MEMORY_AND_DISK)
-    first = data.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("pos"),
-                     F.max(F.size("features")).alias("d")).first()
-    n, pos, n_features = float(first["n"] or 0.0), float(first["pos"] or 0.0), int(first["d"] or 0)
-    if n == 0:
-        data.unpersist()
+    data = materialise(compress(train))
+    first = data.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label")), F.max(F.size("features"))).first()
+    if not first[0]:
         raise ValueError("cannot fit a model on an empty training set")
-    if kind == EXPONENTIAL:
-        share = min(max(pos / n, 1e-12), 1 - 1e-12)
-        base = 0.5 * math.log(share / (1.0 - share))
-    else:
-        base = 0.0
-    thresholds = split_thresholds(data, n_features, max_bins)
-    model = BoostedTrees(kind=kind, base=base, rate=rate, n_train=int(n))
-
-    binned_path = work_dir(train.sparkSession, "boosting-binned")
-    data.select(_binned(thresholds).alias("bins"), "label", "weight", F.lit(base).alias("F")) \
-        .write.parquet(binned_path)
-    rounds = _round_session(train.sparkSession, data.rdd.getNumPartitions())
-    data.unpersist()
-    cur = rounds.read.parquet(binned_path).persist(StorageLevel.MEMORY_AND_DISK)
-    previous = None
-    for i in range(trees):
-        tree, loss = _grow_tree(cur, kind, depth, reg, thresholds)
-        # ``cur`` has been materialised by this round's first histogram.
-        if previous is not None:
-            previous.unpersist()
+    distinct, n, positive, n_features = first
+    cuts = split_thresholds(train, data, n_features)
+    model = BoostedTrees(kind, start_value(kind, positive / n), rate, depth, n_train=int(n))
+    rounds = Rounds(kind, rate, depth, n_features, subsample, seed)
+    lam = lam if kind == NEWTON else 0.0
+
+    # The rounds are many small jobs over a table of known size, so they run without adaptive re-planning.
+    session = train.sparkSession.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    folder = work_dir(train.sparkSession, "boosting")
+    write_blocks(data, cuts, -(-distinct // BLOCK_ROWS), model.base, f"{folder}/0")
+    blocks, written = session.read.parquet(f"{folder}/0").persist(), 0
+    for number in range(trees):
+        if number - written == checkpoint_every:
+            rounds.add_trees(blocks, model.trees[written:], f"{folder}/{number}")
+            blocks.unpersist()
+            blocks, written = session.read.parquet(f"{folder}/{number}").persist(), number
+        tree = Tree()
+        for level in range(depth):
+            sums = rounds.histograms(blocks, model.trees[written:], tree, level, number)
+            if level == 0:
+                model.train_loss.append(float(sums[0, 0, :, STATS.index("loss")].sum() / n))
+            ends = []
+            for node in sums:
+                j, k, left, right = best_split(node, cuts, lam)
+                tree.features.append(j)
+                tree.bins.append(k)
+                tree.thresholds.append(float("inf") if k == ALL_LEFT else float(cuts[j][k]))
+                ends += [left, right]
+        for end in ends:
+            under = end[STATS.index("curvature")] + lam
+            tree.leaves.append(float(end[STATS.index("gradient")] / under) if under > 0 else 0.0)
         model.trees.append(tree)
-        model.train_loss.append(loss / n)
-        nxt = cur.select("bins", "label", "weight",
-                         (F.col("F") + F.lit(rate) * _tree_on_bins(tree, F.col("bins"))).alias("F"))
-        if (i + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        previous, cur = cur, nxt
-    final = cur.agg(F.sum(_row_stats(kind)["LOSS"])).first()[0]
-    model.train_loss.append(float(final) / n)
-    cur.unpersist()
-    if previous is not None:
-        previous.unpersist()
+    blocks.unpersist()
     return model

@@ -1,49 +1,26 @@
-"""Distributed model fitting and scoring on Spark ML.
+"""Logistic regression on compressed training rows.
 
 Training data is a DataFrame of ``features`` (array<double>) and ``label``
-(0/1).  Before a deterministic fit, identical ``(features, label)`` rows are
-compressed to one weighted row by an aggregation with map-side partial
-aggregation.  Indicator layouts have few distinct vectors (the basic layout has
-at most a few thousand whatever the data size), so the fit itself runs on a
-table whose size does not grow with the data; only scoring touches every row,
-and scoring is a narrow, row-parallel projection.  The weighted objectives are
-exactly those of the uncompressed rows.
-
-Models:
-
-* logistic regression minimising ``sum of log-loss + 0.5 * ||w||^2`` with an
-  unpenalised intercept (Spark's objective divided by the row count, so
-  ``regParam = 1 / n`` and no standardisation);
-* Spark's gradient-boosted trees with logistic loss, optionally on a seeded
-  row subsample per tree (not compressed, so the sample is of rows);
-* Spark's gradient-boosted regression trees on squared error;
-* exponential-loss and second-order (Newton) boosting, see
-  ``couponlab.operators.boosting``.
+(0/1).  Identical rows become one weighted row before a fit.  Indicator layouts
+have few distinct vectors, so the fit runs on a table whose size does not grow
+with the data, and the weighted objective is exactly that of the single rows.
+
+The model minimises ``sum of log-loss + 0.5 * ||w||^2`` with an unpenalised
+intercept.  Spark divides its objective by the row count, hence
+``regParam = 1 / n`` without standardisation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlab.functions.indicators import linear_logit, sigmoid
 from couponlab.operators.features import to_vector
-from couponlab.session import checkpoint_dir
-
-TREES = 100
-DEPTH = 3
-RATE = 0.1
-SUBSAMPLE_SEED = 20160401
-
-# Distinct training vectors per partition of a compressed training table: big
-# enough that a small table is one task, small enough (~100 MB of 62-double
-# vectors) that a large one spreads over the cluster.
-ROWS_PER_PARTITION = 200_000
+from couponlab.session import materialise
 
 
 def compress(train: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
@@ -52,109 +29,13 @@ def compress(train: DataFrame, features: str = "features", label: str = "label")
                  .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def right_sized(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Coalesce ``df`` to one partition per ``ROWS_PER_PARTITION`` rows (never more than it has)."""
-    rows = df.count() if rows is None else rows
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
-
-
-def _weighted(train: DataFrame, compress_rows: bool) -> DataFrame:
-    if compress_rows:
-        data = to_vector(compress(train))
-    else:
-        data = to_vector(train.select("features", F.col("label").cast("double").alias("label"),
-                                      F.lit(1.0).alias("weight")))
-    return right_sized(data)
-
-
-def positive_probability(df: DataFrame, col: str = "probability") -> Column:
-    """Probability of class 1 from an ML probability vector column."""
-    return vector_to_array(F.col(col))[1]
-
-
-@dataclass
-class FittedModel:
-    """A fitted Spark ML model plus how to read its score."""
-
-    model: object
-    kind: str
-    n_train: int
-
-    def score(self, df: DataFrame, keep=("row_id",), out: str = "probability") -> DataFrame:
-        """Add the model's score to ``df`` (which has array<double> ``features``)."""
-        scored = self.model.transform(to_vector(df))
-        if self.kind == "regression":
-            value = F.col("prediction")
-        else:
-            value = positive_probability(scored)
-        return scored.select(*keep, value.alias(out))
-
-
-def fit_logistic(train: DataFrame, tol: float = 1e-12, max_iter: int = 500) -> FittedModel:
-    """L2 logistic regression: ``sum of log-loss + 0.5 * ||w||^2``, intercept unpenalised."""
-    data = _weighted(train, compress_rows=True).persist()
-    n = data.agg(F.sum("weight")).first()[0] or 0.0
-    if n == 0:
-        data.unpersist()
-        raise ValueError("cannot fit a model on an empty training set")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, tol=tol, maxIter=max_iter)
-    model = lr.fit(data)
-    data.unpersist()
-    return FittedModel(model, "classification", int(n))
-
-
-def fit_gbt(train: DataFrame, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
-            subsample: float = 1.0, seed: int = SUBSAMPLE_SEED) -> FittedModel:
-    """Spark gradient-boosted trees on logistic loss, all features at every split.
-
-    Node ids are cached and checkpointed every 10 trees into the shared
-    checkpoint folder, so a lost executor does not replay the whole ensemble.
-    """
-    checkpoint_dir(train.sparkSession)
-    compress_rows = subsample >= 1.0
-    data = _weighted(train, compress_rows).persist()
-    n = data.agg(F.sum("weight")).first()[0] or 0.0
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                        lossType="logistic", maxIter=trees, maxDepth=depth, stepSize=rate,
-                        subsamplingRate=subsample, featureSubsetStrategy="all",
-                        minInstancesPerNode=1, seed=seed, cacheNodeIds=True, checkpointInterval=10)
-    model = gbt.fit(data)
-    data.unpersist()
-    return FittedModel(model, "classification", int(n))
-
-
-def fit_gbt_regressor(train: DataFrame, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
-                      seed: int = SUBSAMPLE_SEED) -> FittedModel:
-    """Spark gradient-boosted regression trees on squared error (raw predictions)."""
-    checkpoint_dir(train.sparkSession)
-    data = _weighted(train, compress_rows=True).persist()
-    n = data.agg(F.sum("weight")).first()[0] or 0.0
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight",
-                       lossType="squared", maxIter=trees, maxDepth=depth, stepSize=rate,
-                       featureSubsetStrategy="all", minInstancesPerNode=1, seed=seed,
-                       cacheNodeIds=True, checkpointInterval=10)
-    model = gbt.fit(data)
-    data.unpersist()
-    return FittedModel(model, "regression", int(n))
-
-
-def logistic_terms(model: FittedModel, names=None) -> list[tuple[str, float]]:
-    """``[('intercept', b), ('f0', w0), ...]`` of a fitted logistic model."""
-    lr: LogisticRegressionModel = model.model
-    coef = lr.coefficients.toArray().tolist()
-    names = names or [f"f{i}" for i in range(len(coef))]
-    return [("intercept", float(lr.intercept))] + list(zip(names, map(float, coef)))
-
-
 @dataclass(frozen=True)
 class FixedLogistic:
     """A logistic model given by its parameters, scored with a JVM-side expression."""
 
     intercept: float
     weights: tuple[float, ...]
+    n_train: int = 0
 
     def logit(self, features: str = "features") -> Column:
         return linear_logit(features, list(self.weights), self.intercept)
@@ -166,6 +47,23 @@ class FixedLogistic:
         return df.select(*keep, self.probability().alias(out))
 
 
+def fit_logistic(train: DataFrame, tol: float = 1e-12, max_iter: int = 500) -> FixedLogistic:
+    """L2 logistic regression: ``sum of log-loss + 0.5 * ||w||^2``, intercept unpenalised."""
+    data = materialise(compress(train))
+    n = data.agg(F.sum("weight")).first()[0]
+    if not n:
+        raise ValueError("cannot fit a model on an empty training set")
+    fitted = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
+                                fitIntercept=True, tol=tol, maxIter=max_iter).fit(to_vector(data))
+    return FixedLogistic(float(fitted.intercept), tuple(fitted.coefficients.toArray().tolist()), int(n))
+
+
+def logistic_terms(model: FixedLogistic) -> list[tuple[str, float]]:
+    """``[('intercept', b), ('f0', w0), ...]`` of a logistic model."""
+    return [("intercept", model.intercept)] + [(f"f{i}", w) for i, w in enumerate(model.weights)]
+
+
 # Stand-in model on the basic layout: intercept -1.5, distance -0.1, each rate
 # flag +0.5, each spend-and-save flag +0.3, no-discount flag -0.5.
 STAND_IN_LOGISTIC = FixedLogistic(-1.5, tuple([-0.1] + [0.5] * 9 + [0.3] * 36 + [-0.5]))

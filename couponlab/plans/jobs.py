@@ -28,8 +28,8 @@ from couponlab.sources import logs, sinks, tables
 # Model name -> fitting function of a labelled feature DataFrame.
 MODEL_FITTERS: dict[str, Callable] = {
     "logistic": models.fit_logistic,
-    "deviance_boost": models.fit_gbt,
-    "subsampled_boost": lambda train: models.fit_gbt(train, subsample=0.8),
+    "deviance_boost": lambda train: boosting.fit_boosted(train, boosting.DEVIANCE),
+    "subsampled_boost": lambda train: boosting.fit_boosted(train, boosting.DEVIANCE, subsample=0.8),
     "exp_boost": lambda train: boosting.fit_boosted(train, boosting.EXPONENTIAL),
     "newton_boost": lambda train: boosting.fit_boosted(train, boosting.NEWTON),
 }

@@ -72,12 +72,14 @@ def _training_scores(spark, tables_dir, feature_set, fit, out="probability") ->
 
 def deviance_boost_training_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-row probabilities of logistic-loss boosted trees on extended features."""
-    return _training_scores(spark, tables_dir, "extended", models.fit_gbt)
+    return _training_scores(spark, tables_dir, "extended",
+                            lambda t: boosting.fit_boosted(t, boosting.DEVIANCE))
 
 
 def subsampled_boost_training_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-row probabilities of boosted trees fitted on seeded 80% row samples."""
-    return _training_scores(spark, tables_dir, "extended", lambda t: models.fit_gbt(t, subsample=0.8))
+    return _training_scores(spark, tables_dir, "extended",
+                            lambda t: boosting.fit_boosted(t, boosting.DEVIANCE, subsample=0.8))
 
 
 def exponential_boost_training_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,4 +96,5 @@ def newton_boost_training_scores(spark: SparkSession, tables_dir: str) -> DataFr
 
 def squared_boost_training_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw training-row predictions of squared-error boosted regression trees on basic features."""
-    return _training_scores(spark, tables_dir, "basic", models.fit_gbt_regressor, out="prediction")
+    return _training_scores(spark, tables_dir, "basic",
+                            lambda t: boosting.fit_boosted(t, boosting.SQUARED), out="prediction")

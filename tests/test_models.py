@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from couponlab.operators import boosting, metrics, models
+from couponlab.operators import boosting, metrics, models, saved_models
 
 
 def newton_logistic(x: np.ndarray, y: np.ndarray, iters: int = 50) -> np.ndarray:
@@ -96,7 +96,7 @@ def test_newton_boost_stump_matches_hand_computation(spark):
     assert sorted(model.leaf_values[0].values()) == pytest.approx([-0.5, 0.5])
 
 
-@pytest.mark.parametrize("kind", [boosting.EXPONENTIAL, boosting.NEWTON])
+@pytest.mark.parametrize("kind", [boosting.DEVIANCE, boosting.EXPONENTIAL, boosting.NEWTON])
 def test_boosting_loss_falls_and_ranks(spark, kind):
     x, y = _rows(2000, 3)
     df = _frame(spark, x, y)
@@ -118,6 +118,71 @@ def test_identical_features_score_identically(spark):
     assert spread.agg(F.max("d")).first()[0] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_squared_boost_moves_the_mean_by_the_rate(spark):
+    # Mean label 1/2; the residual means are 1/4 and -1/4, and every tree counts a tenth.
+    rows = [([1.0], 1)] * 3 + [([1.0], 0)] + [([0.0], 1)] + [([0.0], 0)] * 3
+    df = spark.createDataFrame([(i, f, y) for i, (f, y) in enumerate(rows)],
+                               "row_id long, features array<double>, label int")
+    model = boosting.fit_boosted(df, boosting.SQUARED, trees=1, depth=1, rate=0.1)
+    got = {r["row_id"]: r["prediction"] for r in model.score(df, out="prediction").collect()}
+    assert (got[0], got[7]) == pytest.approx((0.525, 0.475))
+
+
+def test_subsampled_boost_ignores_row_order_and_partitions(spark):
+    x, y = _rows(600, 6)
+    df = _frame(spark, x, y)
+    one, other = (boosting.fit_boosted(d, boosting.DEVIANCE, trees=4, subsample=0.8)
+                  for d in (df.coalesce(1), df.orderBy(F.desc("row_id")).repartition(7)))
+    whole = boosting.fit_boosted(df, boosting.DEVIANCE, trees=4)
+    assert np.allclose(one.predict(x), other.predict(x), atol=1e-9)
+    assert not np.allclose(one.predict(x), whole.predict(x), atol=1e-9)
+
+
+def test_rare_middle_value_can_be_split_off(spark):
+    # One row in 3,001 has the middle value, and it alone decides the label.
+    x = np.array([[0.0]] * 1500 + [[1.0]] + [[2.0]] * 1500)
+    y = (x[:, 0] == 1).astype(float)
+    data = _frame(spark, x, y)
+    cuts = boosting.split_thresholds(data, models.compress(data), 1)
+    assert cuts[0].tolist() == [0.0, 1.0]
+    model = boosting.fit_boosted(data, boosting.SQUARED, trees=1, depth=2, rate=1.0)
+    assert np.allclose(model.predict(x), y)
+
+
+def test_feature_with_many_values_gets_quantiles_of_all_rows(spark):
+    # Half of the rows share one value, so half of the quantiles fall on it.
+    x = np.array([[0.0]] * 1000 + [[float(i)] for i in range(1, 1001)])
+    data = _frame(spark, x, np.zeros(len(x)))
+    cuts = boosting.split_thresholds(data, models.compress(data), 1)[0]
+    assert cuts[0] == 0.0
+    assert len(cuts) == 16
+    assert np.allclose(np.diff(cuts[1:]), 62.5, atol=3)
+
+
+def test_hundred_trees_score_without_falling_back_from_generated_code(spark):
+    tree = boosting.Tree([0, 1, 2, 0, 1, 2, 0], [0] * 7, [0.5] * 7, [float(i) for i in range(8)])
+    model = boosting.BoostedTrees(boosting.NEWTON, 0.0, 0.001, 3, [tree] * 100)
+    x, y = _rows(50, 8)
+    before = spark.conf.get("spark.sql.codegen.fallback")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        got = {r["row_id"]: r["probability"] for r in model.score(_frame(spark, x, y)).collect()}
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", before)
+    assert np.allclose([got[i] for i in range(50)], model.predict(x))
+
+
+def test_loaded_models_score_as_before(spark, tmp_path):
+    x, y = _rows(300, 7)
+    df = _frame(spark, x, y)
+    fitted = {"logistic": models.fit_logistic(df), "boosted": boosting.fit_boosted(df, boosting.NEWTON, trees=2)}
+    for name, model in fitted.items():
+        saved_models.save_model(spark, model, str(tmp_path / name))
+        loaded = saved_models.load_model(spark, str(tmp_path / name))
+        assert loaded == model
+        assert loaded.score(df).orderBy("row_id").collect() == model.score(df).orderBy("row_id").collect()
+
+
 def _scores(spark, pairs):
     return spark.createDataFrame([(float(s), int(y)) for s, y in pairs], "probability double, label int")
 
