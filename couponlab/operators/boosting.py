@@ -12,18 +12,21 @@ values at the learning rate:
 
 Identical training rows are one weighted row.  Weighted rows are dealt by hash
 into blocks of binned features.  One level of a tree is one job: each task sums
-its blocks into histograms, Spark adds these up, and the driver picks the splits
-from a table of nodes x features x bins, which does not grow with the data.
+its blocks into histograms, a tree of tasks adds these up, and the driver picks
+the splits from a table of nodes x features x bins, which does not grow with the
+data.  These few hundred short jobs read the blocks as an RDD, since planning a
+query for each would take longer than running it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from couponlab.operators.models import compress
@@ -188,42 +191,35 @@ class Rounds:
             score += self.rate * np.array(tree.leaves)[descend(bins, tree.features, tree.bins, self.depth)]
         return bins, np.frombuffer(row.label), np.frombuffer(row.weight), score
 
-    def histograms(self, blocks: DataFrame, newer: list[Tree], tree: Tree, level: int, number: int) -> np.ndarray:
+    def histograms(self, blocks: RDD[Row], newer: list[Tree], tree: Tree, level: int, number: int) -> np.ndarray:
         """Summed ``STATS`` by node of the level, feature and bin."""
         shape = (2 ** level, self.n_features, MAX_BINS, len(STATS))
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(rows: Iterable[Row]) -> Iterator[np.ndarray]:
             sums = np.zeros(shape)
-            for batch in batches:
-                for row in batch.itertuples():
-                    bins, y, weight, score = self.unpack(row, newer)
-                    drawn = weight
-                    if self.subsample < 1:
-                        chance = np.random.default_rng([self.seed, number, row.block])
-                        drawn = chance.binomial(weight.astype(np.int64), self.subsample).astype(float)
-                    stats = row_stats(self.kind, y, weight, drawn, score)
-                    node = descend(bins, tree.features, tree.bins, level) * MAX_BINS
-                    for j in range(self.n_features):
-                        cell = node + bins[:, j]
-                        for s, values in enumerate(stats):
-                            sums[:, j, :, s] += np.bincount(cell, values, 2 ** level * MAX_BINS).reshape(-1, MAX_BINS)
-            flat = sums.reshape(-1, len(STATS))
-            used = np.flatnonzero(flat.any(axis=1))
-            yield pd.DataFrame({"cell": used} | {name: flat[used, s] for s, name in enumerate(STATS)})
-
-        added = (blocks.mapInPandas(run, "cell long, " + ", ".join(f"{s} double" for s in STATS))
-                 .groupBy("cell").agg(*[F.sum(s).alias(s) for s in STATS]).toPandas())
-        out = np.zeros((int(np.prod(shape[:3])), len(STATS)))
-        out[added["cell"].to_numpy(int)] = added[list(STATS)].to_numpy(float)
-        return out.reshape(shape)
-
-    def add_trees(self, blocks: DataFrame, newer: list[Tree], path: str) -> None:
+            for row in rows:
+                bins, y, weight, score = self.unpack(row, newer)
+                drawn = weight
+                if self.subsample < 1:
+                    chance = np.random.default_rng([self.seed, number, row.block])
+                    drawn = chance.binomial(weight.astype(np.int64), self.subsample).astype(float)
+                stats = row_stats(self.kind, y, weight, drawn, score)
+                node = descend(bins, tree.features, tree.bins, level) * MAX_BINS
+                for j in range(self.n_features):
+                    cell = node + bins[:, j]
+                    for s, values in enumerate(stats):
+                        sums[:, j, :, s] += np.bincount(cell, values, 2 ** level * MAX_BINS).reshape(-1, MAX_BINS)
+            yield sums
+
+        return blocks.mapPartitions(run).treeReduce(np.add)
+
+    def add_trees(self, table: DataFrame, newer: list[Tree], path: str) -> None:
         """Write the blocks with the scores after ``newer``."""
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield batch.assign(score=[self.unpack(row, newer)[3].tobytes() for row in batch.itertuples()])
 
-        blocks.mapInPandas(run, BLOCK_SCHEMA).write.parquet(path)
+        table.mapInPandas(run, BLOCK_SCHEMA).write.parquet(path)
 
 
 def best_split(sums: np.ndarray, cuts: list[np.ndarray], lam: float) -> tuple[int, int, np.ndarray, np.ndarray]:
@@ -260,7 +256,7 @@ def start_value(kind: str, share: float) -> float:
 
 def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
                 lam: float = 1.0, subsample: float = 1.0, seed: int = SUBSAMPLE_SEED,
-                checkpoint_every: int = 10) -> BoostedTrees:
+                checkpoint_every: int = 20) -> BoostedTrees:
     """Fit boosted trees to array ``features`` and 0/1 ``label``.
 
     ``lam`` regularises Newton boosting.  With ``subsample`` below 1 every tree
@@ -279,20 +275,17 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
     rounds = Rounds(kind, rate, depth, n_features, subsample, seed)
     lam = lam if kind == NEWTON else 0.0
 
-    # The rounds are many small jobs over a table of known size, so they run without adaptive re-planning.
-    session = train.sparkSession.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "1")
-    session.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
-    folder = work_dir(train.sparkSession, "boosting")
+    session = train.sparkSession
+    folder = work_dir(session, "boosting")
     write_blocks(data, cuts, -(-distinct // BLOCK_ROWS), model.base, f"{folder}/0")
-    blocks, written = session.read.parquet(f"{folder}/0").persist(), 0
+    table, written = session.read.parquet(f"{folder}/0"), 0
+    blocks = table.rdd.persist(StorageLevel.MEMORY_AND_DISK)
     for number in range(trees):
         if number - written == checkpoint_every:
-            rounds.add_trees(blocks, model.trees[written:], f"{folder}/{number}")
+            rounds.add_trees(table, model.trees[written:], f"{folder}/{number}")
             blocks.unpersist()
-            blocks, written = session.read.parquet(f"{folder}/{number}").persist(), number
+            table, written = session.read.parquet(f"{folder}/{number}"), number
+            blocks = table.rdd.persist(StorageLevel.MEMORY_AND_DISK)
         tree = Tree()
         for level in range(depth):
             sums = rounds.histograms(blocks, model.trees[written:], tree, level, number)
