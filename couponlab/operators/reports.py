@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponlab.functions import parsing
+from couponlab.functions import indicators, parsing
 from couponlab.functions.labels import redemption_label
 from couponlab.functions.vocab import ACTION_CLICK, ACTION_PURCHASE, ACTION_RECEIVED
 from couponlab.operators import splits
@@ -227,3 +227,19 @@ def data_quality(raw_offline: DataFrame, raw_scoring: DataFrame, raw_online: Dat
     return (_quality_rows(raw_offline, "offline_history", off, receipt_cols)
             .unionByName(_quality_rows(raw_scoring, "scoring_receipts", sco, receipt_cols))
             .unionByName(_quality_rows(raw_online, "online_history", onl, online_cols)))
+
+
+def flag_coverage(receipts: DataFrame) -> DataFrame:
+    """Receipts per month and flag: month, flag, n_receipts, n_flagged, share.
+
+    ``flag`` is the flag's position in the extended features.  Flag -1 counts
+    the receipts whose discount sets no flag at all.
+    """
+    distance = indicators.distance_flags()
+    discount = indicators.rate_flags() + indicators.threshold_flags() + [indicators.no_discount_flag()]
+    flags = dict(enumerate(distance + discount)) | {-1: (F.greatest(*discount) == 0).cast("int")}
+    counted = F.array(*[F.struct(F.lit(i).alias("flag"), F.sum(c).alias("n_flagged")) for i, c in flags.items()])
+    months = receipts.groupBy(F.date_format("date_received", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_receipts"), counted.alias("flags"))
+    return (months.select("month", "n_receipts", F.inline("flags"))
+            .select("month", "flag", "n_receipts", "n_flagged", (F.col("n_flagged") / F.col("n_receipts")).alias("share")))

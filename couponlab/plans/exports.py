@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlab.functions.labels import redemption_label
-from couponlab.operators import splits
+from couponlab.functions.vocab import HOLDOUT_START
+from couponlab.operators import features, models, splits
 from couponlab.plans import model_queries
 from couponlab.session import work_dir
 from couponlab.sources import sinks, tables
 
 SCORE_FIELDS = "row_id bigint, probability double"
+SCORED_LABEL_FIELDS = "row_id bigint, probability double, label int"
 
 USERS_BY_HISTORY_SQL = """
 WITH store AS (SELECT DISTINCT user_id FROM typed_offline),
@@ -51,6 +53,20 @@ def score_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.option("header", True).schema(SCORE_FIELDS).csv(path)
 
 
+def scored_label_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """June hold-out probabilities beside their labels as tab-separated lines, read back.
+
+    The receipts of each half of the month are added in a run of their own.
+    """
+    path = f"{work_dir(spark, 'scored-labels')}/scores"
+    receipts = splits.holdout_window(tables.load_typed_offline(spark, tables_dir, HOLDOUT_START), HOLDOUT_START)
+    early = F.col("date_received") < F.lit("2016-06-16").cast("date")
+    for part in (early, ~early):
+        scored = models.STAND_IN_LOGISTIC.score(features.basic_features(receipts.where(part)), keep=("row_id", "label"))
+        sinks.write_scored_labels(scored.select("row_id", "probability", "label"), path)
+    return spark.read.option("header", True).option("sep", "\t").schema(SCORED_LABEL_FIELDS).csv(path)
+
+
 def user_redemption_history(spark: SparkSession, tables_dir: str, cutoff: str = "2016-06-01") -> DataFrame:
     """Each user's coupon receipts and 15-day redemptions known before ``cutoff``."""
     day = F.lit(cutoff).cast("date")

@@ -60,7 +60,7 @@ def _fitter(model: str) -> Callable:
 PARALLEL_FITS = 4
 
 
-def _run_parallel(tasks: list[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
+def run_parallel(tasks: list[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
     """Run independent Spark fits from a bounded pool of driver threads, in order."""
     if len(tasks) <= 1 or workers <= 1:
         return [t() for t in tasks]
@@ -310,7 +310,7 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
             with append_lock:
                 spark.createDataFrame(row, METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(metrics_path)
 
-        _run_parallel([lambda m=m, s=st: run(m, s) for m, st in todo])
+        run_parallel([lambda m=m, s=st: run(m, s) for m, st in todo])
     return spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
 
 
@@ -349,7 +349,7 @@ def model_comparison(spark: SparkSession, history_path: str, metrics_path: str,
         fitted = _fitter(model)(train[fs])
         return (f"{model}_{fs}", metrics.roc_auc_value(fitted.score(hold[fs], keep=("label",))), int(n_holdout))
 
-    rows = _run_parallel([lambda m=m, fs=fs: run(m, fs) for m, fs in models_])
+    rows = run_parallel([lambda m=m, fs=fs: run(m, fs) for m, fs in models_])
     out = sinks.new_output(spark, metrics_path, overwrite)
     spark.createDataFrame(rows, COMPARISON_SCHEMA).coalesce(1).write.parquet(out)
     sinks.mark_complete(spark, out)

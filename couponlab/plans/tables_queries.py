@@ -275,6 +275,14 @@ def monthly_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.label_balance_by_month(tables.load_typed_offline(spark, tables_dir))
 
 
+def monthly_flag_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's receipts, of both tables, that set each discount and distance flag."""
+    needed = ["coupon_id", "date_received", "distance", "discount_rate0", "discount_rate1"]
+    both = tables.load_typed_offline(spark, tables_dir).select(needed).unionByName(
+        tables.load_typed_scoring(spark, tables_dir).select(needed))
+    return reports.flag_coverage(splits.coupon_receipts(both))
+
+
 def scoring_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of July scoring receipts whose user, merchant or coupon appears in the history."""
     return reports.scoring_coverage(tables.load_typed_offline(spark, tables_dir),

@@ -248,6 +248,16 @@ MONTHLY_LABEL_BALANCE_SQL = _with(TYPED_OFFLINE_CTE, _RECEIPTS_CTE) + """
 SELECT strftime(date_received, '%Y-%m') AS month, count(*) AS n_receipts, CAST(sum(label) AS BIGINT) AS n_redeemed,
        sum(label) / count(*) AS share
 FROM rec GROUP BY 1"""
+MONTHLY_FLAG_COVERAGE_SQL = _with(TYPED_OFFLINE_CTE, TYPED_SCORING_CTE) + f""",
+both_tables AS (SELECT coupon_id, date_received, distance, discount_rate0, discount_rate1 FROM typed_offline
+  UNION ALL SELECT coupon_id, date_received, distance, discount_rate0, discount_rate1 FROM typed_scoring),
+flagged AS (SELECT strftime(date_received, '%Y-%m') AS month, [{', '.join(_DIST_FLAGS)}] AS near,
+  [{', '.join([*_RATE_FLAGS, *_PAIR_FLAGS, _NO_DISCOUNT])}] AS offer FROM both_tables WHERE {_RECEIPT}),
+single AS (SELECT month, unnest([CAST(list_sum(offer) = 0 AS INTEGER)] || near || offer) AS is_set,
+  unnest(range(-1, 57)) AS flag FROM flagged)
+SELECT month, CAST(flag AS INTEGER) AS flag, count(*) AS n_receipts, CAST(sum(is_set) AS BIGINT) AS n_flagged,
+       sum(is_set) / count(*) AS share
+FROM single GROUP BY ALL"""
 SCORING_KEY_COVERAGE_SQL = _with(TYPED_OFFLINE_CTE, TYPED_SCORING_CTE, _SCORED_CTE) + f""",
 hist AS (SELECT * FROM typed_offline WHERE {_RECEIPT} AND date_received < DATE '2016-07-01')
 SELECT 'user_id' AS key_kind, count(*) AS n_rows,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from couponlab.functions import parsing
-from couponlab.plans import exports, jobs, model_queries
+from couponlab.functions.labels import redemption_label
+from couponlab.plans import exports, jobs, model_queries, tables_queries
 from couponlab.sources import sinks, tables
 
 
@@ -67,3 +68,11 @@ def test_rows_without_a_day_are_staged_in_even_files(spark, tiny_dir, tmp_path):
     sizes = [r["count"] for r in staged.where("date_received is null").groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) > 1 and max(sizes) < 3 * sum(sizes) / len(sizes)
     assert staged.count() == typed.count()
+
+
+def test_scored_labels_stand_beside_their_own_row(spark, tiny_dir):
+    receipts = tables_queries.holdout_window_rows(spark, tiny_dir)
+    want = {r["row_id"]: r["label"] for r in receipts.select("row_id", redemption_label().alias("label")).collect()}
+    rows = exports.scored_label_export(spark, tiny_dir).collect()
+    assert len(rows) == len(want) and {r["row_id"]: r["label"] for r in rows} == want
+    assert all(0 < r["probability"] < 1 for r in rows)

@@ -54,6 +54,7 @@ PAIRS = [
     (q.daily_trend, sql.DAILY_TREND_SQL),
     (q.merchant_summary, sql.MERCHANT_SUMMARY_SQL),
     (q.monthly_label_balance, sql.MONTHLY_LABEL_BALANCE_SQL),
+    (q.monthly_flag_coverage, sql.MONTHLY_FLAG_COVERAGE_SQL),
     (q.scoring_key_coverage, sql.SCORING_KEY_COVERAGE_SQL),
     (q.online_activity, sql.ONLINE_ACTIVITY_SQL),
     (q.repeated_offline_rows, sql.REPEATED_OFFLINE_ROWS_SQL),
