@@ -242,3 +242,31 @@ def test_licences_and_inheritance(spark):
     assert found["a/b/c/x.py"] == ("MIT", "inherited", "a") and found["a/b/y.py"] == ("Apache-2.0", "own", None)
     assert found["a/b/c/d/z.py"] == ("GPL-3.0", "inherited", "a/b/c/d")
     assert found["e/x.py"] == found[None] == (None, None, None)
+
+
+def test_full_licence_texts_and_headers(spark):
+    """Real licence texts with a made-up holder, and the usual headers of source files."""
+    texts = {name: text for name, (text,) in licences.full_texts().items()}
+    holder = "Copyright (c) 2021 Quentin Zyx and the Vorpal contributors\n\n"
+    bsd = "/*\n * " + (holder + texts["BSD-2-Clause"]).replace("\n", "\n * ") + "*/\n"
+    gnu = """# vorpal - cuts things
+# Copyright (C) 2021 Quentin Zyx
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+import vorpal
+"""
+    code = "".join(f"int value{i} = compute{i}(first{i}, second{i});\n" for i in range(200))
+    rows = [(f"{name}/LICENSE", holder + text) for name, text in texts.items()] + [(f"{name}/src/x.c", code) for name in texts]
+    rows += [("h/bsd.c", bsd + code), ("h/gnu.py", gnu + code), ("h/spdx.c", "// SPDX-License-Identifier: GPL-2.0-or-later\n" + code),
+             ("h/two.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n" + code), ("h/none.c", code),
+             ("h/agpl", "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n"
+              + texts["GPL-3.0"].split("\n\n", 1)[1].replace("GNU General", "GNU Affero General"))]
+    found = {r["path"]: r["licence"] for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {n: (found[f"{n}/LICENSE"], found[f"{n}/src/x.c"]) for n in texts} == {n: (n, n) for n in texts}
+    assert {p[2:]: v for p, v in found.items() if p.startswith("h/")} == {
+        "bsd.c": "BSD-2-Clause", "gnu.py": "GPL-2.0", "spdx.c": "GPL-2.0", "two.rs": "MIT OR Apache-2.0", "none.c": None, "agpl": "AGPL-3.0"}
