@@ -34,6 +34,11 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
          "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
          "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
          "sponsored", "subscribe", "widget"}
+#: Class names and roles that mark them within the main element, where a section may well be about comments or notices.
+KNOWN = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment-list", "comments-area", "complementary",
+         "contentinfo", "cookie-banner", "cookie-notice", "disqus", "menu", "navbar", "navigation", "newsletter-signup", "promo",
+         "related-articles", "related-posts", "share-buttons", "sharedaddy", "sidebar", "social-share", "sponsored"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
           "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -71,15 +76,21 @@ class Page:
         return {n: xxhash.xxh64_intdigest("\n".join(t)) - (1 << 63) for n, t in inside.items() if sum(map(len, t)) < half}
 
 
-def marked(tag: str, attributes: str) -> bool:
-    """Whether a start tag opens an element outside the article."""
+def marked(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether a start tag opens an element outside the article.
+
+    ``inside`` the main element only whole class names and roles count.  Ids do
+    not, since they are often made from headings, and headings are kept.
+    """
     if tag in OUTSIDE:
         return True
     for name, value in NAMES.findall(attributes) if attributes and tag not in MAIN and tag not in ("html", "body") else ():
         words = {w.lower() for w in WORDS.findall(value)}
         if name.lower() == "hidden" and not value or name.lower() == "aria-hidden" and "true" in words:
             return True
-        if name.lower() in ("class", "id", "role") and words & MARKS:
+        if tag in HEADINGS or name.lower() not in ("class", "id", "role"):
+            continue
+        if not inside and words & MARKS or inside and name.lower() != "id" and KNOWN.intersection(value.strip("\"'").lower().split()):
             return True
     return False
 
@@ -119,10 +130,10 @@ def read_page(source: str | None) -> Page:
         elif tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(source, at)
             at = end.end() if end else len(source)
-        elif tag not in VOID and not found[4].rstrip().endswith("/") and (tag in BLOCKS or tag in OUTSIDE or marked(tag, found[4])):
+        elif tag not in VOID and not found[4].rstrip().endswith("/") and (
+                (skipped := marked(tag, found[4], main > 0)) or tag in BLOCKS):
             if stack and stack[-1][0] == "p" and tag in BLOCKS:
                 pop()
-            skipped = marked(tag, found[4])
             number += tag in CONTAINERS
             stack.append((tag, number if tag in CONTAINERS else 0, skipped))
             outside, main = outside + skipped, main + (tag in MAIN)

@@ -270,3 +270,11 @@ import vorpal
     assert {n: (found[f"{n}/LICENSE"], found[f"{n}/src/x.c"]) for n in texts} == {n: (n, n) for n in texts}
     assert {p[2:]: v for p, v in found.items() if p.startswith("h/")} == {
         "bsd.c": "BSD-2-Clause", "gnu.py": "GPL-2.0", "spdx.c": "GPL-2.0", "two.rs": "MIT OR Apache-2.0", "none.c": None, "agpl": "AGPL-3.0"}
+
+
+def test_sections_of_the_article_stay(spark):
+    """The page is made up for the test."""
+    page = ('<article><h2 id="related-work">Related work</h2><section id="comments"><p>On comments</p></section><div class="search-methods">'
+            'Search</div><div class="notice">Mind the gap</div><div class="share-buttons">Share</div><div role="navigation">Up</div></article>')
+    rows = spark.createDataFrame([(1, "http://h.example/", page)], "page_id bigint, url string, html string")
+    assert page_text.main_texts(rows).first()["text"] == "Related work\n\nOn comments\n\nSearch\n\nMind the gap"
