@@ -11,6 +11,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couponlab.llm import decontamination, mixing, simhash, token_files, toxicity
 from couponlab.session import materialise, work_dir
@@ -25,10 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text.  So a row without doc_id stays if no
+    other text is like its own, and comes last in its group otherwise.  Rows that
+    share a doc_id but have different texts are documents of their own; if they
+    are near duplicates, a hash of the text decides.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), words=4, distance=4).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = (rows.select("doc_id", "row").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(first.alias("row")).select("row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).drop("row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

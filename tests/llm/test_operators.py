@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from couponlab.llm import (decontamination, licences, mixing, page_text, privacy, queries, repeats, simhash, sketches,
                            token_files, toxicity)
 
@@ -278,3 +279,10 @@ def test_sections_of_the_article_stay(spark):
             'Search</div><div class="notice">Mind the gap</div><div class="share-buttons">Share</div><div role="navigation">Up</div></article>')
     rows = spark.createDataFrame([(1, "http://h.example/", page)], "page_id bigint, url string, html string")
     assert page_text.main_texts(rows).first()["text"] == "Related work\n\nOn comments\n\nSearch\n\nMind the gap"
+
+
+def test_near_copies_with_null_and_shared_ids(spark):
+    rows = [(None, words(0, 90), "a"), (None, words(5000, 90), "a"), (1, words(9000, 90), "a"), (1, words(20_000, 90), "a"),
+            (3, words(9000, 90), "a"), (None, words(20_000, 90), "a"), (1, words(9000, 90), "a")]
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, rows), "").collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted((str(i), t) for i, t, _ in rows[:4])
