@@ -47,7 +47,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
 
 
-def marking_terms(sample: DataFrame, most: int) -> list[str]:
+def marking_terms(sample: DataFrame) -> list[str]:
     """Terms that toxic examples hold far more often than others, best first.
 
     A term must pass a likelihood-ratio test whose level falls with the number
@@ -78,7 +78,7 @@ def marking_terms(sample: DataFrame, most: int) -> list[str]:
                 + part(toxic - F.col("toxic"), toxic * (1 - share)) + part(clean - F.col("clean"), clean * (1 - share)))
     least = 2 * np.log(max(2, terms.count()))
     rows = (terms.withColumn("gain", gain).where((F.col("gain") > least) & (F.col("toxic") > toxic * share))
-            .orderBy(F.desc("gain"), "term").limit(most).collect())
+            .orderBy(F.desc("gain"), "term").collect())
     return [r["term"] for r in rows]
 
 
@@ -155,7 +155,7 @@ class ExampleIndex:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "toxic",
-                    examples: int = 8192, vocabulary: int = 512, neighbours: int = 16) -> DataFrame:
+                    examples: int = 8192, neighbours: int = 16) -> DataFrame:
     """Score of every whole text: doc_id, score (0 to 1), neighbours (doc_id, label, similarity).
 
     The score is the toxic share of the nearest examples' votes.  A vote weighs
@@ -165,13 +165,13 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, usable: Column | No
     nearest first.
 
     Learning is bounded: at most ``examples`` labelled documents (of those that
-    ``usable``, a condition on the labels table, admits) and ``vocabulary``
-    terms.  Without labels of both kinds every score is the toxic share.
+    ``usable``, a condition on the labels table, admits), and every term of theirs
+    that marks toxic texts counts.  Without labels of both kinds every score is the toxic share.
     Repeated rows are scored alike, null ids are kept, and extra columns ignored.
     """
     usable = F.lit(True) if usable is None else usable
     sample = materialise(labelled_sample(documents, labels, label, usable, examples))
-    terms = marking_terms(sample, vocabulary)
+    terms = marking_terms(sample)
     hits = materialise(term_hits(documents, terms))
     seen = dict(hits.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     total = hits.count()

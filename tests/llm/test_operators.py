@@ -286,3 +286,11 @@ def test_near_copies_with_null_and_shared_ids(spark):
             (3, words(9000, 90), "a"), (None, words(20_000, 90), "a"), (1, words(9000, 90), "a")]
     kept = corpus_pipeline.drop_near_copies(spark, table(spark, rows), "").collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted((str(i), t) for i, t, _ in rows[:4])
+
+
+def test_every_marking_term_is_kept(spark):
+    """The words are made up for the test."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    marks = " ".join(f"q{a}{b}" for a in letters for b in letters)
+    rows = [(marks if i % 2 else "plain text", i % 2) for i in range(60)]
+    assert len(toxicity.marking_terms(spark.createDataFrame(rows, "text string, label int"))) == 676
