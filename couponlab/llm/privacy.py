@@ -1,11 +1,11 @@
 """Find and sanitise personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  Words near them can reveal them too: a name that only ever stands next
-to one phone number identifies it.  The corpus tells how strongly a word reveals
+pattern.  Other words can reveal them too: a name that only ever shares documents
+with one phone number identifies it.  The corpus tells how strongly a word reveals
 a value: the information that the word carries about the value, as a share of all
 the information that the value holds.  Words above a threshold are generalised
-or removed along with the values.  All steps are DataFrame expressions.
+or removed along with the values, wherever they occur.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from couponlab.llm.storage import small_side, stored
 from couponlab.session import materialise
 
 # Possessive repeats keep the patterns linear on long runs of letters or digits.
@@ -24,7 +25,10 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|(?<=0))"
-TERM = r"(?<![\p{L}\p{N}@._%+-])\p{L}{4,}+(?![\p{N}@_-])"
+BEFORE, AFTER = r"(?<![\p{L}\p{N}@._%+-])", r"(?![\p{L}\p{N}@_-])"
+TERM = BEFORE + r"\p{L}{2,}+" + AFTER
+#: Shorter words reveal a person only as names, that is with a capital or in a script without capitals.
+WORD_LENGTH = 4
 
 
 def _luhn(digits: Column) -> Column:
@@ -38,12 +42,11 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(digits)), F.lit(0), add) % 10 == 0
 
 
-def find_values(texts: DataFrame, reach: int) -> DataFrame:
-    """Personal data in each text: row, kind (place in KINDS), start, end, value, before, after.
+def find_values(texts: DataFrame) -> DataFrame:
+    """Personal data in each text: row, kind (place in KINDS), start, end, value.
 
     Matches of a kind are the leftmost that do not overlap; failing ones are
-    dropped.  Positions are code points, ends exclusive.  ``before`` and
-    ``after`` hold the whole words within ``reach`` characters.
+    dropped.  Positions are code points, ends exclusive.
     """
     pieces = {f"_rest_{k}": F.split("text", p, -1) for k, p in PATTERNS.items()}
     found = {f"_found_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in PATTERNS.items()}
@@ -52,11 +55,7 @@ def find_values(texts: DataFrame, reach: int) -> DataFrame:
         rest = F.col(f"_rest_{kind}")
 
         def entry(value: Column, i: Column) -> Column:
-            left, right = F.get(rest, i), F.get(rest, i + 1)
-            before = F.when(F.char_length(left) > reach, F.regexp_replace(F.right(left, F.lit(reach)), r"^\S+", "")).otherwise(left)
-            after = F.when(F.char_length(right) > reach, F.regexp_replace(F.left(right, F.lit(reach)), r"\S+$", "")).otherwise(right)
-            return F.struct(F.lit(number).alias("kind"), i.alias("i"), F.char_length(left).alias("gap"),
-                            value.alias("value"), before.alias("before"), after.alias("after"))
+            return F.struct(F.lit(number).alias("kind"), i.alias("i"), F.char_length(F.get(rest, i)).alias("gap"), value.alias("value"))
 
         return F.transform(f"_found_{kind}", entry)
 
@@ -72,70 +71,73 @@ def find_values(texts: DataFrame, reach: int) -> DataFrame:
              .when(F.col("kind") == KINDS.index("card"), F.when(count.between(16, 19), _luhn(digits)).otherwise(False))
              .when(F.col("kind") == KINDS.index("phone"), count.between(8, 15)).otherwise(True))
     return hits.where(valid).select("row", "kind", (F.col("end") - size).alias("start"), "end",
-                                    F.when(F.col("kind") < 2, F.lower("value")).otherwise(digits).alias("value"), "before", "after")
+                                    F.when(F.col("kind") < 2, F.lower("value")).otherwise(digits).alias("value"))
 
 
-def nearby_terms(values: DataFrame) -> DataFrame:
-    """Words around the values: row, value, term, name (capitalised), start, end."""
-    sides = values.select("row", "value", F.explode(F.array(
-        F.struct((F.col("start") - F.char_length("before")).alias("at"), F.col("before").alias("words")),
-        F.struct(F.col("end").alias("at"), F.col("after").alias("words")))).alias("side")).select("row", "value", "side.*")
-    split = sides.withColumns({"_rest": F.split("words", TERM, -1), "_found": F.regexp_extract_all("words", F.lit(TERM), F.lit(0))})
+def revealing_terms(texts: DataFrame, values: DataFrame, threshold: float, together: int) -> DataFrame:
+    """Terms that reveal a value, for each text that holds them: row, terms.
 
-    def length(parts: Column) -> Column:
-        return F.aggregate(parts, F.lit(0), lambda total, part: total + F.char_length(part))
-
-    def place(word: Column, i: Column) -> Column:
-        start = F.col("at") + length(F.slice("_rest", F.lit(1), i + 1)) + length(F.slice("_found", F.lit(1), i))
-        return F.struct(F.lower(word).alias("term"), (F.initcap(word) == word).alias("name"),
-                        start.alias("start"), (start + F.char_length(word)).alias("end"))
-
-    return split.select("row", "value", F.explode(F.transform("_found", place)).alias("word")).select("row", "value", "word.*")
-
-
-def revealing_terms(texts: DataFrame, values: DataFrame, terms: DataFrame, threshold: float, together: int) -> DataFrame:
-    """Pairs of value and term where the term reveals the value: value, term, revealed.
-
-    ``revealed`` is the pointwise mutual information of the two over documents,
-    divided by the information of the value.  It is 1 if the term never occurs
-    without the value.  A pair must stand together in ``together`` documents,
-    since a single meeting says nothing.
+    A term reveals a value if their pointwise mutual information over documents,
+    divided by the information of the value, reaches ``threshold``.  It is 1 if
+    the term never occurs without the value.  The two must share ``together``
+    documents, since a single meeting says nothing.
     """
-    pairs = materialise(terms.select("row", "value", "term").distinct().groupBy("value", "term")
-                        .agg(F.count("*").alias("both")).where(F.col("both") >= together))
-    total = texts.select("row").distinct().count()
-    with_value = values.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
-    with_term = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-                 .groupBy("term").agg(F.count("*").alias("term_docs"))
-                 .join(pairs.select("term").distinct(), "term"))
-    surprise = -F.log(F.col("value_docs") / F.lit(float(max(total, 1))))
-    revealed = F.when(surprise > 0, 1 + F.log(F.least(F.col("both") / F.col("term_docs"), F.lit(1.0))) / surprise).otherwise(0.0)
-    return (pairs.join(with_value, "value").join(with_term, "term").withColumn("revealed", revealed)
-            .where(F.col("revealed") >= threshold).select("value", "term", "revealed"))
-
-
-def sanitise(documents: DataFrame, reach: int = 60, threshold: float = 0.9, together: int = 2) -> DataFrame:
+    total = float(max(texts.count(), 1))
+    words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    held = values.select("row", "value").distinct()
+    with_value = held.groupBy("value").agg(F.count("*").alias("value_docs")).where(F.col("value_docs") >= together)
+    # A term in more documents than this cannot reach the threshold, even if it is in all those of the value.
+    most = F.col("value_docs") * F.pow(F.lit(total) / F.col("value_docs"), F.lit(1 - threshold)) + 1e-6
+    repeated = materialise(held.join(with_value, "value").withColumn("most", most))
+    limit = repeated.agg(F.max("most")).first()[0] or 0.0
+    with_term = stored(words.groupBy("term").agg(F.count("*").alias("term_docs"))
+                       .where(F.col("term_docs").between(together, limit)), "terms")
+    pairs = (words.join(repeated, "row").groupBy("value", "term")
+             .agg(F.count("*").alias("both"), F.first("value_docs").alias("value_docs")).where(F.col("both") >= together))
+    surprise = -F.log(F.col("value_docs") / F.lit(total))
+    revealed = F.when(surprise > 0, 1 + F.log(F.col("both") / F.col("term_docs")) / surprise).otherwise(0.0)
+    telling = stored(pairs.join(with_term, "term").where(revealed >= threshold).select("term").distinct(), "telling")
+    return words.join(small_side(telling), "term").groupBy("row").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+
+
+def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """All places of each text's revealing terms: row, start, end, name (capitalised)."""
+    pattern = F.concat(F.lit(f"(?iu){BEFORE}(?:"), F.array_join("terms", "|"), F.lit(f"){AFTER}"))
+    split = (texts.join(terms, "row").withColumn("_pattern", pattern)
+             .select("row", F.split("text", F.col("_pattern"), -1).alias("rest"),
+                     F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)).alias("found")))
+    order = Window.partitionBy("row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.char_length("word")
+    places = (split.select("row", F.explode(F.transform("found", lambda w, i: F.struct(
+        i.alias("i"), w.alias("word"), F.char_length(F.get("rest", i)).alias("gap")))).alias("hit"))
+        .select("row", "hit.*").withColumn("end", F.sum(F.col("gap") + size).over(order)))
+    name = F.substring("word", 1, 1).rlike(r"^[\p{Lu}\p{Lt}\p{Lo}]")
+    return places.where(name | (size >= WORD_LENGTH)).select("row", (F.col("end") - size).alias("start"), "end", name.alias("name"))
+
+
+def sanitise(documents: DataFrame, threshold: float = 0.9, together: int = 2) -> DataFrame:
     """Personal data and revealing words of every whole text: doc_id, spans (kind, start, end), sanitised.
 
     ``spans`` are sorted by kind, in the order of ``KINDS``, then start.  In
     ``sanitised`` values are replaced by their kind, capitalised revealing words
-    by "[NAME]", and other revealing words are removed.  Where spans overlap, the
-    first one counts.
+    by "[NAME]", and other revealing words are removed, in every text that holds
+    them.  Where spans overlap, the first one counts; words within a value have no
+    span of their own.
 
     Null texts count as empty.  Rows that repeat a doc_id and text get the same
     result and count once as evidence.  Extra columns are ignored, and an empty
     table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    values = materialise(find_values(texts.select("row", "text"), reach))
-    terms = materialise(nearby_terms(values))
-    telling = revealing_terms(texts, values, terms, threshold, together)
+    distinct = texts.select("row", "text").dropDuplicates(["row"])
+    values = materialise(find_values(texts.select("row", "text")))
+    terms = find_terms(distinct, revealing_terms(distinct, values, threshold, together))
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in PATTERNS])
     spans = values.select("row", "kind", "start", "end", F.get(labels, F.col("kind")).alias("label")).union(
-        terms.join(telling, ["value", "term"]).select("row", F.lit(KINDS.index("term")), "start", "end",
-                                                      F.when(F.col("name"), "[NAME]").otherwise("")).distinct())
+        terms.select("row", F.lit(KINDS.index("term")), "start", "end", F.when(F.col("name"), "[NAME]").otherwise("")))
     earlier = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
     per_text = (spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0).cast("long")))
+                .where((F.col("kind") < KINDS.index("term")) | (F.col("start") >= F.col("from")))
                 .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("spans"),
                                     F.array_sort(F.collect_list(F.struct("start", "kind", "from", "label"))).alias("cuts"),
                                     F.max("end").alias("last")))

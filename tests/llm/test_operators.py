@@ -294,3 +294,14 @@ def test_every_marking_term_is_kept(spark):
     marks = " ".join(f"q{a}{b}" for a in letters for b in letters)
     rows = [(marks if i % 2 else "plain text", i % 2) for i in range(60)]
     assert len(toxicity.marking_terms(spark.createDataFrame(rows, "text string, label int"))) == 676
+
+
+def test_revealing_terms_are_sanitised_everywhere(spark):
+    """The people and the number are made up for the test."""
+    far = " and so on with somebody" * 10
+    rows = [(i, f"Please call +49 30 1234567 today{far}, says Bo Zebulon. Ask Zebulon, case x{i}", "a") for i in range(6)]
+    rows += [(i, f"Please call somebody today and says so on with: ask, case x{i}", "a") for i in range(10, 400)]
+    rows += [(500, "Nobody but ZEBULON was there", "a")]
+    found = {r["doc_id"]: r["sanitised"] for r in privacy.sanitise(table(spark, rows), threshold=0.9).collect()}
+    assert found[1] == f"Please call [PHONE] today{far}, says [NAME] [NAME]. Ask [NAME], case x1"
+    assert found[500] == "Nobody but [NAME] was there" and found[12] == rows[8][1]
