@@ -4,13 +4,16 @@ Words are reduced to templates: numbers, units after a number and names become
 typed placeholders.  Windows of template words are joined with those of the
 benchmark by hash.  The values behind the placeholders are then compared along
 each alignment: a question asked with other values replaces each value by the
-same one throughout, while chance matches do not.
+same one throughout, while chance matches do not.  Windows of the plain
+lower-case words are joined too, so a copy in other capitals is found whatever
+its placeholders are.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -33,6 +36,8 @@ BLOCK_HASHES = 1 << 21
 CACHED_WORDS = 400_000
 TEXTS = 256
 WORD, NUM, UNIT, NAME = range(4)
+#: Keeps the windows of plain words apart from those of template words.
+PLAIN = np.uint64(0xA0761D6478BD642F)
 
 
 class Templates:
@@ -78,7 +83,9 @@ def windows(template: np.ndarray, length: int) -> np.ndarray:
 
 
 def _template_rows(table: DataFrame, key: str, lengths: list[int], wanted: np.ndarray | None) -> DataFrame:
-    """Windows of a table's texts: key, place, window, length, slots (values of the placeholders).
+    """Windows of a table's texts: key, place, window, length, plain, slots (values of the placeholders), spots (their places).
+
+    Every place has a window of template words and one of plain words, which has no slots.
 
     With ``wanted`` only windows among these sorted hashes are kept.  Without it
     a text shorter than the window is one window of its own length.
@@ -100,8 +107,9 @@ def _template_rows(table: DataFrame, key: str, lengths: list[int], wanted: np.nd
                     continue
                 template, plain, kind = reader.read([w for words in split for w in words], starts == np.arange(len(ends)))
                 keys = np.repeat(some[key].to_numpy(np.int64), sizes)
-                for length in lengths if wanted is not None else range(1, WINDOW + 1):
-                    hashes = windows(template, length)
+                sizes_wanted = lengths if wanted is not None else range(1, WINDOW + 1)
+                for length, exact in product(sizes_wanted, (False, True)):
+                    hashes = windows(plain ^ PLAIN if exact else template, length)
                     places = np.arange(len(hashes))
                     inside = places + length <= ends[:len(hashes)]
                     if wanted is None:
@@ -113,22 +121,27 @@ def _template_rows(table: DataFrame, key: str, lengths: list[int], wanted: np.nd
                         places = places[np.isin(hashes[places], wanted)]
                     if not len(places):
                         continue
+                    inner = [np.flatnonzero(kind[p:p + length] != WORD) if not exact else places[:0] for p in places]
                     yield pd.DataFrame({
                         "key": keys[places], "place": places - starts[places], "window": hashes[places].view(np.int64),
-                        "length": length, "slots": pd.Series(
-                            [plain[p:p + length][kind[p:p + length] != WORD].view(np.int64) for p in places], dtype=object)})
+                        "length": length, "plain": exact,
+                        "slots": pd.Series([plain[p + i].view(np.int64) for p, i in zip(places, inner)], dtype=object),
+                        "spots": pd.Series([p + i - starts[p] for p, i in zip(places, inner)], dtype=object)})
 
     return table.select(key, "text").mapInPandas(
-        run, "key bigint, place bigint, window bigint, length int, slots array<bigint>")
+        run, "key bigint, place bigint, window bigint, length int, plain boolean, slots array<bigint>, spots array<bigint>")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = LEAST) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, share, changed_slots.
 
-    ``share`` is the part of the item's distinct template windows of five words
-    found in the document along alignments with consistent slots; pairs below
-    ``least`` are left out.  ``changed_slots`` counts values that differ from the
-    item's, so 0 means a verbatim passage.  An item shorter than five words must
+    ``share`` is the part of the item's distinct windows of five words found in
+    the document, of template words or of plain words, whichever is larger; pairs
+    below ``least`` are left out.  Along an alignment each value of the item
+    stands for its most frequent counterpart, and windows with another one do not
+    count.  Two values may have the same counterpart.  ``changed_slots`` counts
+    values that differ from the item's in the longest alignment; it is 0 for
+    verbatim passages, and where only the plain words match.  An item shorter than five words must
     occur as a whole.
 
     Benchmark windows are looked up in blocks of a fixed number of hashes, each
@@ -146,19 +159,30 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = LEAS
         wanted = np.sort(np.array([r[0] for r in own.toLocalIterator()], np.int64).view(np.uint64))
         found = _template_rows(documents, "doc_id", lengths, wanted)
         hits = found if hits is None else hits.union(found)
-    sizes = items.groupBy("key").agg(F.countDistinct("window").alias("all"))
-    theirs = items.select(F.col("key").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    aligned = (hits.join(theirs, "window")
+    sizes = items.groupBy(F.col("key").alias("item_id"), "plain").agg(F.countDistinct("window").alias("all"))
+    theirs = items.select(F.col("key").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"),
+                          F.col("spots").alias("item_spots"))
+    aligned = (hits.drop("spots").join(theirs, "window")
                .withColumn("shift", F.col("place") - F.col("item_place"))
                .withColumn("pairs", F.arrays_zip("item_slots", "slots"))
-               .groupBy(F.col("key").alias("doc_id"), "item_id", "shift")
-               .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
-    one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-                  & (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))))
-    changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
-    return (aligned.where(one_to_one).withColumn("changed", changed)
-            .groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("found"), F.min("changed").alias("changed_slots"))
-            .join(sizes.withColumnRenamed("key", "item_id"), "item_id")
+               .groupBy(F.col("key").alias("doc_id"), "item_id", "plain", "shift")
+               .agg(F.collect_set(F.struct("window", "pairs")).alias("matches"),
+                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("pairs", "item_spots")))).alias("seen")))
+    # Counterparts of each value: the one at most places first, then the one that comes first.
+    ranked = F.array_sort(F.transform(F.array_distinct("seen.pairs"), lambda p: F.struct(
+        p["item_slots"].alias("value"), (-F.size(F.filter("seen", lambda q: q["pairs"] == p))).alias("times"),
+        F.array_min(F.transform(F.filter("seen", lambda q: q["pairs"] == p), lambda q: q["item_spots"])).alias("spot"), p.alias("pair"))))
+    first = F.filter("ranked", lambda r, i: (i == 0) | (F.get("ranked", i - 1)["value"] != r["value"]))
+    consistent = F.filter("matches", lambda m: F.forall(m["pairs"], lambda p: F.array_contains("chosen", p)))
+    used = F.array_distinct(F.flatten("kept.pairs"))
+    return (aligned.withColumn("ranked", ranked).withColumn("chosen", F.transform(first, lambda r: r["pair"]))
+            .withColumn("kept", consistent)
+            .select("doc_id", "item_id", "plain", F.array_distinct("kept.window").alias("windows"),
+                    F.size(F.filter(used, lambda p: p["item_slots"] != p["slots"])).alias("changed"))
+            .groupBy("doc_id", "item_id", "plain")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("found"),
+                 F.max(F.struct(F.size("windows"), (-F.col("changed")).alias("same")))["same"].alias("same"))
+            .join(sizes, ["item_id", "plain"])
             .withColumn("share", F.col("found") / F.col("all")).where(F.col("share") >= least)
-            .select("doc_id", "item_id", "share", "changed_slots"))
+            .groupBy("doc_id", "item_id")
+            .agg(F.max("share").alias("share"), F.coalesce(-F.max(F.when(~F.col("plain"), F.col("same"))), F.lit(0)).alias("changed_slots")))

@@ -273,6 +273,28 @@ import vorpal
         "bsd.c": "BSD-2-Clause", "gnu.py": "GPL-2.0", "spdx.c": "GPL-2.0", "two.rs": "MIT OR Apache-2.0", "none.c": None, "agpl": "AGPL-3.0"}
 
 
+def test_revealing_terms_are_sanitised_everywhere(spark):
+    """The people and the number are made up for the test."""
+    far = " and so on with somebody" * 10
+    rows = [(i, f"Please call +49 30 1234567 today{far}, says Bo Zebulon. Ask Zebulon, case x{i}", "a") for i in range(6)]
+    rows += [(i, f"Please call somebody today and says so on with: ask, case x{i}", "a") for i in range(10, 400)]
+    rows += [(500, "Nobody but ZEBULON was there", "a")]
+    found = {r["doc_id"]: r["sanitised"] for r in privacy.sanitise(table(spark, rows), threshold=0.9).collect()}
+    assert found[1] == f"Please call [PHONE] today{far}, says [NAME] [NAME]. Ask [NAME], case x1"
+    assert found[500] == "Nobody but [NAME] was there" and found[12] == rows[8][1]
+
+
+def test_benchmark_items_with_equal_values_misspelt_names_and_other_capitals(spark):
+    item = ("If Tom has 12 apples and gives 5 apples to Ann, then how many of all the apples that were in the big basket on the old "
+            "kitchen table does he still have left in the end when Tom goes home?")
+    names = "Then Ann met Bob, Carl, Dora and Emil near Fulda while Gina saw Hans, Ida and Jon"
+    benchmark = spark.createDataFrame([(1, item), (2, names), (3, "Count every apple on the table")], "item_id bigint, text string")
+    documents = table(spark, [(1, item.replace("12", "7").replace("5", "7"), "a"), (2, item.replace("when Tom", "when Tim"), "a"),
+                              (3, names.lower(), "a"), (4, names.upper(), "a"), (5, "A line without a stop\nCount every apple on the table", "a")])
+    found = {(r["doc_id"], r["item_id"]): r["changed_slots"] for r in decontamination.contaminated(documents, benchmark).collect()}
+    assert found == {(1, 1): 2, (2, 1): 0, (3, 2): 0, (4, 2): 0, (5, 3): 0}
+
+
 def test_sections_of_the_article_stay(spark):
     """The page is made up for the test."""
     page = ('<article><h2 id="related-work">Related work</h2><section id="comments"><p>On comments</p></section><div class="search-methods">'
@@ -294,14 +316,3 @@ def test_every_marking_term_is_kept(spark):
     marks = " ".join(f"q{a}{b}" for a in letters for b in letters)
     rows = [(marks if i % 2 else "plain text", i % 2) for i in range(60)]
     assert len(toxicity.marking_terms(spark.createDataFrame(rows, "text string, label int"))) == 676
-
-
-def test_revealing_terms_are_sanitised_everywhere(spark):
-    """The people and the number are made up for the test."""
-    far = " and so on with somebody" * 10
-    rows = [(i, f"Please call +49 30 1234567 today{far}, says Bo Zebulon. Ask Zebulon, case x{i}", "a") for i in range(6)]
-    rows += [(i, f"Please call somebody today and says so on with: ask, case x{i}", "a") for i in range(10, 400)]
-    rows += [(500, "Nobody but ZEBULON was there", "a")]
-    found = {r["doc_id"]: r["sanitised"] for r in privacy.sanitise(table(spark, rows), threshold=0.9).collect()}
-    assert found[1] == f"Please call [PHONE] today{far}, says [NAME] [NAME]. Ask [NAME], case x1"
-    assert found[500] == "Nobody but [NAME] was there" and found[12] == rows[8][1]
