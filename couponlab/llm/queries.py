@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponlab.llm import decontamination, mixing, page_text, privacy, repeats, simhash, sketches, token_files, toxicity
+from couponlab.llm import (decontamination, importance, mixing, page_text, piece_encoding, privacy, repeats, simhash, sketches,
+                           token_files, toxicity, whitening)
+from couponlab.llm.storage import stored
 from couponlab.session import work_dir
 from couponlab.sources.tables import read_table
 
@@ -76,3 +78,29 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return page_text.main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """Every embedding along the first whitening directions, with the share of variance each explains."""
+    rows, fitted = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components)
+    rows = stored(rows, "whitened")
+    found = len(fitted.variances) if fitted else 0
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]) if found else F.array().cast("array<double>")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(rows, found)).cast("double").alias("identity_error")))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and of the text they decode to."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = piece_encoding.encode_pieces(read_table(spark, tables_dir, "documents"), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark texts, and the scores of all."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
