@@ -15,7 +15,10 @@ half-written file, and the table can lie in any store that Spark reaches.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +34,14 @@ MAGIC = b"PFB1"
 BLOCK = 128
 FITTING = 0.9
 SEGMENT_IDS = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+# How such tokenizers part a word, and words that need no other step of theirs: printable
+# ASCII without apostrophes and angle brackets, and the accented letters up to U+017F.
+LETTERS_DIGITS_SIGNS = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SIMPLE_WORD = re.compile("[!-&(-;=?-~À-ÖØ-öø-įı-ſ]+")
+WORD_PARTS = re.compile("[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+# Byte-level vocabularies write bytes without a printable character as U+0100 onwards.
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
 
@@ -96,42 +106,70 @@ def unpack(segment: bytes) -> np.ndarray:
     return out[:total]
 
 
+class WordIds(dict):
+    """Little-endian uint32 ids of every word met so far; a new word is encoded when it is first looked up."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        steps = json.loads(tokenizer_json)
+        split, *rest = (steps["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+        self.parts_known = (LETTERS_DIGITS_SIGNS in str((split.get("pattern") or {}).get("Regex"))
+                            and [r["type"] for r in rest] == ["ByteLevel"] and '"Lowercase"' in json.dumps(steps["normalizer"]))
+        self.older: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            if self.parts_known and SIMPLE_WORD.fullmatch(text):
+                parts = WORD_PARTS.findall(text.lower())
+                ids = self._merge(parts[0]) if len(parts) == 1 else b"".join([self[p.encode()] for p in parts])
+            else:
+                ids = _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def _merge(self, part: str) -> bytes:
+        symbols = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return _as_bytes([t.id for t in self.tokenizer.model.tokenize(symbols)])
+
+    def forget_rare(self) -> None:
+        """Once the store is full, drop the words that were not looked up since it was last full."""
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
     The tokenizer must drop white space and treat words on their own, as
     word-level BPE vocabularies do; then the ids of a text are those of its words.
+    If it also lower-cases and parts letters, single digits and punctuation,
+    words of Latin letters go straight to its merging step, part by part.
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode unseen words; a closing full stop or comma after a letter is always a token of its own."""
-        stems = {w[:-1] if w[-1:] in b".," and w[-2:-1].isalpha() else w for w in words} | {b".", b","}
-        new = [w for w in stems if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        self.ids = WordIds(tokenizer_json)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian uint32 ids of each text."""
-        split = []
+        self.ids.forget_rare()
+        out = []
         for text in texts:
             raw = (text or "").encode()
-            split.append((raw if b"<|" in raw else raw.lower()).split())
-        unseen = set().union(*split).difference(self.known)
-        if len(self.known) + len(unseen) > CACHED_WORDS:
-            self.known.clear()
-            unseen = set().union(*split)
-        self.learn(unseen)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            # Lower-casing early only saves work. It must not make a special token, nor come between a letter and its accent.
+            plain = not any(mark in raw for mark in (b"<|", b"\xcc", b"\xcd"))
+            out.append(b"".join(map(self.ids.__getitem__, (raw.lower() if plain else raw).split())))
+        return out
 
 
 def write_tokens(documents: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
