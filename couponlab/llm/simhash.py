@@ -104,7 +104,7 @@ def linking_edges(distance: int):
         held: list[pd.DataFrame] = []
 
         def flush(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-            found = list(links(rows["cell"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["node"].to_numpy()))
+            found = list(links(rows["cell"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["simhash"].to_numpy()))
             if found:
                 yield pd.DataFrame({"a": np.concatenate([x[0] for x in found]), "b": np.concatenate([x[1] for x in found])})
 
@@ -135,30 +135,30 @@ def near_duplicates(documents: DataFrame, words: int = 4, distance: int = 4) ->
     in a task of its own.
 
     Texts that are null, empty or blank have fingerprint 0 and link like any
-    other.  Repeated rows share a component.  Rows with a null doc_id are kept;
-    a component with no other rows has a null id.  Extra columns are ignored,
-    and an empty table gives an empty result.
+    other.  Repeated rows share a component.  Rows with a null doc_id are kept
+    and link other documents too; a component of such rows alone has a null id.
+    Extra columns are ignored, and an empty table gives an empty result.
     """
     printed = materialise(fingerprints(documents, words))
-    nodes = materialise(printed.groupBy("simhash").agg(F.min("doc_id").cast("long").alias("node")))
+    nodes = materialise(printed.groupBy("simhash").agg(F.min("doc_id").cast("long").alias("least")))
     low = F.col("simhash").bitwiseAND(F.lit(EVEN_BITS))
     high = F.shiftrightunsigned("simhash", 1).bitwiseAND(F.lit(EVEN_BITS))
     counts = F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
     grids = F.array(*[F.xxhash64(F.lit(i), counts_in) for i, counts_in in
                       enumerate(F.col("counts").bitwiseAND(F.lit(m)) for m in grid_masks(distance))])
-    cells = (nodes.where("node is not null").withColumn("counts", counts)
-             .select("simhash", "node", F.explode(grids).alias("grid_cell")))
+    cells = nodes.withColumn("counts", counts).select("simhash", F.explode(grids).alias("grid_cell"))
     large = (cells.groupBy("grid_cell").count().where(F.col("count") > CELL_ROWS)
              .select("grid_cell", F.ceil(F.col("count") / CELL_ROWS).alias("pieces")))
-    piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
+    piece = F.pmod(F.xxhash64("simhash"), F.col("pieces"))
     dealt = (cells.join(large, "grid_cell", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
              .withColumn("piece", piece)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
              .select(F.when(F.col("pieces") == 1, F.col("grid_cell")).otherwise(
                  F.xxhash64("grid_cell", F.least("piece", "other"), F.greatest("piece", "other"))).alias("cell"),
-                 "simhash", "node"))
+                 "simhash"))
     links = (dealt.repartition("cell").sortWithinPartitions("cell")
              .mapInPandas(linking_edges(distance), "a bigint, b bigint"))
-    roots = component_roots(links)
-    ids = nodes.join(roots, "node", "left").select("simhash", F.coalesce("root", "node").alias("component_id"))
+    rooted = materialise(nodes.join(component_roots(links).withColumnRenamed("node", "simhash"), "simhash", "left")
+                         .select("simhash", "least", F.coalesce("root", "simhash").alias("root")))
+    ids = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("simhash", "component_id")
     return printed.join(ids, "simhash").select("doc_id", "simhash", "component_id")

@@ -45,26 +45,45 @@ def tokenizer_json():
         return file.read()
 
 
+def assert_components(rows):
+    """Components equal those of all pairs within four bits, and carry the smallest id."""
+    roots = list(range(len(rows)))
+    for (i, a), (j, b) in combinations(enumerate(rows), 2):
+        if ((a["simhash"] ^ b["simhash"]) & (1 << 64) - 1).bit_count() <= 4:
+            roots = [roots[i] if r == roots[j] else r for r in roots]
+    for root in set(roots):
+        own = [r for r, at in zip(rows, roots) if at == root]
+        ids = [r["doc_id"] for r in own if r["doc_id"] is not None]
+        assert {r["component_id"] for r in own} == {min(ids, default=None)}
+
+
 def test_components_equal_brute_force(spark, odd, empty):
-    rows = [r for r in simhash.near_duplicates(odd).collect() if r["doc_id"] is not None]
-    assert len(rows) == 9
-    for a, b in combinations(rows, 2):
-        near = bin((a["simhash"] ^ b["simhash"]) & (1 << 64) - 1).count("1") <= 4
-        assert not near or a["component_id"] == b["component_id"]
+    rows = simhash.near_duplicates(odd).collect()
+    assert len(rows) == 10
+    assert_components(rows)
     assert {r["component_id"] for r in rows if r["doc_id"] in (1, 2, 3)} == {1}
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_id_link_other_documents(spark, monkeypatch):
+    """Fingerprints are set by hand: 0 and 2^8 - 1 are only near through 2^4 - 1, which has no id."""
+    prints = spark.createDataFrame([(1, 0), (None, 15), (-2, 255), (5, -1), (None, 1 << 40 | 1 << 50 | 3 << 60)], "doc_id bigint, simhash bigint")
+    monkeypatch.setattr(simhash, "fingerprints", lambda documents, words: documents)
+    rows = simhash.near_duplicates(prints).collect()
+    assert_components(rows)
+    assert {r["doc_id"]: r["component_id"] for r in rows if r["doc_id"]} == {1: -2, -2: -2, 5: 5}
+
+
 def test_dense_cells_keep_chains_together():
     """A long chain of fingerprints in one cell stays connected without giving all pairs."""
     import pandas as pd
 
     prints = np.array([(1 << i) - 1 for i in range(60)], np.uint64).view(np.int64)
-    rows = pd.DataFrame({"cell": 1, "simhash": prints, "node": np.arange(60)})
+    rows = pd.DataFrame({"cell": 1, "simhash": prints})
     edges = pd.concat(simhash.linking_edges(4)(iter([rows[:30], rows[30:]])))
     assert len(edges) == 59
     parents = list(range(60))
-    for a, b in zip(edges["a"], edges["b"]):
+    for a, b in zip(edges["a"].map(int.bit_length), edges["b"].map(int.bit_length)):
         assert abs(a - b) <= 4
         old, new = parents[a], parents[b]
         parents = [new if p == old else p for p in parents]
@@ -316,3 +335,21 @@ def test_every_marking_term_is_kept(spark):
     marks = " ".join(f"q{a}{b}" for a in letters for b in letters)
     rows = [(marks if i % 2 else "plain text", i % 2) for i in range(60)]
     assert len(toxicity.marking_terms(spark.createDataFrame(rows, "text string, label int"))) == 676
+
+
+def test_pipeline_judges_rows_without_or_with_shared_ids(spark, tmp_path):
+    """Toxic and leaked texts go and clean ones stay, whatever their ids. Texts and words are made up for the test."""
+    toxic, clean = "you blarg blarg snorf " * 9, "a calm note about apples and pears " * 5
+    item = "How many of the nine green boats on the long river carried seven bags of fine white salt?"
+    labelled = [(i, f"{toxic if i % 2 else clean} {i}", "a") for i in range(100, 300)]
+    rows = [(None, toxic, "a"), (None, clean, "a"), (7, toxic, "a"), (7, clean, "b"), (None, item, "b"), (8, item, "b"), (8, clean + "8", "b")]
+    spark.createDataFrame([(i, i % 2) for i in range(100, 300)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.drop_toxic(spark, table(spark, labelled + rows), str(tmp_path))
+    assert left.columns == [c.split()[0] for c in COLUMNS.split(", ")]
+    found = [(r["doc_id"], r["text"]) for r in left.collect() if r["doc_id"] is None or r["doc_id"] < 100]
+    assert sorted(map(str, found)) == sorted(str((i, t)) for i, t, _ in rows if t != toxic)
+    left = corpus_pipeline.drop_benchmark_leaks(spark, left, str(tmp_path))
+    assert {(r["doc_id"], r["text"]) for r in left.collect() if r["doc_id"] is None or r["doc_id"] < 100} == {(None, clean), (7, clean), (8, clean + "8")}
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, [(None, f"{words(i, 9)}", "a") for i in range(40)]), str(tmp_path)).collect()
+    assert 50 <= len(mixed) <= 70 and {r["doc_id"] for r in mixed} == {None} and len({r["text"] for r in mixed}) == 40
