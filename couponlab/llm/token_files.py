@@ -18,8 +18,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,12 +34,13 @@ MAGIC = b"PFB1"
 BLOCK = 128
 FITTING = 0.9
 SEGMENT_IDS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 # How such tokenizers part a word, and words that need no other step of theirs: printable
 # ASCII without apostrophes and angle brackets, and the accented letters up to U+017F.
 LETTERS_DIGITS_SIGNS = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SIMPLE_WORD = re.compile("[!-&(-;=?-~À-ÖØ-öø-įı-ſ]+")
 WORD_PARTS = re.compile("[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+CLOSING = b".,;:!?)"
 # Byte-level vocabularies write bytes without a printable character as U+0100 onwards.
 BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _ENCODERS: dict[int, "WordEncoder"] = {}
@@ -125,7 +126,11 @@ class WordIds(dict):
         ids = self.older.get(word)
         if ids is None:
             text = word.decode()
-            if self.parts_known and SIMPLE_WORD.fullmatch(text):
+            if self.parts_known and word.isalpha():
+                ids = self._merge(text.lower())
+            elif self.parts_known and word[:-1].isalpha() and word[-1] in CLOSING:
+                ids = self[word[:-1]] + self[word[-1:]]
+            elif self.parts_known and SIMPLE_WORD.fullmatch(text):
                 parts = WORD_PARTS.findall(text.lower())
                 ids = self._merge(parts[0]) if len(parts) == 1 else b"".join([self[p.encode()] for p in parts])
             else:
@@ -145,7 +150,7 @@ class WordIds(dict):
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 class WordEncoder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from itertools import combinations
@@ -303,6 +304,18 @@ def test_revealing_terms_are_sanitised_everywhere(spark):
     assert found[500] == "Nobody but [NAME] was there" and found[12] == rows[8][1]
 
 
+def test_word_encoder_equals_the_tokenizer(tokenizer_json, monkeypatch):
+    """Random strings of letters, accents, digits and signs, made up for the test, with a store that is soon full."""
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 500)
+    draw, signs = random.Random(4), [chr(c) for c in (*range(33, 127), *range(0xA1, 0x180))]
+    signs += [*"abcdefgh" * 20, *"   \n\t…„–\u0308\u0301字ΦΣς", "<|endoftext|>", "'s", "'LL", ". ", ", "]
+    texts = [None, ""] + ["".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(5000)]
+    encoder = token_files.WordEncoder(tokenizer_json)
+    want = encoder.ids.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    found = [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at:at + 100])]
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [w.ids for w in want]
+
+
 def test_benchmark_items_with_equal_values_misspelt_names_and_other_capitals(spark):
     item = ("If Tom has 12 apples and gives 5 apples to Ann, then how many of all the apples that were in the big basket on the old "
             "kitchen table does he still have left in the end when Tom goes home?")
