@@ -17,21 +17,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def label_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
-    """``(n_pos, n_neg)`` of a labelled DataFrame."""
-    row = df.agg(F.count(F.when(F.col(label) == 1, 1)).alias("p"),
-                 F.count(F.when(F.col(label) == 0, 1)).alias("n")).first()
-    return int(row["p"]), int(row["n"])
+def label_counts(df: DataFrame, label: str = "label", weight: str | None = None) -> tuple[int, int]:
+    """``(n_pos, n_neg)`` of a labelled DataFrame; a row counts ``weight`` times."""
+    times = F.col(weight) if weight else F.lit(1)
+    row = df.agg(F.sum(F.when(F.col(label) == 1, times)).alias("p"),
+                 F.sum(F.when(F.col(label) == 0, times)).alias("n")).first()
+    return int(row["p"] or 0), int(row["n"] or 0)
 
 
 def roc_auc_value(df: DataFrame, score: str = "probability", label: str = "label",
-                  counts: tuple[int, int] | None = None) -> float | None:
-    """Exact global AUC, or None when one class is absent (``counts`` may pass known class sizes)."""
-    n_pos, n_neg = counts if counts is not None else label_counts(df, label)
+                  counts: tuple[int, int] | None = None, weight: str | None = None) -> float | None:
+    """Exact global AUC, or None when one class is absent.
+
+    ``counts`` may pass known class sizes; a row counts ``weight`` times.
+    """
+    n_pos, n_neg = counts if counts is not None else label_counts(df, label, weight)
     if n_pos == 0 or n_neg == 0:
         return None
-    data = df.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="y",
+    data = df.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"),
+                     (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("times"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="y", weightCol="times",
                                               metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(data))
 

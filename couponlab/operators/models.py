@@ -49,7 +49,12 @@ class FixedLogistic:
 
 def fit_logistic(train: DataFrame, tol: float = 1e-12, max_iter: int = 500) -> FixedLogistic:
     """L2 logistic regression: ``sum of log-loss + 0.5 * ||w||^2``, intercept unpenalised."""
-    data = materialise(compress(train))
+    return fit_compressed(compress(train), tol, max_iter)
+
+
+def fit_compressed(rows: DataFrame, tol: float = 1e-12, max_iter: int = 500) -> FixedLogistic:
+    """The same fit from weighted rows ``features, label, weight``."""
+    data = materialise(rows)
     n = data.agg(F.sum("weight")).first()[0]
     if not n:
         raise ValueError("cannot fit a model on an empty training set")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlab.functions.labels import redemption_label
-from couponlab.functions.vocab import HOLDOUT_START
+from couponlab.functions.vocab import HOLDOUT_START, SCORING_START
 from couponlab.operators import features, models, splits
-from couponlab.plans import model_queries
 from couponlab.session import work_dir
 from couponlab.sources import sinks, tables
 
@@ -16,9 +15,9 @@ SCORE_FIELDS = "row_id bigint, probability double"
 SCORED_LABEL_FIELDS = "row_id bigint, probability double, label int"
 
 USERS_BY_HISTORY_SQL = """
-WITH store AS (SELECT DISTINCT user_id FROM typed_offline),
-online AS (SELECT DISTINCT user_id FROM typed_online),
-scored AS (SELECT user_id, count(*) AS n FROM typed_scoring WHERE date_received >= DATE '2016-07-01' GROUP BY user_id)
+WITH store AS (SELECT DISTINCT user_id FROM typed_offline_history),
+online AS (SELECT DISTINCT user_id FROM typed_online_history),
+scored AS (SELECT user_id, count(*) AS n FROM typed_scoring_receipts WHERE date_received >= DATE '2016-07-01' GROUP BY user_id)
 SELECT store.user_id IS NOT NULL AS seen_in_store, online.user_id IS NOT NULL AS seen_online,
        count(*) AS n_users, CAST(sum(n) AS BIGINT) AS n_receipts
 FROM scored LEFT JOIN store ON scored.user_id = store.user_id LEFT JOIN online ON scored.user_id = online.user_id
@@ -30,10 +29,9 @@ def online_table(spark: SparkSession, tables_dir: str, files: int = 5) -> DataFr
     online = tables.load_typed_online(spark, tables_dir)
     parts = F.split("discount_rate", ":")
     path = f"{work_dir(spark, 'online-table')}/table"
-    sinks.write_table(online.select(
+    return spark.read.parquet(sinks.write_table(online.select(
         "user_id", "merchant_id", "action", "coupon_id", F.get(parts, F.lit(0)).alias("discount_rate0"),
-        F.coalesce(F.get(parts, F.lit(1)), F.lit("0")).alias("discount_rate1"), "date_received", "date_used"), path, files)
-    return spark.read.parquet(path)
+        F.coalesce(F.get(parts, F.lit(1)), F.lit("0")).alias("discount_rate1"), "date_received", "date_used"), path, files))
 
 
 def users_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +43,8 @@ def users_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """July scores as text lines, added in two runs (first half of the month, then the rest) and read back."""
     path = f"{work_dir(spark, 'score-export')}/scores"
-    days = tables.load_typed_scoring(spark, tables_dir).select("row_id", "date_received")
-    scores = model_queries.fixed_logistic_scores(spark, tables_dir).select("row_id", "probability").join(days, "row_id")
+    receipts = splits.scoring_window(tables.load_typed_scoring(spark, tables_dir, SCORING_START))
+    scores = models.STAND_IN_LOGISTIC.score(features.basic_features(receipts, label=False, extra=("date_received",)), keep=("row_id", "date_received"))
     early = F.col("date_received") < F.lit("2016-07-16").cast("date")
     for part in (early, ~early):
         sinks.write_scores(scores.where(part).select("row_id", "probability"), path)

@@ -57,3 +57,23 @@ SELECT a.action, CAST(d.days AS INTEGER) AS days_before, count(row_id) AS n_rece
        CASE WHEN count(row_id) > 0 THEN count(row_id) FILTER (redeemed) / count(row_id) END AS rate
 FROM (SELECT unnest([0, 1, 2]) AS action) a CROSS JOIN (SELECT unnest(range(16)) AS days) d
 LEFT JOIN latest l ON l.action = a.action AND l.days_before = d.days GROUP BY ALL"""
+
+
+MERCHANT_REACH_SQL = f"""WITH {TYPED_OFFLINE_CTE},
+{_RECEIPTS_CTE},
+periods AS (SELECT *, unnest([strftime(date_received, '%Y-%m'), 'all']) AS period FROM receipts)
+SELECT merchant_id, period, count(*) AS n_receipts, CAST(count(DISTINCT user_id) AS DOUBLE) AS n_users FROM periods GROUP BY ALL"""
+
+ROWS_PER_USER_SQL = f"""WITH {TYPED_OFFLINE_CTE},
+{TYPED_SCORING_CTE},
+{TYPED_ONLINE_CTE},
+users AS (
+  SELECT user_id, 1 AS offline, 0 AS online, 0 AS scoring FROM typed_offline
+  UNION ALL SELECT user_id, 0, 1, 0 FROM typed_online UNION ALL SELECT user_id, 0, 0, 1 FROM typed_scoring)
+SELECT user_id, CAST(sum(offline) AS BIGINT) AS n_offline, CAST(sum(online) AS BIGINT) AS n_online, CAST(sum(scoring) AS BIGINT) AS n_scoring
+FROM users GROUP BY user_id"""
+
+RECENT_RECEIPTS_SQL = f"""WITH {TYPED_OFFLINE_CTE},
+{_RECEIPTS_CTE},
+days AS (SELECT merchant_id, date_received, CAST(unnest(range(date_received, date_received + INTERVAL 30 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM receipts)
+SELECT merchant_id, day, count(*) FILTER (date_received >= day - 6) AS n_7_days, count(*) AS n_30_days FROM days GROUP BY ALL"""

@@ -78,38 +78,38 @@ def ingest_logs(spark: SparkSession, lines: DataFrame, target_dir: str, overwrit
     """Stage the three raw logs into typed tables and a quarantine of malformed lines.
 
     ``lines`` has ``(line_id, file, line_no, value)``; the folder of ``file``
-    names the log.  The line table is scanned once: every line is parsed into
-    ``lines`` (partitioned by log and status), and ``offline_history``,
-    ``online_history``, ``offline_scoring`` and ``quarantine`` are projections
-    of its partitions.  All go into a new version under ``target_dir`` (see
-    ``couponlab.sources.sinks``).
+    names the log.  Every line is parsed and written once, into a table
+    partitioned by log and status in a new version under ``target_dir`` (see
+    ``couponlab.sources.sinks``).  ``staged_log`` and ``malformed_lines`` read
+    the parts they need.
     """
     out = sinks.new_output(spark, target_dir, overwrite)
     logs.parse_all_lines(lines).write.partitionBy("log", "status").parquet(f"{out}/lines")
-    parsed = spark.read.parquet(f"{out}/lines")
-    for log in logs.LOG_FIELDS:
-        staged = parsed.where((F.col("log") == log) & (F.col("status") == "staged"))
-        if log == schemas.ONLINE_LOG:
-            staged = staged.drop("coupon_id").withColumnRenamed("coupon_text", "coupon_id")
-        staged.select(*logs.TYPED_COLUMNS[log]).write.parquet(f"{out}/{log}")
-    (parsed.where(F.col("status") == "malformed")
-           .select("line_id", "file", "line_no", "log", "reason", "value")
-           .write.parquet(f"{out}/quarantine"))
     sinks.mark_complete(spark, out)
     return {"target": out}
 
 
+def _parsed_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sinks.current_output(spark, target_dir)}/lines")
+
+
+def staged_log(spark: SparkSession, target_dir: str, log: str) -> DataFrame:
+    """Typed rows of one log from an ingest's current output."""
+    staged = _parsed_lines(spark, target_dir).where((F.col("log") == log) & (F.col("status") == "staged"))
+    if log == schemas.ONLINE_LOG:
+        staged = staged.drop("coupon_id").withColumnRenamed("coupon_text", "coupon_id")
+    return staged.select(*logs.TYPED_COLUMNS[log])
+
+
+def malformed_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Lines set aside by an ingest, with the first field that failed."""
+    return _parsed_lines(spark, target_dir).where(F.col("status") == "malformed").select(
+        "line_id", "file", "line_no", "log", "reason", "value")
+
+
 def staged_line_status(spark: SparkSession, target_dir: str) -> DataFrame:
-    """``(line_id, log, status)`` of every line, read back from an ingest's current outputs."""
-    target = sinks.current_output(spark, target_dir)
-    parts = [spark.read.parquet(f"{target}/{log}").select(
-        "line_id", F.lit(log).alias("log"), F.lit("staged").alias("status")) for log in logs.LOG_FIELDS]
-    parts.append(spark.read.parquet(f"{target}/quarantine").select(
-        "line_id", "log", F.lit("malformed").alias("status")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``(line_id, log, status)`` of every line, read back from an ingest's current output."""
+    return _parsed_lines(spark, target_dir).select("line_id", "log", "status")
 
 
 def ingest_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,14 +55,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write a new staged table, optionally as ``files`` output files of even size.
+def write_table(df: DataFrame, target: str, files: int | None = None, overwrite: bool = False) -> str:
+    """Write a staged table, optionally as ``files`` output files of even size; returns its folder.
 
     Rows are dealt out to the files by a shuffle, so the work before it keeps
-    its own parallelism.  Fails if ``path`` exists.
+    its own parallelism.  Fails if ``target`` exists, unless ``overwrite`` asks
+    for a new version, which ``current_output`` then finds.
     """
+    path = new_output(df.sparkSession, target, overwrite)
     out = df.repartition(files) if files else df
     out.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def write_scores(scores: DataFrame, path: str, sep: str = ",") -> None:
@@ -80,7 +83,7 @@ def append_metrics(metrics: DataFrame, path: str) -> None:
     metrics.coalesce(1).write.mode("append").parquet(path)
 
 
-def merge_scores(current: DataFrame | None, batch: DataFrame, key: str = "row_id") -> DataFrame:
+def merge_scores(current: DataFrame | None, batch: DataFrame, key: str | list[str] = "row_id") -> DataFrame:
     """Rows of ``current`` whose key is not in ``batch``, plus all of ``batch``.
 
     The left anti-join shuffles both sides on the key (or broadcasts the batch
@@ -89,7 +92,8 @@ def merge_scores(current: DataFrame | None, batch: DataFrame, key: str = "row_id
     """
     if current is None:
         return batch
-    kept = current.join(batch.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else key
+    kept = current.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch)
 
 

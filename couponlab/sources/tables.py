@@ -179,14 +179,14 @@ def load_typed_online(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
     """Expose the raw tables and their typed forms to SQL as temporary views.
 
-    Raw views keep the table names; typed views are ``typed_offline``,
-    ``typed_scoring`` and ``typed_online``.  Returns the view names.
+    Raw views keep the table names; the typed ones are ``typed_offline_history``,
+    ``typed_scoring_receipts`` and ``typed_online_history``.  Returns the view names.
     """
-    names = []
-    for table in (schemas.OFFLINE_TABLE, schemas.ONLINE_TABLE, schemas.SCORING_TABLE, schemas.LOG_LINES_TABLE):
-        read_table(spark, tables_dir, table).createOrReplaceTempView(table)
-        names.append(table)
-    load_typed_offline(spark, tables_dir).createOrReplaceTempView("typed_offline")
-    load_typed_scoring(spark, tables_dir).createOrReplaceTempView("typed_scoring")
-    load_typed_online(spark, tables_dir).createOrReplaceTempView("typed_online")
-    return names + ["typed_offline", "typed_scoring", "typed_online"]
+    views = {name: read_table(spark, tables_dir, name)
+             for name in (schemas.OFFLINE_TABLE, schemas.ONLINE_TABLE, schemas.SCORING_TABLE, schemas.LOG_LINES_TABLE)}
+    views |= {f"typed_{schemas.OFFLINE_TABLE}": load_typed_offline(spark, tables_dir),
+              f"typed_{schemas.SCORING_TABLE}": load_typed_scoring(spark, tables_dir),
+              f"typed_{schemas.ONLINE_TABLE}": load_typed_online(spark, tables_dir)}
+    for name, table in views.items():
+        table.createOrReplaceTempView(name)
+    return list(views)

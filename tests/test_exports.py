@@ -18,6 +18,15 @@ def test_online_table_keeps_every_row(spark, tiny_dir):
     assert table.where("discount_rate1 is null").count() == 0
 
 
+def test_tables_are_overwritten_only_if_asked(spark, tmp_path):
+    target = str(tmp_path / "table")
+    sinks.write_table(spark.range(5), target, files=2)
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(7), target)
+    sinks.write_table(spark.range(7), target, overwrite=True)
+    assert spark.read.parquet(sinks.current_output(spark, target)).count() == 7
+
+
 def test_users_by_history_cover_all_scored_receipts(spark, tiny_dir):
     scored = tables.load_typed_scoring(spark, tiny_dir).where("date_received >= date'2016-07-01'")
     rows = exports.users_by_history(spark, tiny_dir).agg(F.sum("n_receipts"), F.sum("n_users")).first()

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from couponlab.operators import history
+from couponlab.operators import history, reach
 from couponlab.plans import history_queries as q
 from couponlab.plans import history_queries_sql as sql
-from couponlab.sources import tables
-from tests.compare import assert_same
+from couponlab.sources import by_user, tables
+from couponlab.streaming import jobs as streams
+from tests.compare import assert_same, duckdb_rows
 
 
 @pytest.mark.parametrize("query,statement", [
     (q.history_at_receipt, sql.HISTORY_AT_RECEIPT_SQL),
     (q.redemption_time_by_offer, sql.REDEMPTION_TIME_BY_OFFER_SQL),
     (q.redemption_after_online_activity, sql.REDEMPTION_AFTER_ONLINE_ACTIVITY_SQL),
+    (q.rows_per_user, sql.ROWS_PER_USER_SQL),
 ], ids=lambda p: getattr(p, "__name__", ""))
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
 def test_query_matches_sql(spark, request, folder, query, statement):
@@ -44,3 +46,44 @@ def test_counts_follow_both_clocks(spark):
     asked = spark.sql("select 1L as user_id, 9L as merchant_id, explode(sequence(date'2016-05-01', date'2016-05-06')) as date_received")
     rows = history.features_at_receipt(offline, online, asked).orderBy("date_received").collect()
     assert [(r["user_receipts"], r["merchant_redeemed"]) for r in rows] == [(0, 0), (1, 0), (1, 0), (1, 0), (1, 0), (2, 1)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_reach_is_near_the_exact_number_of_users(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    found = {(r["merchant_id"], r["period"]): r for r in q.merchant_reach(spark, tables_dir).collect()}
+    _, want = duckdb_rows(tables_dir, sql.MERCHANT_REACH_SQL)
+    assert len(found) == len(want)
+    for merchant, period, receipts, users in want:
+        assert found[merchant, period]["n_receipts"] == receipts
+        assert found[merchant, period]["n_users"] == pytest.approx(users, rel=0.03)
+
+
+def test_summarised_days_are_refused(spark, tiny_dir, tmp_path):
+    may = tables.load_typed_offline(spark, tiny_dir).where("date_received between date'2016-05-01' and date'2016-05-31'")
+    reach.add_days(spark, may, str(tmp_path / "days"))
+    with pytest.raises(ValueError, match="2016-05"):
+        reach.add_days(spark, may, str(tmp_path / "days"))
+
+
+def test_tables_by_user_join_without_a_shuffle(spark, tiny_dir, tmp_path):
+    names = by_user.stage_by_user(spark, tiny_dir, str(tmp_path / "users"), "test_by_user", buckets=4)
+    joined = by_user.rows_per_user(spark, names)
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    for name, load in (("offline_history", tables.load_typed_offline), ("online_history", tables.load_typed_online)):
+        written, typed = spark.table(names[name]), load(spark, tiny_dir)
+        assert written.exceptAll(typed).isEmpty() and typed.exceptAll(written).isEmpty()
+    with pytest.raises(FileExistsError):
+        by_user.stage_by_user(spark, tiny_dir, str(tmp_path / "users"), "test_by_user", buckets=4)
+    assert by_user.stage_by_user(spark, tiny_dir, str(tmp_path / "users"), "test_by_user", 4, overwrite=True) != names
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_recent_receipts_survive_restarts_and_late_rows(spark, request, folder, tmp_path):
+    """Rows arrive in three parts with a restart after each; their days are in no order."""
+    tables_dir = request.getfixturevalue(folder)
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    for part in range(3):
+        tables.read_table(spark, tables_dir, "offline_history").where(f"pmod(row_id, 3) = {part}").write.mode("append").parquet(landing)
+        streams.run_available(streams.daily_merchant_receipts(spark, landing, out, checkpoint))
+    assert_same(streams.recent_receipts(streams.read_running_table(spark, out)), tables_dir, sql.RECENT_RECEIPTS_SQL)

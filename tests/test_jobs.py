@@ -43,13 +43,12 @@ def test_ingest_writes_tables_and_refuses_overwrite(spark, tiny_dir):
     jobs.ingest_logs(spark, lines, target)
     status = jobs.staged_line_status(spark, target)
     assert_same(status, tiny_dir, sql.LINE_STATUS_SQL)
-    current = sinks.current_output(spark, target)
-    quarantine = spark.read.parquet(f"{current}/quarantine")
+    quarantine = jobs.malformed_lines(spark, target)
     assert quarantine.where(F.col("line_no") == 1).count() == 3
     for name, statement in (("offline_history", sql.OFFLINE_LOG_ROWS_SQL),
                             ("online_history", sql.ONLINE_LOG_ROWS_SQL),
                             ("offline_scoring", sql.SCORING_LOG_ROWS_SQL)):
-        assert_same(spark.read.parquet(f"{current}/{name}"), tiny_dir, statement)
+        assert_same(jobs.staged_log(spark, target, name), tiny_dir, statement)
     with pytest.raises(FileExistsError):
         jobs.ingest_logs(spark, lines, target)
     second = jobs.ingest_logs(spark, lines, target, overwrite=True)["target"]
@@ -57,7 +56,7 @@ def test_ingest_writes_tables_and_refuses_overwrite(spark, tiny_dir):
     assert sinks.current_output(spark, target) == second
     assert jobs.staged_line_status(spark, target).count() == lines.count()
     # The earlier version is kept, not deleted.
-    assert os.path.exists(f"{target}/v=000000/quarantine")
+    assert os.path.exists(f"{target}/v=000000/lines")
 
 
 def test_ingest_from_text_files(spark):
@@ -97,6 +96,12 @@ def test_upsert_scores_replaces_and_is_idempotent(spark):
     assert sorted(map(tuple, sinks.read_scores(spark, root).collect())) == once
 
 
+def test_window_sweep_runs_every_model(spark, tiny_dir):
+    rows = jobs.window_sweep(spark, tables.table_path(tiny_dir, schemas.OFFLINE_TABLE), _fresh() + "/metrics", starts=("2016-05-01",)).collect()
+    assert sorted(r["model"] for r in rows) == sorted(jobs.SWEEP_MODELS)
+    assert all(0.5 < r["auc"] <= 1 for r in rows) and len({(r["n_train"], r["n_holdout"]) for r in rows}) == 1
+
+
 def test_window_sweep_resumes_without_duplicates(spark, tiny_dir):
     history = tables.table_path(tiny_dir, schemas.OFFLINE_TABLE)
     path = _fresh() + "/metrics"
@@ -190,8 +195,8 @@ def test_sql_views_and_datasets(spark, tiny_dir):
     from couponlab.plans import datasets
 
     names = tables.register_views(spark, tiny_dir)
-    assert {"offline_history", "typed_offline", "typed_scoring", "typed_online"} <= set(names)
-    n_typed = spark.sql("SELECT count(*) FROM typed_offline").first()[0]
+    assert {"offline_history", "typed_offline_history", "typed_scoring_receipts", "typed_online_history"} <= set(names)
+    n_typed = spark.sql("SELECT count(*) FROM typed_offline_history").first()[0]
     assert n_typed == q.typed_offline(spark, tiny_dir).count()
     raw = tables.read_table(spark, tiny_dir, schemas.OFFLINE_TABLE)
     assert_same(datasets.training_set(raw, feature_set="extended"), tiny_dir,
