@@ -107,11 +107,14 @@ def _template_rows(table: DataFrame, key: str, lengths: list[int], wanted: np.nd
                     continue
                 template, plain, kind = reader.read([w for words in split for w in words], starts == np.arange(len(ends)))
                 keys = np.repeat(some[key].to_numpy(np.int64), sizes)
+                words = np.r_[0, np.cumsum(kind == WORD)]
                 sizes_wanted = lengths if wanted is not None else range(1, WINDOW + 1)
                 for length, exact in product(sizes_wanted, (False, True)):
                     hashes = windows(plain ^ PLAIN if exact else template, length)
                     places = np.arange(len(hashes))
                     inside = places + length <= ends[:len(hashes)]
+                    if not exact:  # a window of placeholders alone would match every list of numbers or names
+                        inside &= words[length:][:len(hashes)] > words[:-length][:len(hashes)]
                     if wanted is None:
                         inside &= np.minimum(ends - starts, WINDOW)[:len(hashes)] == length
                     else:
@@ -141,7 +144,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = LEAS
     stands for its most frequent counterpart, and windows with another one do not
     count.  Two values may have the same counterpart.  ``changed_slots`` counts
     values that differ from the item's in the longest alignment; it is 0 for
-    verbatim passages, and where only the plain words match.  An item shorter than five words must
+    verbatim passages, and where only the plain words match.  Windows that hold
+    values only count as plain words, so a series of numbers is found as it stands.  An item shorter than five words must
     occur as a whole.
 
     Benchmark windows are looked up in blocks of a fixed number of hashes, each

@@ -327,6 +327,16 @@ def test_benchmark_items_with_equal_values_misspelt_names_and_other_capitals(spa
     assert found == {(1, 1): 2, (2, 1): 0, (3, 2): 0, (4, 2): 0, (5, 3): 0}
 
 
+def test_number_series_match_only_as_they_stand(spark):
+    """A table of 100,000 numbers does not match every series of the benchmark, but holds the one that was copied into it."""
+    series = [" ".join(str(7 * i + j * j) for j in range(20)) for i in range(20)]
+    benchmark = spark.createDataFrame(list(enumerate(series)), "item_id bigint, text string")
+    numbers = " ".join(str(10 ** 6 + i) for i in range(100_000))
+    documents = table(spark, [(1, numbers, "a"), (2, f"{numbers} {series[3]} {numbers}", "a")])
+    found = decontamination.contaminated(documents, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(2, 3)]
+
+
 def test_sections_of_the_article_stay(spark):
     """The page is made up for the test."""
     page = ('<article><h2 id="related-work">Related work</h2><section id="comments"><p>On comments</p></section><div class="search-methods">'
