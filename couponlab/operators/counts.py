@@ -55,7 +55,7 @@ def group_count(batch: DataFrame, keys, name: str, weight: str | None = None) ->
     return batch.groupBy(*keys).agg(_size(weight).cast("bigint").alias(name))
 
 
-def all_group_counts(batch: DataFrame, weight: str | None = None) -> DataFrame:
+def all_group_counts(batch: DataFrame, weight: str | None = None, within: tuple[str, ...] = ()) -> DataFrame:
     """The five count tables and all key combinations from one scan and one shuffle, tagged by grouping id ``_gid``.
 
     A grouping-sets aggregation expands each row once per group and
@@ -63,10 +63,11 @@ def all_group_counts(batch: DataFrame, weight: str | None = None) -> DataFrame:
     The grouping id tells a real NULL coupon or distance from a rolled-up key.
     The result is materialised in the shared checkpoint folder: it is read by
     five joins and the maxima, and would otherwise be recomputed (with a fresh
-    scan of the batch) by each of them.
+    scan of the batch) by each of them.  Columns named by ``within``, such as a
+    day, keep their groups apart.
     """
-    sets = [list(keys) for _, keys in COUNT_GROUPS] + [list(PROFILE_KEYS)]
-    return materialise(batch.groupingSets(sets, *PROFILE_KEYS)
+    sets = [[*within, *keys] for keys in (*dict(COUNT_GROUPS).values(), PROFILE_KEYS)]
+    return materialise(batch.groupingSets(sets, *within, *PROFILE_KEYS)
                             .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")))
 
 
@@ -84,7 +85,8 @@ def _attach(df: DataFrame, counts: DataFrame, keys, *names: str) -> DataFrame:
     return df.join(renamed, cond, "inner").drop(*[f"_ck_{k}" for k in keys])
 
 
-def attach_counts(batch: DataFrame, weight: str | None = None, all_counts: DataFrame | None = None) -> DataFrame:
+def attach_counts(batch: DataFrame, weight: str | None = None, all_counts: DataFrame | None = None,
+                  within: tuple[str, ...] = ()) -> DataFrame:
     """Add the five group counts of its own groups to every row of the batch.
 
     The counts are gathered on the distinct key combinations and joined to the
@@ -92,17 +94,17 @@ def attach_counts(batch: DataFrame, weight: str | None = None, all_counts: DataF
     tables one key finer, which hold a few distances per merchant or coupon, so
     no large table is shuffled on the merchant alone.
     """
-    all_counts = all_group_counts(batch, weight) if all_counts is None else all_counts
-    keys = dict(COUNT_GROUPS)
+    all_counts = all_group_counts(batch, weight, within) if all_counts is None else all_counts
+    keys = {name: (*within, *group) for name, group in COUNT_GROUPS}
     table = {name: _count_table(all_counts, keys[name], name) for name in COUNT_COLUMNS}
     by_distance = _attach(table["merchant_distance_count"], table["merchant_count"], keys["merchant_count"], "merchant_count")
     by_coupon = _attach(table["merchant_coupon_distance_count"], table["merchant_coupon_count"],
                         keys["merchant_coupon_count"], "merchant_coupon_count")
-    combined = all_counts.where(F.col("_gid") == F.lit(_grouping_id(PROFILE_KEYS))).select(*PROFILE_KEYS)
+    combined = all_counts.where(F.col("_gid") == F.lit(_grouping_id(PROFILE_KEYS))).select(*within, *PROFILE_KEYS)
     for counts, name in ((table["user_merchant_count"], "user_merchant_count"), (by_distance, "merchant_distance_count"),
                          (by_coupon, "merchant_coupon_distance_count")):
         combined = _attach(combined, counts, keys[name], *[c for c in counts.columns if c in COUNT_COLUMNS])
-    return _attach(batch, combined, PROFILE_KEYS, *COUNT_COLUMNS)
+    return _attach(batch, combined, (*within, *PROFILE_KEYS), *COUNT_COLUMNS)
 
 
 def count_profile(batch: DataFrame) -> DataFrame:
@@ -151,3 +153,14 @@ def attach_scaled_counts(batch: DataFrame, keep_raw: bool = False) -> DataFrame:
     ]
     out = with_counts.select("*", *scaled)
     return out if keep_raw else out.drop(*COUNT_COLUMNS)
+
+
+def attach_counts_scaled_within(batch: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    """Add the scaled counts, with groups and maxima taken among the rows that share the ``within`` columns."""
+    all_counts = all_group_counts(batch, within=within)
+    largest = all_counts.groupBy(*within).agg(*[
+        F.max(F.when(F.col("_gid") == F.lit(_grouping_id(keys)), F.col("_n"))).alias(m)
+        for (_, keys), m in zip(COUNT_GROUPS, MAX_COLUMNS)])
+    counted = _attach(attach_counts(batch, all_counts=all_counts, within=within), largest, within, *MAX_COLUMNS)
+    scaled = [(F.col(c) / F.col(m)).alias(out) for c, m, out in zip(COUNT_COLUMNS, MAX_COLUMNS, SCALED_COLUMNS)]
+    return counted.select("*", *scaled).drop(*COUNT_COLUMNS, *MAX_COLUMNS)

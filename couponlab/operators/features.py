@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from couponlab.functions import indicators
 from couponlab.functions.labels import redemption_label
 from couponlab.functions.vocab import DISTANCE_BANDS, RATES, THRESHOLD_PAIRS
-from couponlab.operators.counts import SCALED_COLUMNS, attach_scaled_counts
+from couponlab.operators.counts import SCALED_COLUMNS, attach_counts_scaled_within, attach_scaled_counts
 
 BASIC_SIZE = 47
 EXTENDED_SIZE = 62
@@ -80,6 +80,11 @@ def extended_features(batch: DataFrame, label: bool = True, keys=("row_id",), ex
     return _project(attach_scaled_counts(batch), extended_columns(), keys, label, extra)
 
 
+def daily_extended_features(batch: DataFrame, keys=("row_id",), extra=()) -> DataFrame:
+    """``keys`` and 62-long ``features``, with counts taken among the receipts of the same day."""
+    return _project(attach_counts_scaled_within(batch, ("date_received",)), extended_columns(), keys, False, extra)
+
+
 FEATURE_SETS = {"basic": basic_features, "extended": extended_features}
 FEATURE_NAMES = {"basic": BASIC_NAMES, "extended": EXTENDED_NAMES}
 

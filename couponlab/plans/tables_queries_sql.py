@@ -95,23 +95,24 @@ def _list(exprs) -> str:
     return "[" + ", ".join(f"CAST({e} AS DOUBLE)" for e in exprs) + "]"
 
 
-def _counted(src: str) -> str:
-    """Window-function form of the five group counts and their scaled values."""
+def _counted(src: str, day: str = "") -> str:
+    """Window-function form of the five group counts and their scaled values, all within each ``day`` if one is named."""
+    own, whole = (f"{day}, ", f"PARTITION BY {day}") if day else ("", "")
     return f"""counted AS (
   SELECT *,
-    count(*) OVER (PARTITION BY user_id, merchant_id) AS user_merchant_count,
-    count(*) OVER (PARTITION BY merchant_id) AS merchant_count,
-    count(*) OVER (PARTITION BY merchant_id, coupon_id) AS merchant_coupon_count,
-    count(*) OVER (PARTITION BY merchant_id, coupon_id, distance) AS merchant_coupon_distance_count,
-    count(*) OVER (PARTITION BY merchant_id, distance) AS merchant_distance_count
+    count(*) OVER (PARTITION BY {own}user_id, merchant_id) AS user_merchant_count,
+    count(*) OVER (PARTITION BY {own}merchant_id) AS merchant_count,
+    count(*) OVER (PARTITION BY {own}merchant_id, coupon_id) AS merchant_coupon_count,
+    count(*) OVER (PARTITION BY {own}merchant_id, coupon_id, distance) AS merchant_coupon_distance_count,
+    count(*) OVER (PARTITION BY {own}merchant_id, distance) AS merchant_distance_count
   FROM {src}
 ), scaled AS (
   SELECT *,
-    user_merchant_count / max(user_merchant_count) OVER () AS user_merchant_scaled,
-    merchant_count / max(merchant_count) OVER () AS merchant_scaled,
-    merchant_coupon_count / max(merchant_coupon_count) OVER () AS merchant_coupon_scaled,
-    merchant_coupon_distance_count / max(merchant_coupon_distance_count) OVER () AS merchant_coupon_distance_scaled,
-    merchant_distance_count / max(merchant_distance_count) OVER () AS merchant_distance_scaled
+    user_merchant_count / max(user_merchant_count) OVER ({whole}) AS user_merchant_scaled,
+    merchant_count / max(merchant_count) OVER ({whole}) AS merchant_scaled,
+    merchant_coupon_count / max(merchant_coupon_count) OVER ({whole}) AS merchant_coupon_scaled,
+    merchant_coupon_distance_count / max(merchant_coupon_distance_count) OVER ({whole}) AS merchant_coupon_distance_scaled,
+    merchant_distance_count / max(merchant_distance_count) OVER ({whole}) AS merchant_distance_scaled
   FROM counted
 )"""
 
@@ -218,6 +219,8 @@ SCORING_BASIC_FEATURES_SQL = (_with(TYPED_SCORING_CTE, _SCORED_CTE)
                               + f"SELECT row_id, {_list(_BASIC)} AS features FROM scored")
 SCORING_EXTENDED_FEATURES_SQL = (_with(TYPED_SCORING_CTE, _SCORED_CTE, _counted("scored"))
                                  + f"SELECT row_id, {_list(_EXTENDED)} AS features FROM scaled")
+DAILY_EXTENDED_FEATURES_SQL = (_with(TYPED_SCORING_CTE, _SCORED_CTE, _counted("scored", "date_received"))
+                               + f"SELECT row_id, {_list(_EXTENDED)} AS features FROM scaled")
 
 USE_DATE_PROFILE_SQL = _with(TYPED_OFFLINE_CTE) + """
 SELECT count(date_used) AS n_used, count(*) - count(date_used) AS n_unused FROM typed_offline"""

@@ -162,6 +162,21 @@ def test_stream_scores_exactly_once(spark, tiny_dir):
     assert_same(spark.read.parquet(out), tiny_dir, msql.FIXED_LOGISTIC_SCORES_SQL)
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_streamed_days_are_corrected_by_late_receipts(spark, request, folder):
+    tables_dir, base = request.getfixturevalue(folder), _fresh()
+    raw = tables.read_table(spark, tables_dir, schemas.SCORING_TABLE)
+    landing, out, ckpt = f"{base}/in", f"{base}/features", f"{base}/ckpt"
+
+    def run():
+        return streams.daily_extended_features(spark, landing, out, ckpt, files_per_batch=1)
+
+    raw.where("row_id is null").coalesce(1).write.mode("append").parquet(landing)
+    _arrive(spark, raw.where("row_id is not null"), "row_id", landing, run)
+    streams.run_available(run())
+    assert_same(streams.read_daily_features(spark, out), tables_dir, sql.DAILY_EXTENDED_FEATURES_SQL)
+
+
 def test_score_and_metric_writers_round_trip(spark):
     base = _fresh()
     scored = spark.createDataFrame([(1, 0.25, 1), (2, 0.75, 0)], "row_id long, probability double, label int")
