@@ -1,9 +1,10 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Elements that never hold an article's text (menus, footers, forms, scripts and
-the like) are recognised by tag, role or class name.  For all other containers
-the hash of their text is counted per host; a container whose content recurs on
-many pages of a host belongs to the site's template and is deleted.
+the like) are recognised by tag, role or class name.  What a site writes in its
+own way is found by comparison: the subtree of every block element is hashed and
+counted per host, and a subtree that recurs on many pages of a host belongs to the
+site's template and is deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponlab.session import work_dir
+from couponlab.llm.storage import stored
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<([!?])[^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -48,32 +49,49 @@ MAIN = {"article", "main"}
 
 @dataclass
 class Block:
-    """Text of one block, the containers around it and whether it lies in the main element."""
+    """Text of one block, the elements around it and whether it lies in the main element."""
 
     text: str
     around: tuple[int, ...]
     main: bool
 
 
+@dataclass
+class Element:
+    """A block element that is being read or was read, with what identifies its subtree."""
+
+    tag: str
+    number: int
+    skipped: bool
+    parts: list[str] = field(default_factory=list)
+
+
 @dataclass
 class Page:
-    """Blocks that may be article text, and the hash of each container's text."""
+    """Blocks that may be article text, and tag and hash of every block element's subtree."""
 
     blocks: list[Block] = field(default_factory=list)
+    subtrees: dict[int, tuple[str, int]] = field(default_factory=dict)
 
     def kept(self) -> list[Block]:
         """Blocks of the main element, or of the whole page if it has none."""
         return [b for b in self.blocks if b.main] or self.blocks
 
-    def containers(self) -> dict[int, int]:
-        """Hash of each container below the page's main text; one with half of the text is no template."""
-        inside: dict[int, list[str]] = {}
+    def deletable(self) -> dict[int, int]:
+        """Hashes of the subtrees that may be deleted from the kept blocks.
+
+        A subtree with half of the text is no template.  Within the main element
+        only containers count, since articles of a site also share sentences.
+        """
+        size: dict[int, int] = {}
         kept = self.kept()
         for block in kept:
             for number in block.around:
-                inside.setdefault(number, []).append(block.text)
+                size[number] = size.get(number, 0) + len(block.text)
         half = sum(len(b.text) for b in kept) / 2
-        return {n: xxhash.xxh64_intdigest("\n".join(t)) - (1 << 63) for n, t in inside.items() if sum(map(len, t)) < half}
+        main = any(b.main for b in kept)
+        return {n: self.subtrees[n][1] for n, held in size.items()
+                if held < half and (not main or self.subtrees[n][0] in CONTAINERS)}
 
 
 def marked(tag: str, attributes: str, inside: bool) -> bool:
@@ -96,23 +114,29 @@ def marked(tag: str, attributes: str, inside: bool) -> bool:
 
 
 def read_page(source: str | None) -> Page:
-    """Blocks of a page.  Unclosed and crossing tags are tolerated; a tag cut off at the end is dropped."""
+    """Blocks and subtrees of a page.  Unclosed and crossing tags are tolerated; a tag cut off at the end is dropped."""
     page, stack, words = Page(), [], []
     source, at, outside, main, number = source or "", 0, 0, 0, 0
 
     def close() -> None:
         text = " ".join("".join(words).split())
         words.clear()
+        if text and stack:
+            stack[-1].parts.append(text)
         if text and not outside:
-            page.blocks.append(Block(text, tuple(n for _, n, _ in stack if n), main > 0))
+            page.blocks.append(Block(text, tuple(e.number for e in stack), main > 0))
 
     def pop() -> None:
         nonlocal outside, main
-        tag, _, skipped = stack.pop()
-        outside, main = outside - skipped, main - (tag in MAIN)
+        element = stack.pop()
+        outside, main = outside - element.skipped, main - (element.tag in MAIN)
+        digest = xxhash.xxh64_intdigest("\n".join((element.tag, *element.parts)))
+        page.subtrees[element.number] = element.tag, digest - (1 << 63)
+        if stack:
+            stack[-1].parts.append(f"<{digest:x}>")
 
     while found := MARKUP.search(source, at):
-        if found.start() > at and not outside:
+        if found.start() > at:
             words.append(html.unescape(source[at:found.start()]))
         at = found.end()
         tag = (found[3] or "").lower()
@@ -123,8 +147,8 @@ def read_page(source: str | None) -> Page:
         elif tag == "br":
             words.append(" ")
         if found[2]:
-            if any(t == tag for t, _, _ in stack):
-                while stack[-1][0] != tag:
+            if any(e.tag == tag for e in stack):
+                while stack[-1].tag != tag:
                     pop()
                 pop()
         elif tag in RAW:
@@ -132,28 +156,38 @@ def read_page(source: str | None) -> Page:
             at = end.end() if end else len(source)
         elif tag not in VOID and not found[4].rstrip().endswith("/") and (
                 (skipped := marked(tag, found[4], main > 0)) or tag in BLOCKS):
-            if stack and stack[-1][0] == "p" and tag in BLOCKS:
+            if skipped:
+                close()
+            if stack and stack[-1].tag == "p" and tag in BLOCKS:
                 pop()
-            number += tag in CONTAINERS
-            stack.append((tag, number if tag in CONTAINERS else 0, skipped))
+            number += 1
+            stack.append(Element(tag, number, skipped))
             outside, main = outside + skipped, main + (tag in MAIN)
-    if not outside:
-        words.append(html.unescape(source[at:]))
+    words.append(html.unescape(source[at:]))
     close()
+    while stack:
+        pop()
     return page
 
 
 def template_parts(pages: DataFrame, least: int) -> DataFrame:
-    """Containers that recur on ``least`` pages of their host: page_id, parts (hashes)."""
+    """Subtrees that recur on ``least`` pages of their host, for pages that may lose them: page_id, parts (hashes).
+
+    All subtrees of a page count once, also those beside its main element.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for page, host, source in zip(batch["page_id"], batch["host"], batch["html"]):
-                if parts := list(set(read_page(source).containers().values())):
-                    yield pd.DataFrame({"page_id": page, "host": host, "part": parts})
+            rows = []
+            for page_id, host, source in zip(batch["page_id"], batch["host"], batch["html"]):
+                page = read_page(source)
+                own = set(page.deletable().values())
+                rows += [(page_id, host, part, part in own) for part in {part for _, part in page.subtrees.values()}]
+            yield pd.DataFrame(rows, columns=["page_id", "host", "part", "deletable"])
 
-    parts = pages.where("host != ''").mapInPandas(run, "page_id bigint, host string, part bigint")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    parts = stored(pages.where("host != ''").mapInPandas(run, f"page_id {kind}, host string, part bigint, deletable boolean"), "subtrees")
     recurring = parts.groupBy("host", "part").count().where(F.col("count") >= least).select("host", "part")
-    return parts.join(recurring, ["host", "part"]).groupBy("page_id").agg(F.collect_set("part").alias("parts"))
+    return parts.where("deletable").join(recurring, ["host", "part"]).groupBy("page_id").agg(F.collect_set("part").alias("parts"))
 
 
 def main_texts(pages: DataFrame, least: int = 5) -> DataFrame:
@@ -161,9 +195,10 @@ def main_texts(pages: DataFrame, least: int = 5) -> DataFrame:
 
     Blocks keep their order, with white space reduced to single spaces, and are
     joined by empty lines.  A page with an ``article`` or ``main`` element is
-    read from there.  Paragraphs and headings are never deleted by themselves,
-    since sites also repeat sentences within articles; nor is a container with
-    half of the page's text, so mirrored articles stay.
+    read from there, and paragraphs and headings are never deleted from it by
+    themselves, since sites also repeat sentences within articles.  Other pages
+    lose every subtree that recurs on ``least`` pages of their host.  A subtree with
+    half of the page's text stays, and so do mirrored articles.
 
     Null and empty pages, and pages without text, give an empty text.  A null
     url has no host to compare with.  Rows that repeat a page_id count as pages
@@ -172,9 +207,7 @@ def main_texts(pages: DataFrame, least: int = 5) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     own = pages.select("page_id", "url", "html")
-    path = f"{work_dir(pages.sparkSession, 'templates')}/parts"
-    template_parts(own.select("page_id", host.alias("host"), "html"), least).write.parquet(path)
-    parts = pages.sparkSession.read.parquet(path)
+    parts = stored(template_parts(own.select("page_id", host.alias("host"), "html"), least), "templates")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -182,7 +215,7 @@ def main_texts(pages: DataFrame, least: int = 5) -> DataFrame:
             for source, known in zip(batch["html"], batch["parts"]):
                 page = read_page(source)
                 known = set(known) if known is not None else set()
-                gone = {n for n, part in page.containers().items() if part in known} if known else known
+                gone = {n for n, part in page.deletable().items() if part in known} if known else known
                 texts.append("\n\n".join(b.text for b in page.kept() if not gone.intersection(b.around)))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": pd.Series(texts, dtype=object)})
 

@@ -376,3 +376,16 @@ def test_pipeline_judges_rows_without_or_with_shared_ids(spark, tmp_path):
     assert {(r["doc_id"], r["text"]) for r in left.collect() if r["doc_id"] is None or r["doc_id"] < 100} == {(None, clean), (7, clean), (8, clean + "8")}
     mixed = corpus_pipeline.mix_sources(spark, table(spark, [(None, f"{words(i, 9)}", "a") for i in range(40)]), str(tmp_path)).collect()
     assert 50 <= len(mixed) <= 70 and {r["doc_id"] for r in mixed} == {None} and len({r["text"] for r in mixed}) == 40
+
+
+def test_repeated_subtrees_of_a_site_without_main_elements_go(spark):
+    """The pages are made up for the test: no tag or class tells what belongs to the site."""
+    page = ('<body><div class="a1"><p>Vorpal Times</p><ul><li>Home<li>World</ul></div><div class="a2"><h2>Story {n}</h2><p>It was day {n} of the {m}.</p>'
+            '<p>More of it will follow on another day.</p></div><p>Call us any time</p><div><div>All rights</div><p>Page {n}</p></div></body>')
+    rows = [(n, "http://h.example/p", page.format(n=n, m="long summer " * n)) for n in range(3, 12)]
+    rows += [(20, "http://few.example/", page.format(n=1, m="winter")), (21, None, page.format(n=1, m="winter")), (22, "http://h.example/", None)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.main_texts(table).collect()}
+    assert found[3] == "Story 3\n\nIt was day 3 of the long summer long summer long summer .\n\nPage 3"
+    assert found[20] == found[21] and found[20].startswith("Vorpal Times\n\nHome\n\nWorld\n\nStory 1") and found[22] == ""
+    assert page_text.main_texts(table.limit(0)).count() == 0
