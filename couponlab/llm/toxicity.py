@@ -4,9 +4,9 @@ Terms are the beginnings of words (three to eight letters), so inflected forms
 share terms.  A bounded sample of labelled documents picks the terms that mark
 toxic texts and serves as the examples.  Document frequencies come from every
 document of the corpus.  Similarity is the exact cosine of TF-IDF vectors over
-these terms, found through an inverted index of example blocks that keeps each
-term's largest weight per block: a block whose best possible similarity is below
-that of the neighbours found so far is skipped.
+these terms, found through an inverted index: each term lists the examples that
+hold it, in blocks with the largest weight of each.  A block whose best possible
+similarity is below that of the neighbours found so far is skipped.
 """
 
 from __future__ import annotations
@@ -110,45 +110,62 @@ def term_hits(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF rows in blocks, with each term's largest weight per block."""
+    """Inverted index of labelled examples as unit TF-IDF vectors.
+
+    Each term has a list of postings (example and weight) in the order of the
+    examples, which are numbered in blocks of ``BLOCK``.  ``first`` tells where a
+    term's postings of a block start, and ``highest`` the largest weight among them.
+    """
 
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    blocks: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
+    first: np.ndarray
     highest: np.ndarray
     base: float
 
     @staticmethod
     def build(hits: list, idf: np.ndarray, base: float) -> ExampleIndex:
         """``hits``: (doc_id, label, terms, counts) of examples that hold a term."""
-        rows = np.zeros((len(hits), len(idf)), np.float32)
-        for row, (_, _, terms, counts) in zip(rows, hits):
-            row[terms] = (1 + np.log(counts)) * idf[terms]
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-        order = np.lexsort([[h[0] for h in hits], rows.argmax(axis=1)]) if hits else np.array([], int)
-        padded = -(-len(hits) // BLOCK) * BLOCK
-        blocks = np.zeros((padded, len(idf)), np.float32)
-        blocks[:len(hits)] = rows[order]
-        blocks = blocks.reshape(padded // BLOCK, BLOCK, len(idf))
-        fill = lambda values, rest: np.r_[np.array(values)[order], np.full(padded - len(hits), rest)] if hits else np.array([])
-        return ExampleIndex(idf, fill([h[0] for h in hits], -1), fill([h[1] for h in hits], 0), blocks,
-                            blocks.max(axis=1) if hits else np.zeros((0, len(idf)), np.float32), base)
+        vectors = []
+        for _, _, terms, counts in hits:
+            weights = (1 + np.log(counts)) * idf[terms]
+            vectors.append((np.asarray(terms), weights / np.linalg.norm(weights)))
+        # Examples with the same strongest term share blocks, so other blocks have low bounds for it.
+        order = sorted(range(len(hits)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], hits[i][0]))
+        blocks = -(-len(hits) // BLOCK)
+        terms = np.concatenate([vectors[i][0] for i in order]) if hits else np.array([], int)
+        weights = np.concatenate([vectors[i][1] for i in order]) if hits else np.array([])
+        examples = np.repeat(np.arange(len(hits)), [len(vectors[i][0]) for i in order])
+        highest = np.zeros((len(idf), blocks))
+        np.maximum.at(highest, (terms, examples // BLOCK), weights)
+        by_term = np.lexsort([examples, terms])
+        sizes = np.bincount(terms * blocks + examples // BLOCK, minlength=len(idf) * blocks)
+        return ExampleIndex(idf, np.array([hits[i][0] for i in order]), np.array([hits[i][1] for i in order]), examples[by_term],
+                            weights[by_term], np.concatenate([[0], np.cumsum(sizes)]).astype(int), highest, base)
+
+    def similarities(self, blocks: np.ndarray, terms: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Examples of some blocks that share a term with the query, and their cosines, from the postings."""
+        lists = (terms[:, None] * self.highest.shape[1] + blocks).ravel()
+        starts, sizes = self.first[lists], self.first[lists + 1] - self.first[lists]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
+        found, place = np.unique(self.examples[at], return_inverse=True)
+        return found, np.bincount(place, self.weights[at] * np.repeat(np.repeat(query, len(blocks)), sizes), len(found))
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the ``k`` nearest examples with a shared term; ties go to smaller ids."""
-        query = ((1 + np.log(counts)) * self.idf[terms]).astype(np.float32)
+        query = (1 + np.log(counts)) * self.idf[terms]
         query /= np.linalg.norm(query)
-        bound = self.highest[:, terms] @ query
+        bound = query @ self.highest[terms]
         order = np.argsort(-bound, kind="stable")
-        places, sims, at, step = np.array([], int), np.array([], np.float32), 0, 2
-        while at < len(order) and bound[order[at]] > 0:
-            if len(sims) >= k and bound[order[at]] + 1e-5 < sims[k - 1]:
-                break
-            some = order[at:at + step]
-            exact = (self.blocks[some][:, :, terms] @ query).ravel()
-            spots = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            places, sims = np.r_[places, spots[exact > 0]], np.r_[sims, exact[exact > 0]]
+        order = order[:np.count_nonzero(bound)]
+        places, sims, at, step = np.array([], int), np.array([]), 0, 2
+        while at < len(order) and (len(sims) < k or bound[order[at]] + 1e-5 >= sims[k - 1]):
+            found, exact = self.similarities(order[at:at + step], terms, query)
+            places, sims = np.r_[places, found], np.r_[sims, exact]
             best = np.lexsort([self.ids[places], -np.round(sims, 5)])[:k]
             places, sims, at, step = places[best], sims[best], at + step, step * 2
         return places, sims
