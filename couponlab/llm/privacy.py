@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from couponlab.llm.near_texts import near_copies
 from couponlab.llm.storage import small_side, stored
 from couponlab.session import materialise
 
@@ -80,12 +81,20 @@ def revealing_terms(texts: DataFrame, values: DataFrame, threshold: float, toget
     A term reveals a value if their pointwise mutual information over documents,
     divided by the information of the value, reaches ``threshold``.  It is 1 if
     the term never occurs without the value.  The two must share ``together``
-    documents, since a single meeting says nothing.
+    documents, since a single meeting says nothing.  For the same reason near
+    copies count as one document: all their words go together.
     """
-    total = float(max(texts.count(), 1))
-    words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    def shared_values(held: DataFrame) -> DataFrame:
+        return held.groupBy("value").agg(F.count("*").alias("value_docs")).where(F.col("value_docs") >= together)
+
     held = values.select("row", "value").distinct()
-    with_value = held.groupBy("value").agg(F.count("*").alias("value_docs")).where(F.col("value_docs") >= together)
+    sharing = stored(held.join(shared_values(held), "value").select("row").distinct(), "sharing")
+    copies = stored(near_copies(texts.join(sharing, "row", "left_semi")), "copies")
+    held = held.join(copies, "row", "left_anti")
+    total = float(max(texts.count() - copies.count(), 1))
+    all_words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = all_words.join(copies, "row", "left_anti")
+    with_value = shared_values(held)
     # A term in more documents than this cannot reach the threshold, even if it is in all those of the value.
     most = F.col("value_docs") * F.pow(F.lit(total) / F.col("value_docs"), F.lit(1 - threshold)) + 1e-6
     repeated = materialise(held.join(with_value, "value").withColumn("most", most))
@@ -97,7 +106,7 @@ def revealing_terms(texts: DataFrame, values: DataFrame, threshold: float, toget
     surprise = -F.log(F.col("value_docs") / F.lit(total))
     revealed = F.when(surprise > 0, 1 + F.log(F.col("both") / F.col("term_docs")) / surprise).otherwise(0.0)
     telling = stored(pairs.join(with_term, "term").where(revealed >= threshold).select("term").distinct(), "telling")
-    return words.join(small_side(telling), "term").groupBy("row").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    return all_words.join(small_side(telling), "term").groupBy("row").agg(F.sort_array(F.collect_list("term")).alias("terms"))
 
 
 def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -125,7 +134,7 @@ def sanitise(documents: DataFrame, threshold: float = 0.9, together: int = 2) ->
     span of their own.
 
     Null texts count as empty.  Rows that repeat a doc_id and text get the same
-    result and count once as evidence.  Extra columns are ignored, and an empty
+    result and count once as evidence, and so do near copies.  Extra columns are ignored, and an empty
     table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))

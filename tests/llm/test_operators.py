@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from couponlab.llm import (decontamination, licences, mixing, page_text, privacy, queries, repeats, simhash, sketches,
+from couponlab.llm import (decontamination, licences, mixing, near_texts, page_text, privacy, queries, repeats, simhash, sketches,
                            token_files, toxicity)
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, size int, place int, score double"
@@ -294,13 +294,13 @@ import vorpal
 
 
 def test_revealing_terms_are_sanitised_everywhere(spark):
-    """The people and the number are made up for the test."""
-    far = " and so on with somebody" * 10
-    rows = [(i, f"Please call +49 30 1234567 today{far}, says Bo Zebulon. Ask Zebulon, case x{i}", "a") for i in range(6)]
+    """The people and the number are made up for the test.  The six texts share few shingles, so each is evidence."""
+    far = [" and so on with somebody" * 10 + "".join(f" x{i} ask" for _ in range(60)) + "".join(f" and x{i} today x{i + k}" for k in range(9)) for i in range(6)]
+    rows = [(i, f"Please call +49 30 1234567 today{far[i]}, says Bo Zebulon. Ask Zebulon, case x{i}", "a") for i in range(6)]
     rows += [(i, f"Please call somebody today and says so on with: ask, case x{i}", "a") for i in range(10, 400)]
     rows += [(500, "Nobody but ZEBULON was there", "a")]
     found = {r["doc_id"]: r["sanitised"] for r in privacy.sanitise(table(spark, rows), threshold=0.9).collect()}
-    assert found[1] == f"Please call [PHONE] today{far}, says [NAME] [NAME]. Ask [NAME], case x1"
+    assert found[1] == f"Please call [PHONE] today{far[1]}, says [NAME] [NAME]. Ask [NAME], case x1"
     assert found[500] == "Nobody but [NAME] was there" and found[12] == rows[8][1]
 
 
@@ -389,3 +389,35 @@ def test_repeated_subtrees_of_a_site_without_main_elements_go(spark):
     assert found[3] == "Story 3\n\nIt was day 3 of the long summer long summer long summer .\n\nPage 3"
     assert found[20] == found[21] and found[20].startswith("Vorpal Times\n\nHome\n\nWorld\n\nStory 1") and found[22] == ""
     assert page_text.main_texts(table.limit(0)).count() == 0
+
+
+def test_ordinary_words_of_near_copies_stay(spark):
+    """The number and the people are made up for the test.  Ten copies of one text differ in a word and share its rare words."""
+    letter = "The wobbly gazebo beside the turnpike was painted " + " ".join(f"shade{chr(97 + i)}" for i in range(20)) + " by hand, call +49 30 7654321"
+    rows = [(i, f"{letter} now{i}", "a") for i in range(10)]
+    rows += [(i, f"Case {i}: ask {who} at +49 30 1111111 about {what}", "a") for i, (who, what) in enumerate(
+        [("Zebulon", "the old roof"), ("our Zebulon", "a new car"), ("only Zebulon", "more fish")], 20)]
+    rows += [(i, f"In case {i} nobody had anything to ask about", "a") for i in range(100, 300)]
+    found = {r["doc_id"]: r["sanitised"] for r in privacy.sanitise(table(spark, rows)).collect()}
+    assert found[4] == rows[4][1].replace("+49 30 7654321", "[PHONE]")
+    assert found[20] == "Case 20: ask [NAME] at [PHONE] about the old roof"
+
+
+def test_near_copies_equal_all_pairs(spark):
+    """Every group keeps a row, and a row is a copy if and only if a smaller row is near it."""
+    draw = random.Random(8)
+    texts = []
+    for _ in range(12):
+        base = draw.choices([f"w{i}" for i in range(400)], k=draw.randint(4, 90))
+        for _ in range(draw.randint(1, 5)):
+            texts.append(" ".join(base[:-1] + [draw.choice([base[-1], "other"])]))
+    texts += ["", " ", "one", "one"]
+
+    def shingles(text):
+        parts = text.split()
+        return {tuple(parts[i:i + 5]) for i in range(max(len(parts) - 4, 1))} if parts else set()
+
+    sets = [shingles(t) for t in texts]
+    want = {j for i, j in combinations(range(len(texts)), 2) if sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    found = near_texts.near_copies(spark.createDataFrame(list(enumerate(texts)), "row long, text string"))
+    assert {r["row"] for r in found.collect()} == want
