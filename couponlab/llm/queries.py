@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlab.llm import (decontamination, importance, mixing, page_text, piece_encoding, privacy, repeats, simhash, sketches,
@@ -68,7 +68,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and the words that reveal it in every document."""
     found = privacy.sanitise(read_table(spark, tables_dir, "documents"))
-    counts = {k: F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, k in enumerate(privacy.KINDS)}
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = {name: count(kind) for kind, name in enumerate(privacy.KINDS)}
     values = F.filter("spans", lambda s: s["kind"] < len(privacy.PATTERNS))
     return found.select("doc_id", *[c.alias(f"n_{k}") for k, c in counts.items()],
                         F.sha2(privacy.as_text(values), 256).alias("base_sha256"), privacy.as_text(F.col("spans")).alias("spans"),

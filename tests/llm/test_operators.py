@@ -421,3 +421,11 @@ def test_near_copies_equal_all_pairs(spark):
     want = {j for i, j in combinations(range(len(texts)), 2) if sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
     found = near_texts.near_copies(spark.createDataFrame(list(enumerate(texts)), "row long, text string"))
     assert {r["row"] for r in found.collect()} == want
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """The addresses and numbers are made up for the test."""
+    rows = [(1, "a@b.org c@d.org e@f.org 10.0.0.1 +49 30 1234567", "a"), (2, "10.0.0.2 10.0.0.3, 4111 1111 1111 1111", "a"), (3, None, "a")]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"], r["n_term"]) for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    assert found == {1: (3, 1, 0, 1, 0), 2: (0, 2, 1, 0, 0), 3: (0, 0, 0, 0, 0)}
