@@ -4,15 +4,16 @@ Counts are taken within one batch of rows (a training window, a hold-out or a
 scoring set), repeats included, with NULL coupon or distance forming their own
 group (NULL keys match each other).
 
-Plan shape: all five count tables come from one grouping-sets aggregation (one
-scan of the batch, one shuffle) with map-side partial aggregation, so a hot
-merchant is pre-aggregated before any shuffle; each table is attached by a
-null-safe equi-join on the group's own keys.  With
-adaptive execution the small merchant-level tables become broadcast joins once
-their real size is known, and skewed partitions of the large ones are split.
-No merchant-wide window, no join on merchant alone (which would pair every
-user of a merchant with every coupon of it), and no cross join: the batch
-maxima used for scaling are one-row scalar subqueries.
+Plan shape: the batch is counted by (user, merchant) and by (merchant, coupon,
+distance) in one scan and one shuffle, with map-side partial aggregation, so a
+hot merchant is pre-aggregated before any shuffle.  The
+groups that no longer tell users apart are few, and the three wider counts are
+sums over them.  Each row then gets its counts by two null-safe equi-joins.
+With adaptive execution small tables become broadcast joins once their real
+size is known, and skewed partitions of large ones are split.  No merchant-wide
+window, no join on merchant alone (which would pair every user of a merchant
+with every coupon of it), and no cross join: the batch maxima used for scaling
+are one-row scalar subqueries.
 """
 
 from __future__ import annotations
@@ -55,25 +56,25 @@ def group_count(batch: DataFrame, keys, name: str, weight: str | None = None) ->
     return batch.groupBy(*keys).agg(_size(weight).cast("bigint").alias(name))
 
 
-def all_group_counts(batch: DataFrame, weight: str | None = None, within: tuple[str, ...] = ()) -> DataFrame:
-    """The five count tables and all key combinations from one scan and one shuffle, tagged by grouping id ``_gid``.
+def all_group_counts(batch: DataFrame, weight: str | None = None, within: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The count table of each of ``COUNT_GROUPS``, by count column.
 
-    A grouping-sets aggregation expands each row once per group and
-    pre-aggregates map-side, so a hot merchant is combined before the shuffle.
-    The grouping id tells a real NULL coupon or distance from a rolled-up key.
-    The result is materialised in the shared checkpoint folder: it is read by
-    five joins and the maxima, and would otherwise be recomputed (with a fresh
-    scan of the batch) by each of them.  Columns named by ``within``, such as a
-    day, keep their groups apart.
+    A grouping-sets aggregation counts users and offers of a merchant in one
+    scan; its grouping id tells a real NULL coupon or distance from a rolled-up
+    key.  The result is materialised in the shared checkpoint folder, since
+    joins and maxima read it several times.  Columns named by ``within``, such
+    as a day, keep their groups apart.
     """
-    sets = [[*within, *keys] for keys in (*dict(COUNT_GROUPS).values(), PROFILE_KEYS)]
-    return materialise(batch.groupingSets(sets, *within, *PROFILE_KEYS)
-                            .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")))
-
-
-def _count_table(all_counts: DataFrame, keys, name: str) -> DataFrame:
-    return (all_counts.where(F.col("_gid") == F.lit(_grouping_id(keys)))
-                      .select(*keys, F.col("_n").alias(name)))
+    user, offer = "user_merchant_count", "merchant_coupon_distance_count"
+    groups = dict(COUNT_GROUPS)
+    counted = materialise(batch.groupingSets([[*within, *groups[name]] for name in (user, offer)], *within, *PROFILE_KEYS)
+                          .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")))
+    found = {name: counted.where(F.col("_gid") == F.lit(_grouping_id(groups[name])))
+                          .select(*within, *groups[name], F.col("_n").alias(name)) for name in (user, offer)}
+    for name in COUNT_COLUMNS:
+        if name not in found:
+            found[name] = group_count(found[offer], (*within, *groups[name]), name, weight=offer)
+    return found
 
 
 def _attach(df: DataFrame, counts: DataFrame, keys, *names: str) -> DataFrame:
@@ -85,26 +86,27 @@ def _attach(df: DataFrame, counts: DataFrame, keys, *names: str) -> DataFrame:
     return df.join(renamed, cond, "inner").drop(*[f"_ck_{k}" for k in keys])
 
 
-def attach_counts(batch: DataFrame, weight: str | None = None, all_counts: DataFrame | None = None,
-                  within: tuple[str, ...] = ()) -> DataFrame:
-    """Add the five group counts of its own groups to every row of the batch.
+def attach_counts(batch: DataFrame, weight: str | None = None, within: tuple[str, ...] = ()) -> DataFrame:
+    """Add the five group counts of its own groups to every row of the batch."""
+    return _join_counts(batch, all_group_counts(batch, weight, within), within)
+
 
-    The counts are gathered on the distinct key combinations and joined to the
-    batch once, on all four keys.  Counts of wider groups first join the count
-    tables one key finer, which hold a few distances per merchant or coupon, so
-    no large table is shuffled on the merchant alone.
+def _join_counts(batch: DataFrame, table: dict[str, DataFrame], within: tuple[str, ...] = ()) -> DataFrame:
+    """Join the count tables to the batch, once on the offer and once on the user.
+
+    Counts of wider groups first join the count tables one key finer, which hold
+    a few distances per merchant or coupon, so no large table is shuffled on the
+    merchant alone.
     """
-    all_counts = all_group_counts(batch, weight, within) if all_counts is None else all_counts
     keys = {name: (*within, *group) for name, group in COUNT_GROUPS}
-    table = {name: _count_table(all_counts, keys[name], name) for name in COUNT_COLUMNS}
     by_distance = _attach(table["merchant_distance_count"], table["merchant_count"], keys["merchant_count"], "merchant_count")
-    by_coupon = _attach(table["merchant_coupon_distance_count"], table["merchant_coupon_count"],
-                        keys["merchant_coupon_count"], "merchant_coupon_count")
-    combined = all_counts.where(F.col("_gid") == F.lit(_grouping_id(PROFILE_KEYS))).select(*within, *PROFILE_KEYS)
-    for counts, name in ((table["user_merchant_count"], "user_merchant_count"), (by_distance, "merchant_distance_count"),
-                         (by_coupon, "merchant_coupon_distance_count")):
-        combined = _attach(combined, counts, keys[name], *[c for c in counts.columns if c in COUNT_COLUMNS])
-    return _attach(batch, combined, (*within, *PROFILE_KEYS), *COUNT_COLUMNS)
+    offers = table["merchant_coupon_distance_count"]
+    for counts, name in ((table["merchant_coupon_count"], "merchant_coupon_count"), (by_distance, "merchant_distance_count")):
+        offers = _attach(offers, counts, keys[name], *[c for c in counts.columns if c in COUNT_COLUMNS])
+    users = table["user_merchant_count"]
+    out = _attach(batch, offers, keys["merchant_coupon_distance_count"], *[c for c in offers.columns if c in COUNT_COLUMNS])
+    out = _attach(out, users, keys["user_merchant_count"], "user_merchant_count")
+    return out.select(*batch.columns, *COUNT_COLUMNS)
 
 
 def count_profile(batch: DataFrame) -> DataFrame:
@@ -117,25 +119,15 @@ def count_profile(batch: DataFrame) -> DataFrame:
     return attach_counts(profile, weight="n_rows")
 
 
-def maxima_columns(batch: DataFrame, all_counts: DataFrame | None = None) -> list[Column]:
-    """The batch maximum of each count, in feature order, from one scalar subquery.
-
-    The subquery yields a single row holding an array of the five maxima, so
-    it is computed once per query and broadcast as a value.
-    """
-    all_counts = all_group_counts(batch) if all_counts is None else all_counts
-    per_group = [F.max(F.when(F.col("_gid") == F.lit(_grouping_id(keys)), F.col("_n")))
-                 for _, keys in COUNT_GROUPS]
-    packed = all_counts.agg(F.array(*per_group).alias("m")).scalar()
-    return [packed[i] for i in range(len(COUNT_GROUPS))]
+def maxima_columns(table: dict[str, DataFrame]) -> list[Column]:
+    """The batch maximum of each count, in feature order, as one-row scalar subqueries."""
+    return [table[name].agg(F.max(name)).scalar() for name in COUNT_COLUMNS]
 
 
 def count_maxima(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """One row with the largest group of each count; NULLs for an empty batch."""
-    all_counts = all_group_counts(batch)
-    cols = [F.max(F.when(F.col("_gid") == F.lit(_grouping_id(keys)), F.col("_n"))).cast("bigint").alias(m)
-            for (_, keys), m in zip(COUNT_GROUPS, MAX_COLUMNS)]
-    return all_counts.agg(*cols)
+    maxima = maxima_columns(all_group_counts(batch))
+    return spark.range(1).select(*[m.alias(name) for m, name in zip(maxima, MAX_COLUMNS)])
 
 
 def attach_scaled_counts(batch: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -144,23 +136,20 @@ def attach_scaled_counts(batch: DataFrame, keep_raw: bool = False) -> DataFrame:
     Counts and maxima are taken within ``batch`` itself, so a row's scaled
     values depend on the batch it is scored in.
     """
-    all_counts = all_group_counts(batch)
-    with_counts = attach_counts(batch, all_counts=all_counts)
-    maxima = maxima_columns(batch, all_counts)
+    table = all_group_counts(batch)
     scaled = [
         (F.col(name) / m.cast("double")).alias(out)
-        for name, m, out in zip(COUNT_COLUMNS, maxima, SCALED_COLUMNS)
+        for name, m, out in zip(COUNT_COLUMNS, maxima_columns(table), SCALED_COLUMNS)
     ]
-    out = with_counts.select("*", *scaled)
+    out = _join_counts(batch, table).select("*", *scaled)
     return out if keep_raw else out.drop(*COUNT_COLUMNS)
 
 
 def attach_counts_scaled_within(batch: DataFrame, within: tuple[str, ...]) -> DataFrame:
     """Add the scaled counts, with groups and maxima taken among the rows that share the ``within`` columns."""
-    all_counts = all_group_counts(batch, within=within)
-    largest = all_counts.groupBy(*within).agg(*[
-        F.max(F.when(F.col("_gid") == F.lit(_grouping_id(keys)), F.col("_n"))).alias(m)
-        for (_, keys), m in zip(COUNT_GROUPS, MAX_COLUMNS)])
-    counted = _attach(attach_counts(batch, all_counts=all_counts, within=within), largest, within, *MAX_COLUMNS)
+    table = all_group_counts(batch, within=within)
+    counted = _join_counts(batch, table, within)
+    for name, largest in zip(COUNT_COLUMNS, MAX_COLUMNS):
+        counted = _attach(counted, table[name].groupBy(*within).agg(F.max(name).alias(largest)), within, largest)
     scaled = [(F.col(c) / F.col(m)).alias(out) for c, m, out in zip(COUNT_COLUMNS, MAX_COLUMNS, SCALED_COLUMNS)]
     return counted.select("*", *scaled).drop(*COUNT_COLUMNS, *MAX_COLUMNS)

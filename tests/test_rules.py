@@ -154,3 +154,13 @@ def test_feature_rows_independent_of_partitioning(spark):
 def test_dates_are_real_days(spark):
     typed = tables.typed_offline_history(_raw(spark, [_ok(1, date_received="20160229")]))
     assert typed.first()["date_received"] == dt.date(2016, 2, 29)
+
+
+def test_group_counts_keep_users_and_offers_apart(spark):
+    # 40 users with 40 coupons of one merchant: 80 groups are stored, not one per receipt.
+    rows = [(u, 1, c, None) for u in range(40) for c in range(40)]
+    batch = spark.createDataFrame(rows, "user_id long, merchant_id long, coupon_id long, distance int")
+    table = counts.all_group_counts(batch)
+    assert {name: (t.count(), t.agg(F.max(name)).first()[0]) for name, t in table.items()} == {
+        "user_merchant_count": (40, 40), "merchant_count": (1, 1600), "merchant_coupon_count": (40, 40),
+        "merchant_coupon_distance_count": (40, 40), "merchant_distance_count": (1, 1600)}
