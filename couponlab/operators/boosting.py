@@ -10,8 +10,9 @@ values at the learning rate:
   derivative and regularised by ``lam``;
 * ``squared``: starts at the mean, leaf is the mean residual.
 
-Identical training rows are one weighted row.  Weighted rows are dealt by hash
-into blocks of binned features.  One level of a tree is one job: each task sums
+Features are binned first, and training rows that agree in all bins and the label
+are one weighted row: no split can part them.  Weighted rows are dealt by hash
+into blocks.  ``bin_rows`` prepares them once for several fits.  One level of a tree is one job: each task sums
 its blocks into histograms, a tree of tasks adds these up, and the driver picks
 the splits from a table of nodes x features x bins, which does not grow with the
 data.  These few hundred short jobs read the blocks as an RDD, since planning a
@@ -25,11 +26,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from couponlab.operators.models import compress
 from couponlab.session import materialise, work_dir
 
 DEVIANCE, EXPONENTIAL, NEWTON, SQUARED = "deviance", "exponential", "newton", "squared"
@@ -122,21 +123,29 @@ def row_stats(kind: str, y: np.ndarray, weight: np.ndarray, drawn: np.ndarray, s
             weight * (np.logaddexp(0, score) - y * score)]
 
 
+def matrix(features: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    """Equally long feature arrays as the rows of a matrix."""
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
 def split_thresholds(train: DataFrame, data: DataFrame, n_features: int, max_bins: int = MAX_BINS) -> list[np.ndarray]:
     """Candidate thresholds per feature.
 
     A feature with up to ``max_bins`` values keeps each but the largest, however
-    rare.  Others get evenly spaced quantiles over all training rows.
+    rare.  Others get evenly spaced quantiles over all training rows.  ``data``
+    holds the same feature values as ``train``, each at least once.
     """
-    def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [np.zeros(0)] * n_features
         for batch in batches:
             if len(batch):
                 # One value more than fits is enough to tell that a feature has too many.
-                few = [np.unique(column)[:max_bins + 1] for column in np.stack(batch["features"]).T]
-                yield pd.DataFrame({"feature": np.repeat(np.arange(len(few)), [len(v) for v in few]),
-                                    "value": np.concatenate(few)})
+                seen = [known if len(known) > max_bins else np.union1d(known, column)[:max_bins + 1]
+                        for known, column in zip(seen, matrix(batch.column(0)).T)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(n_features, dtype=np.int32), [len(v) for v in seen])),
+                                          pa.array(np.concatenate(seen))], ["feature", "value"])
 
-    found = (data.select("features").mapInPandas(values, "feature int, value double").distinct()
+    found = (data.select("features").mapInArrow(values, "feature int, value double").distinct()
              .groupBy("feature").agg(F.count("*").alias("n"), F.min("value").alias("least"),
                                      F.when(F.count("*") <= max_bins, F.sort_array(F.collect_set("value"))).alias("all"))
              .collect())
@@ -153,18 +162,29 @@ def split_thresholds(train: DataFrame, data: DataFrame, n_features: int, max_bin
     return cuts
 
 
-def write_blocks(data: DataFrame, cuts: list[np.ndarray], blocks: int, base: float, path: str) -> None:
-    """Write the weighted rows as blocks of binned features; equal rows give equal blocks in any order."""
+def merge_bins(train: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
+    """``bins, label, weight``: one row per distinct binned features and label, with its number of training rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                bins = np.stack([np.searchsorted(cut, column) for cut, column in zip(cuts, matrix(batch.column(0)).T)], axis=1)
+                rows = pa.array(list(map(bytes, bins.astype(np.uint8))), pa.binary())
+                found = pa.table({"bins": rows, "label": batch.column(1)}).group_by(["bins", "label"]).aggregate([([], "count_all")])
+                yield from found.select(["bins", "label", "count_all"]).rename_columns(["bins", "label", "weight"]).to_batches()
+
+    return (train.select("features", F.col("label").cast("double")).mapInArrow(run, "bins binary, label double, weight long")
+            .groupBy("bins", "label").agg(F.sum("weight").cast("double").alias("weight")))
+
+
+def write_blocks(data: DataFrame, blocks: int, path: str) -> None:
+    """Write the weighted rows in blocks; equal rows give equal blocks in any order."""
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("key")
-        x = np.stack(rows["features"])
-        bins = np.stack([np.searchsorted(cut, column) for cut, column in zip(cuts, x.T)], axis=1).astype(np.uint8)
-        return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "bins": [bins.tobytes()],
+        return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "bins": [b"".join(rows["bins"])],
                              "label": [rows["label"].to_numpy(float).tobytes()],
-                             "weight": [rows["weight"].to_numpy(float).tobytes()],
-                             "score": [np.full(len(rows), base).tobytes()]})
+                             "weight": [rows["weight"].to_numpy(float).tobytes()], "score": [None]})
 
-    (data.withColumn("key", F.xxhash64("features", "label"))
+    (data.withColumn("key", F.xxhash64("bins", "label"))
      .withColumn("block", F.pmod("key", F.lit(blocks))).repartition(blocks, "block")
      .groupBy("block").applyInPandas(pack, BLOCK_SCHEMA).write.parquet(path))
 
@@ -172,11 +192,35 @@ def write_blocks(data: DataFrame, cuts: list[np.ndarray], blocks: int, base: flo
 BLOCK_SCHEMA = "block long, bins binary, label binary, weight binary, score binary"
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """Training rows in blocks, with the thresholds of their bins and their mean label."""
+
+    blocks: DataFrame
+    cuts: list[np.ndarray]
+    n_train: int
+    share: float
+
+
+def bin_rows(train: DataFrame) -> BinnedRows:
+    """Prepare array ``features`` and 0/1 ``label`` for one or more fits."""
+    first = train.select(F.size("features")).first()
+    if first is None:
+        raise ValueError("cannot fit a model on an empty training set")
+    cuts = split_thresholds(train, train, first[0])
+    data = materialise(merge_bins(train, cuts))
+    distinct, n, positive = data.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    path = f"{work_dir(train.sparkSession, 'boosting')}/rows"
+    write_blocks(data, -(-distinct // BLOCK_ROWS), path)
+    return BinnedRows(train.sparkSession.read.parquet(path), cuts, int(n), positive / n)
+
+
 @dataclass
 class Rounds:
     """What the tasks of a round need besides the blocks."""
 
     kind: str
+    base: float
     rate: float
     depth: int
     n_features: int
@@ -186,7 +230,7 @@ class Rounds:
     def unpack(self, row, newer: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Bins, labels, weights and scores of a block, with the trees since it was written added."""
         bins = np.frombuffer(row.bins, np.uint8).reshape(-1, self.n_features)
-        score = np.frombuffer(row.score).copy()
+        score = np.full(len(bins), self.base) if row.score is None else np.frombuffer(row.score).copy()
         for tree in newer:
             score += self.rate * np.array(tree.leaves)[descend(bins, tree.features, tree.bins, self.depth)]
         return bins, np.frombuffer(row.label), np.frombuffer(row.weight), score
@@ -254,10 +298,10 @@ def start_value(kind: str, share: float) -> float:
     return odds / 2 if kind == EXPONENTIAL else odds
 
 
-def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
+def fit_boosted(train: DataFrame | BinnedRows, kind: str, trees: int = TREES, depth: int = DEPTH, rate: float = RATE,
                 lam: float = 1.0, subsample: float = 1.0, seed: int = SUBSAMPLE_SEED,
                 checkpoint_every: int = 20) -> BoostedTrees:
-    """Fit boosted trees to array ``features`` and 0/1 ``label``.
+    """Fit boosted trees to array ``features`` and 0/1 ``label``, or to rows binned before.
 
     ``lam`` regularises Newton boosting.  With ``subsample`` below 1 every tree
     sees each training row with that chance; the draw depends on the seed, the
@@ -265,20 +309,15 @@ def fit_boosted(train: DataFrame, kind: str, trees: int = TREES, depth: int = DE
     """
     if kind not in (DEVIANCE, EXPONENTIAL, NEWTON, SQUARED):
         raise ValueError(f"unknown boosting kind {kind!r}")
-    data = materialise(compress(train))
-    first = data.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label")), F.max(F.size("features"))).first()
-    if not first[0]:
-        raise ValueError("cannot fit a model on an empty training set")
-    distinct, n, positive, n_features = first
-    cuts = split_thresholds(train, data, n_features)
-    model = BoostedTrees(kind, start_value(kind, positive / n), rate, depth, n_train=int(n))
-    rounds = Rounds(kind, rate, depth, n_features, subsample, seed)
+    binned = train if isinstance(train, BinnedRows) else bin_rows(train)
+    cuts, n = binned.cuts, binned.n_train
+    model = BoostedTrees(kind, start_value(kind, binned.share), rate, depth, n_train=n)
+    rounds = Rounds(kind, model.base, rate, depth, len(cuts), subsample, seed)
     lam = lam if kind == NEWTON else 0.0
 
-    session = train.sparkSession
+    table, written = binned.blocks, 0
+    session = table.sparkSession
     folder = work_dir(session, "boosting")
-    write_blocks(data, cuts, -(-distinct // BLOCK_ROWS), model.base, f"{folder}/0")
-    table, written = session.read.parquet(f"{folder}/0"), 0
     blocks = table.rdd.persist(StorageLevel.MEMORY_AND_DISK)
     for number in range(trees):
         if number - written == checkpoint_every:

@@ -30,6 +30,7 @@ from couponlab.functions import indicators
 from couponlab.functions.labels import redemption_label
 from couponlab.functions.vocab import DISTANCE_BANDS, RATES, THRESHOLD_PAIRS
 from couponlab.operators.counts import SCALED_COLUMNS, attach_counts_scaled_within, attach_scaled_counts
+from couponlab.session import materialise
 
 BASIC_SIZE = 47
 EXTENDED_SIZE = 62
@@ -97,6 +98,18 @@ def build_features(batch: DataFrame, feature_set: str, label: bool = True, keys=
     return FEATURE_SETS[feature_set](batch, label=label, keys=keys, extra=extra)
 
 
+def stored_features(batch: DataFrame, feature_set: str, label: bool = True) -> DataFrame:
+    """``row_id, features`` and (optionally) ``label``, for batches that are read several times.
+
+    The columns behind the features are materialised instead of the long
+    arrays, which take less time to build anew than to write and read.  The raw
+    rows are parsed once.
+    """
+    if feature_set != "extended":
+        return build_features(materialise(batch), feature_set, label)
+    return _project(materialise(attach_scaled_counts(materialise(batch))), extended_columns(), ("row_id",), label)
+
+
 def to_vector(df: DataFrame, col: str = "features", out: str = "features") -> DataFrame:
     """Replace an array<double> feature column with an ML dense vector."""
     return df.withColumn(out, array_to_vector(F.col(col)))

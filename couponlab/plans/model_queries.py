@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from couponlab.functions.labels import redemption_label
 from couponlab.functions.vocab import HOLDOUT_START, SCORING_START
 from couponlab.operators import boosting, features, metrics, models, splits
-from couponlab.session import materialise
 from couponlab.sources import tables
 
 
@@ -21,7 +20,7 @@ def training_features(spark: SparkSession, tables_dir: str, feature_set: str,
                       start: str = "2016-01-01", end: str | None = "2016-06-01") -> DataFrame:
     """Labelled features of the receipts in ``[start, end)``, materialised."""
     batch = splits.train_window(tables.load_typed_offline(spark, tables_dir, start, end), start, end)
-    return materialise(features.build_features(batch, feature_set))
+    return features.stored_features(batch, feature_set)
 
 
 # ---- given stand-in model ---------------------------------------------------

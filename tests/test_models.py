@@ -159,6 +159,25 @@ def test_feature_with_many_values_gets_quantiles_of_all_rows(spark):
     assert np.allclose(np.diff(cuts[1:]), 62.5, atol=3)
 
 
+def test_rows_of_equal_bins_are_fitted_as_one(spark):
+    # 3,000 different values share 32 bins, so at most 64 rows are left to fit.
+    x = np.arange(3000.0)[:, None]
+    data = _frame(spark, x, (x[:, 0] % 3 == 0).astype(float))
+    binned = boosting.bin_rows(data)
+    weights = np.concatenate([np.frombuffer(r["weight"]) for r in binned.blocks.collect()])
+    assert (weights.sum(), binned.n_train) == (3000, 3000)
+    assert len(weights) <= 64
+
+
+def test_fits_can_share_binned_rows(spark):
+    x, y = _rows(500, 9)
+    data = _frame(spark, x, y)
+    binned = boosting.bin_rows(data)
+    for kind in (boosting.DEVIANCE, boosting.NEWTON):
+        shared, own = (boosting.fit_boosted(rows, kind, trees=3, checkpoint_every=2) for rows in (binned, data))
+        assert np.allclose(shared.predict(x), own.predict(x), atol=1e-12)
+
+
 def test_hundred_trees_score_without_falling_back_from_generated_code(spark):
     tree = boosting.Tree([0, 1, 2, 0, 1, 2, 0], [0] * 7, [0.5] * 7, [float(i) for i in range(8)])
     model = boosting.BoostedTrees(boosting.NEWTON, 0.0, 0.001, 3, [tree] * 100)
