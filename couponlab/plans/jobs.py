@@ -68,6 +68,18 @@ def run_parallel(tasks: list[Callable[[], object]], workers: int = PARALLEL_FITS
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
+def fit_inputs(train: DataFrame, models_: Iterable[str]) -> dict[str, DataFrame | boosting.BinnedRows]:
+    """What each model is fitted to: the boosted ones share rows that are binned once."""
+    boosted = {m for m in models_ if m.endswith("_boost")}
+    binned = boosting.bin_rows(train) if boosted else None
+    return {m: binned if m in boosted else train for m in models_}
+
+
+def distinct_rows(holdout: DataFrame) -> DataFrame:
+    """Distinct ``features, label`` with their number of rows as ``weight``: models need not score equal rows anew."""
+    return materialise(models.compress(holdout))
+
+
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
@@ -180,7 +192,7 @@ def train_and_score(spark: SparkSession, history_path: str, scoring_path: str, o
     the scored batch.
     """
     out = sinks.new_output(spark, output_dir, overwrite)
-    train = materialise(datasets.training_set(spark.read.parquet(history_path), start, end, feature_set))
+    train = datasets.training_set(spark.read.parquet(history_path), start, end, feature_set)
     fitted = _fitter(model)(train)
     scores = fitted.score(datasets.scoring_set(spark.read.parquet(scoring_path), scoring_start, feature_set))
     scores.write.parquet(f"{out}/scores")
@@ -214,7 +226,7 @@ def train_and_validate(spark: SparkSession, history_path: str, output_dir: str,
     _check_disjoint(end, holdout_start)
     out = sinks.new_output(spark, output_dir, overwrite)
     raw = spark.read.parquet(history_path)
-    train = materialise(datasets.training_set(raw, start, end, feature_set))
+    train = datasets.training_set(raw, start, end, feature_set)
     fitted = _fitter(model)(train)
     scores = fitted.score(datasets.holdout_set(raw, holdout_start, feature_set, holdout_rule),
                           keep=("row_id", "label"))
@@ -294,17 +306,16 @@ def window_sweep(spark: SparkSession, history_path: str, metrics_path: str,
     todo = [(m, _as_date(s)) for s in starts for m in models_ if (m, _as_date(s)) not in done]
     if todo:
         raw = spark.read.parquet(history_path)
-        hold = materialise(datasets.holdout_set(raw, holdout_start, feature_set, holdout_rule))
+        hold = datasets.holdout_set(raw, holdout_start, feature_set, holdout_rule)
         n_holdout = hold.count()
-        trained = {}
-        for _, start in todo:
-            if start not in trained:
-                trained[start] = materialise(datasets.training_set(raw, start, end, feature_set))
+        hold = distinct_rows(hold)
+        trained = {start: fit_inputs(datasets.training_set(raw, start, end, feature_set), [m for m, s in todo if s == start])
+                   for start in dict.fromkeys(s for _, s in todo)}
         append_lock = threading.Lock()
 
         def run(model: str, start: dt.date) -> None:
-            fitted = _fitter(model)(trained[start])
-            auc = metrics.roc_auc_value(fitted.score(hold, keep=("label",)))
+            fitted = _fitter(model)(trained[start][model])
+            auc = metrics.roc_auc_value(fitted.score(hold, keep=("label", "weight")), weight="weight")
             row = [(model, start, auc, int(fitted.n_train), int(n_holdout))]
             # Appends to one folder must not overlap: they share the committer's temporary folder.
             with append_lock:
@@ -342,12 +353,14 @@ def model_comparison(spark: SparkSession, history_path: str, metrics_path: str,
         tables.typed_offline_history(raw, holdout_start), holdout_start))
     n_holdout = hold_rows.count()
     layouts = {fs for _, fs in models_}
-    hold = {fs: materialise(features.build_features(hold_rows, fs)) for fs in layouts}
+    hold = {fs: distinct_rows(features.build_features(hold_rows, fs)) for fs in layouts}
     train_rows = materialise(splits.train_window(tables.typed_offline_history(raw, start, end), start, end))
-    train = {fs: materialise(features.build_features(train_rows, fs)) for fs in layouts}
+    train = {fs: fit_inputs(features.stored_features(train_rows, fs), [m for m, layout in models_ if layout == fs]) for fs in layouts}
+
     def run(model: str, fs: str) -> tuple:
-        fitted = _fitter(model)(train[fs])
-        return (f"{model}_{fs}", metrics.roc_auc_value(fitted.score(hold[fs], keep=("label",))), int(n_holdout))
+        fitted = _fitter(model)(train[fs][model])
+        scored = fitted.score(hold[fs], keep=("label", "weight"))
+        return (f"{model}_{fs}", metrics.roc_auc_value(scored, weight="weight"), int(n_holdout))
 
     rows = run_parallel([lambda m=m, fs=fs: run(m, fs) for m, fs in models_])
     out = sinks.new_output(spark, metrics_path, overwrite)
