@@ -12,8 +12,8 @@ from couponlab.functions.vocab import HOLDOUT_START, TRAIN_START
 from couponlab.operators import boosting, metrics
 from couponlab.operators.saved_models import load_model, save_model
 from couponlab.plans import datasets
-from couponlab.plans.jobs import run_parallel
-from couponlab.session import materialise, work_dir
+from couponlab.plans.jobs import distinct_rows, run_parallel
+from couponlab.session import work_dir
 from couponlab.sources import tables
 
 DEPTHS = (2, 3, 4)
@@ -36,29 +36,32 @@ def tune(spark: SparkSession, history_path: str, model_path: str, depths: Iterab
     """
     sizes = sorted(sizes)
     raw = spark.read.parquet(history_path)
-    train, validation = (materialise(datasets.training_set(raw, *days, "extended"))
-                         for days in ((start, validation_start), (validation_start, holdout_start)))
+    train, validation = (datasets.training_set(raw, *days, "extended") for days in ((start, validation_start), (validation_start, holdout_start)))
     known, asked = metrics.label_counts(train), metrics.label_counts(validation)
 
-    def fit(rows: DataFrame, depth: int, trees: int) -> boosting.BoostedTrees:
+    measured = all(known + asked)
+    if measured:
+        train, validation = boosting.bin_rows(train), distinct_rows(validation)
+
+    def fit(rows: DataFrame | boosting.BinnedRows, depth: int, trees: int) -> boosting.BoostedTrees:
         return boosting.fit_boosted(rows, boosting.DEVIANCE, trees=trees, depth=depth, subsample=SUBSAMPLE)
 
     def measure(depth: int) -> list[tuple]:
-        if not all(known + asked):
+        if not measured:
             return [(depth, n, None) for n in sizes]
         model = fit(train, depth, sizes[-1])
-        return [(depth, n, metrics.roc_auc_value(replace(model, trees=model.trees[:n]).score(validation, keep=("label",)), counts=asked))
-                for n in sizes]
+        scored = [replace(model, trees=model.trees[:n]).score(validation, keep=("label", "weight")) for n in sizes]
+        return [(depth, n, metrics.roc_auc_value(s, counts=asked, weight="weight")) for n, s in zip(sizes, scored)]
 
     found = [row for rows in run_parallel([lambda d=d: measure(d) for d in depths]) for row in rows]
     best = min(found, key=lambda r: (r[2] is None, -(r[2] or 0.0), r[0], r[1]))
-    whole = materialise(datasets.training_set(raw, start, holdout_start, "extended"))
+    whole = datasets.training_set(raw, start, holdout_start, "extended")
     auc, learnt = None, metrics.label_counts(whole)
     if any(learnt):
         save_model(spark, fit(whole, best[0], best[1]), model_path)
-        holdout = materialise(datasets.holdout_set(raw, holdout_start, "extended"))
         if all(learnt):
-            auc = metrics.roc_auc_value(load_model(spark, model_path).score(holdout, keep=("label",)))
+            holdout = distinct_rows(datasets.holdout_set(raw, holdout_start, "extended"))
+            auc = metrics.roc_auc_value(load_model(spark, model_path).score(holdout, keep=("label", "weight")), weight="weight")
     return spark.createDataFrame(
         [(d, n, sum(known), sum(asked), a, (d, n, a) == best, auc if (d, n, a) == best else None) for d, n, a in found], TUNING_FIELDS)
 
