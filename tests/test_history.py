@@ -87,3 +87,13 @@ def test_recent_receipts_survive_restarts_and_late_rows(spark, request, folder,
         tables.read_table(spark, tables_dir, "offline_history").where(f"pmod(row_id, 3) = {part}").write.mode("append").parquet(landing)
         streams.run_available(streams.daily_merchant_receipts(spark, landing, out, checkpoint))
     assert_same(streams.recent_receipts(streams.read_running_table(spark, out)), tables_dir, sql.RECENT_RECEIPTS_SQL)
+
+
+def test_recent_receipts_end_and_start_again(spark):
+    daily = spark.sql("SELECT 1L AS merchant_id, explode(array(date'2016-01-01', date'2016-01-08', date'2016-04-01')) AS day, 2L AS n_receipts")
+    got = {str(r["day"]): (r["n_7_days"], r["n_30_days"]) for r in streams.recent_receipts(daily).collect()}
+    assert len(got) == 37 + 30
+    assert (got["2016-01-07"], got["2016-01-08"], got["2016-01-31"]) == ((2, 2), (2, 4), (0, 2))
+    # A day's receipts are grouped with three changes, not copied to each of the 30 days that they count for.
+    plan = streams.recent_receipts(daily)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("Aggregate")
