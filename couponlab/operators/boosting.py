@@ -12,16 +12,19 @@ values at the learning rate:
 
 Features are binned first, and training rows that agree in all bins and the label
 are one weighted row: no split can part them.  Weighted rows are dealt by hash
-into blocks.  ``bin_rows`` prepares them once for several fits.  One level of a tree is one job: each task sums
-its blocks into histograms, a tree of tasks adds these up, and the driver picks
-the splits from a table of nodes x features x bins, which does not grow with the
-data.  These few hundred short jobs read the blocks as an RDD, since planning a
-query for each would take longer than running it.
+into blocks.  ``bin_rows`` prepares them once for several fits.  Most features are flags of which a row sets
+a few, so features that never leave their lowest bin in the same row share a
+stored column, and a block is summed once per column instead of once per feature.
+
+One level of a tree is one job: each task sums its blocks into histograms, which
+are added up, and the driver picks the splits from a table of nodes x features x
+bins, which does not grow with the data.  These few hundred short jobs read the
+blocks as an RDD, since planning a query for each would take longer than running it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -41,16 +44,22 @@ SUBSAMPLE_SEED = 20160401
 MAX_BINS = 32
 BLOCK_ROWS = 20_000
 ALL_LEFT = 255
-STATS = ("rows", "weight", "gradient", "curvature", "loss")
+STATS = ("rows", "weight", "gradient", "curvature")
+# Up to so many partitions, their histograms are added up without a shuffle.
+FEW_PARTITIONS = 64
 
 
-def descend(x: np.ndarray, features: list[int], cuts: list[float], levels: int) -> np.ndarray:
-    """Position, from the left, of the node that each row of ``x`` reaches after ``levels`` splits."""
-    features, cuts, rows = np.array(features, int), np.array(cuts), np.arange(len(x))
-    place = np.zeros(len(x), int)
+def descend(goes_right: Callable[[int], np.ndarray], rows: int, levels: int) -> np.ndarray:
+    """Position, from the left, of the node that each row reaches after ``levels`` splits.
+
+    ``goes_right`` tells for a split, numbered as in ``Tree``, which rows are above its threshold.
+    """
+    place = np.zeros(rows, np.uint16)
     for level in range(levels):
-        node = 2 ** level - 1 + place
-        place = 2 * place + (x[rows, features[node]] > cuts[node])
+        right = np.zeros(rows, bool)
+        for node in range(2 ** level):
+            right |= (place == node) & goes_right(2 ** level - 1 + node)
+        place = 2 * place + right
     return place
 
 
@@ -87,9 +96,10 @@ class BoostedTrees:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Probability (squared error: prediction) of each row of a feature matrix."""
-        total = np.full(len(x), self.base)
+        total, columns = np.full(len(x), self.base), np.ascontiguousarray(x.T)
         for tree in self.trees:
-            total += self.rate * np.array(tree.leaves)[descend(x, tree.features, tree.thresholds, self.depth)]
+            place = descend(lambda i, t=tree: columns[t.features[i]] > t.thresholds[i], len(x), self.depth)
+            total += (self.rate * np.array(tree.leaves))[place]
         if self.kind == SQUARED:
             return total
         return sigmoid(2 * total if self.kind == EXPONENTIAL else total)
@@ -98,9 +108,9 @@ class BoostedTrees:
         """``keep`` columns of ``df`` and the model's score of its array ``features``."""
         predict = self.predict
 
-        @F.pandas_udf("double")
-        def scores(features: pd.Series) -> pd.Series:
-            return pd.Series(predict(np.stack(features)) if len(features) else [], dtype=float)
+        @F.arrow_udf("double")
+        def scores(features: pa.Array) -> pa.Array:
+            return pa.array(predict(matrix(features)) if len(features) else [], pa.float64())
 
         return df.select(*keep, scores("features").alias(out))
 
@@ -109,18 +119,26 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def row_stats(kind: str, y: np.ndarray, weight: np.ndarray, drawn: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
-    """``STATS`` of every row: the first four for the drawn rows, the loss for all."""
+def row_stats(kind: str, y: np.ndarray, drawn: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
+    """``STATS`` of every row, from how often it was drawn."""
     if kind == SQUARED:
-        return [drawn, drawn, drawn * (y - score), drawn, weight * (y - score) ** 2]
+        return [drawn, drawn, drawn * (y - score), drawn]
     if kind == EXPONENTIAL:
         sign = 2 * y - 1
         e = np.exp(-sign * score)
-        return [drawn, drawn, drawn * sign * e, drawn * e, weight * e]
+        return [drawn, drawn, drawn * sign * e, drawn * e]
     p = sigmoid(score)
     curvature = drawn * p * (1 - p)
-    return [drawn, curvature if kind == NEWTON else drawn, drawn * (y - p), curvature,
-            weight * (np.logaddexp(0, score) - y * score)]
+    return [drawn, curvature if kind == NEWTON else drawn, drawn * (y - p), curvature]
+
+
+def total_loss(kind: str, y: np.ndarray, weight: np.ndarray, score: np.ndarray) -> float:
+    """Summed loss of all rows, drawn or not."""
+    if kind == SQUARED:
+        return float(weight @ (y - score) ** 2)
+    if kind == EXPONENTIAL:
+        return float(weight @ np.exp(-(2 * y - 1) * score))
+    return float(weight @ (np.logaddexp(0, score) - y * score))
 
 
 def matrix(features: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
@@ -140,8 +158,8 @@ def split_thresholds(train: DataFrame, data: DataFrame, n_features: int, max_bin
         for batch in batches:
             if len(batch):
                 # One value more than fits is enough to tell that a feature has too many.
-                seen = [known if len(known) > max_bins else np.union1d(known, column)[:max_bins + 1]
-                        for known, column in zip(seen, matrix(batch.column(0)).T)]
+                seen = [known if len(known) > max_bins else np.union1d(known, column[~np.isin(column, known)])[:max_bins + 1]
+                        for known, column in zip(seen, np.ascontiguousarray(matrix(batch.column(0)).T))]
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(n_features, dtype=np.int32), [len(v) for v in seen])),
                                           pa.array(np.concatenate(seen))], ["feature", "value"])
 
@@ -167,8 +185,9 @@ def merge_bins(train: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                bins = np.stack([np.searchsorted(cut, column) for cut, column in zip(cuts, matrix(batch.column(0)).T)], axis=1)
-                rows = pa.array(list(map(bytes, bins.astype(np.uint8))), pa.binary())
+                columns = np.ascontiguousarray(matrix(batch.column(0)).T)
+                bins = np.stack([np.searchsorted(cut, column).astype(np.uint8) for cut, column in zip(cuts, columns)], axis=1)
+                rows = pa.Array.from_buffers(pa.binary(len(cuts)), len(bins), [None, pa.py_buffer(bins.tobytes())]).cast(pa.binary())
                 found = pa.table({"bins": rows, "label": batch.column(1)}).group_by(["bins", "label"]).aggregate([([], "count_all")])
                 yield from found.select(["bins", "label", "count_all"]).rename_columns(["bins", "label", "weight"]).to_batches()
 
@@ -176,11 +195,77 @@ def merge_bins(train: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
             .groupBy("bins", "label").agg(F.sum("weight").cast("double").alias("weight")))
 
 
-def write_blocks(data: DataFrame, blocks: int, path: str) -> None:
+@dataclass(frozen=True)
+class Layout:
+    """Stored columns of binned features.
+
+    Bin ``b`` above the lowest of feature ``j`` is the code ``first[j] + b`` in
+    ``column[j]``.  Code 0 means that all features of a column are in their lowest bin.
+    """
+
+    column: list[int]
+    first: list[int]
+    cuts: list[int]
+    widths: list[int]
+
+    def pack(self, bins: np.ndarray) -> np.ndarray:
+        """Columns x rows of codes from rows x features of bins."""
+        codes = np.zeros((len(self.widths), len(bins)), np.uint8)
+        for values, c, first in zip(bins.T, self.column, self.first):
+            codes[c] += np.where(values > 0, values + np.uint8(first), np.uint8(0))
+        return codes
+
+    def above(self, codes: np.ndarray, feature: int, cut: int) -> np.ndarray:
+        """Which rows are in a bin of ``feature`` above ``cut``."""
+        column, first = codes[self.column[feature]], self.first[feature]
+        return (column > min(first + cut, 255)) & (column <= first + self.cuts[feature])
+
+    def by_feature(self, sums: np.ndarray) -> np.ndarray:
+        """Nodes x features x bins from sums by node and code, columns one after the other."""
+        starts = np.cumsum([0, *self.widths])
+        out = np.zeros((len(sums), len(self.column), MAX_BINS, sums.shape[-1]))
+        for j, (c, first, cuts) in enumerate(zip(self.column, self.first, self.cuts)):
+            codes = sums[:, starts[c]:starts[c + 1]]
+            out[:, j, 1:cuts + 1] = codes[:, first + 1:first + cuts + 1]
+            out[:, j, 0] = codes[:, :first + 1].sum(axis=1) + codes[:, first + cuts + 1:].sum(axis=1)
+        return out
+
+
+def share_columns(data: DataFrame, cuts: list[int]) -> Layout:
+    """Put features with ``cuts`` thresholds in one column if no row of ``data`` has two of them above their lowest bin."""
+    n = len(cuts)
+
+    def clashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros((n, n), bool)
+        for batch in batches:
+            if len(batch):
+                high = (np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, n) > 0).astype(np.float32)
+                met |= high.T @ high > 0
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(met))], ["pair"])
+
+    met = np.zeros(n * n, bool)
+    met[[row["pair"] for row in data.select("bins").mapInArrow(clashes, "pair long").distinct().collect()]] = True
+    met = met.reshape(n, n)
+    members, widths, column, first = [], [], [], []
+    for j in range(n):
+        free = (c for c, others in enumerate(members) if widths[c] + cuts[j] <= 256 and not met[j, others].any())
+        c = next(free, len(members))
+        if c == len(members):
+            members.append([])
+            widths.append(1)
+        column.append(c)
+        first.append(widths[c] - 1)
+        members[c].append(j)
+        widths[c] += cuts[j]
+    return Layout(column, first, list(cuts), widths)
+
+
+def write_blocks(data: DataFrame, blocks: int, layout: Layout, path: str) -> None:
     """Write the weighted rows in blocks; equal rows give equal blocks in any order."""
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("key")
-        return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "bins": [b"".join(rows["bins"])],
+        bins = np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(len(rows), -1)
+        return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "codes": [layout.pack(bins).tobytes()],
                              "label": [rows["label"].to_numpy(float).tobytes()],
                              "weight": [rows["weight"].to_numpy(float).tobytes()], "score": [None]})
 
@@ -189,7 +274,7 @@ def write_blocks(data: DataFrame, blocks: int, path: str) -> None:
      .groupBy("block").applyInPandas(pack, BLOCK_SCHEMA).write.parquet(path))
 
 
-BLOCK_SCHEMA = "block long, bins binary, label binary, weight binary, score binary"
+BLOCK_SCHEMA = "block long, codes binary, label binary, weight binary, score binary"
 
 
 @dataclass(frozen=True)
@@ -197,6 +282,7 @@ class BinnedRows:
     """Training rows in blocks, with the thresholds of their bins and their mean label."""
 
     blocks: DataFrame
+    layout: Layout
     cuts: list[np.ndarray]
     n_train: int
     share: float
@@ -211,8 +297,9 @@ def bin_rows(train: DataFrame) -> BinnedRows:
     data = materialise(merge_bins(train, cuts))
     distinct, n, positive = data.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     path = f"{work_dir(train.sparkSession, 'boosting')}/rows"
-    write_blocks(data, -(-distinct // BLOCK_ROWS), path)
-    return BinnedRows(train.sparkSession.read.parquet(path), cuts, int(n), positive / n)
+    layout = share_columns(data, [len(c) for c in cuts])
+    write_blocks(data, -(-distinct // BLOCK_ROWS), layout, path)
+    return BinnedRows(train.sparkSession.read.parquet(path), layout, cuts, int(n), positive / n)
 
 
 @dataclass
@@ -223,39 +310,49 @@ class Rounds:
     base: float
     rate: float
     depth: int
-    n_features: int
+    layout: Layout
     subsample: float
     seed: int
 
+    def places(self, codes: np.ndarray, tree: Tree, levels: int) -> np.ndarray:
+        """Position, from the left, of the node that each row of a block reaches after ``levels`` splits."""
+        return descend(lambda i: self.layout.above(codes, tree.features[i], tree.bins[i]), codes.shape[1], levels)
+
     def unpack(self, row, newer: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Bins, labels, weights and scores of a block, with the trees since it was written added."""
-        bins = np.frombuffer(row.bins, np.uint8).reshape(-1, self.n_features)
-        score = np.full(len(bins), self.base) if row.score is None else np.frombuffer(row.score).copy()
+        """Codes, labels, weights and scores of a block, with the trees since it was written added."""
+        codes = np.frombuffer(row.codes, np.uint8).reshape(len(self.layout.widths), -1)
+        score = np.full(codes.shape[1], self.base) if row.score is None else np.frombuffer(row.score).copy()
         for tree in newer:
-            score += self.rate * np.array(tree.leaves)[descend(bins, tree.features, tree.bins, self.depth)]
-        return bins, np.frombuffer(row.label), np.frombuffer(row.weight), score
+            score += (self.rate * np.array(tree.leaves))[self.places(codes, tree, self.depth)]
+        return codes, np.frombuffer(row.label), np.frombuffer(row.weight), score
 
-    def histograms(self, blocks: RDD[Row], newer: list[Tree], tree: Tree, level: int, number: int) -> np.ndarray:
-        """Summed ``STATS`` by node of the level, feature and bin."""
-        shape = (2 ** level, self.n_features, MAX_BINS, len(STATS))
+    def histograms(self, blocks: RDD[Row], newer: list[Tree], tree: Tree, level: int, number: int) -> tuple[np.ndarray, float]:
+        """Summed ``STATS`` by node of the level, feature and bin; before the first split also the loss."""
+        nodes, widths = 2 ** level, self.layout.widths
 
-        def run(rows: Iterable[Row]) -> Iterator[np.ndarray]:
-            sums = np.zeros(shape)
+        def run(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray, float]]:
+            sums, loss = np.zeros((nodes, sum(widths), len(STATS))), 0.0
             for row in rows:
-                bins, y, weight, score = self.unpack(row, newer)
+                codes, y, weight, score = self.unpack(row, newer)
+                if level == 0:
+                    loss += total_loss(self.kind, y, weight, score)
                 drawn = weight
                 if self.subsample < 1:
                     chance = np.random.default_rng([self.seed, number, row.block])
                     drawn = chance.binomial(weight.astype(np.int64), self.subsample).astype(float)
-                stats = row_stats(self.kind, y, weight, drawn, score)
-                node = descend(bins, tree.features, tree.bins, level) * MAX_BINS
-                for j in range(self.n_features):
-                    cell = node + bins[:, j]
-                    for s, values in enumerate(stats):
-                        sums[:, j, :, s] += np.bincount(cell, values, 2 ** level * MAX_BINS).reshape(-1, MAX_BINS)
-            yield sums
-
-        return blocks.mapPartitions(run).treeReduce(np.add)
+                stats = row_stats(self.kind, y, drawn, score)
+                node, start = self.places(codes, tree, level).astype(np.intp), 0
+                for column, width in zip(codes, widths):
+                    cell = node * width + column
+                    # Some losses use one array for several sums.
+                    found = {id(v): np.bincount(cell, v, nodes * width).reshape(nodes, width) for v in {id(v): v for v in stats}.values()}
+                    sums[:, start:start + width] += np.stack([found[id(v)] for v in stats], axis=-1)
+                    start += width
+            yield sums, loss
+
+        depth = 1 if blocks.getNumPartitions() <= FEW_PARTITIONS else 2
+        sums, loss = blocks.mapPartitions(run).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), depth)
+        return self.layout.by_feature(sums), loss
 
     def add_trees(self, table: DataFrame, newer: list[Tree], path: str) -> None:
         """Write the blocks with the scores after ``newer``."""
@@ -312,7 +409,7 @@ def fit_boosted(train: DataFrame | BinnedRows, kind: str, trees: int = TREES, de
     binned = train if isinstance(train, BinnedRows) else bin_rows(train)
     cuts, n = binned.cuts, binned.n_train
     model = BoostedTrees(kind, start_value(kind, binned.share), rate, depth, n_train=n)
-    rounds = Rounds(kind, model.base, rate, depth, len(cuts), subsample, seed)
+    rounds = Rounds(kind, model.base, rate, depth, binned.layout, subsample, seed)
     lam = lam if kind == NEWTON else 0.0
 
     table, written = binned.blocks, 0
@@ -327,9 +424,9 @@ def fit_boosted(train: DataFrame | BinnedRows, kind: str, trees: int = TREES, de
             blocks = table.rdd.persist(StorageLevel.MEMORY_AND_DISK)
         tree = Tree()
         for level in range(depth):
-            sums = rounds.histograms(blocks, model.trees[written:], tree, level, number)
+            sums, loss = rounds.histograms(blocks, model.trees[written:], tree, level, number)
             if level == 0:
-                model.train_loss.append(float(sums[0, 0, :, STATS.index("loss")].sum() / n))
+                model.train_loss.append(loss / n)
             ends = []
             for node in sums:
                 j, k, left, right = best_split(node, cuts, lam)

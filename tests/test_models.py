@@ -169,6 +169,22 @@ def test_rows_of_equal_bins_are_fitted_as_one(spark):
     assert len(weights) <= 64
 
 
+def test_flags_that_never_meet_are_stored_and_summed_as_one_column(spark):
+    # Twelve flags of which a row sets at most one, and a number that meets all of them.
+    kind, number = np.arange(390) % 13, np.arange(390.0) % 5
+    x = np.column_stack([*(kind == k for k in range(1, 13)), number]).astype(float)
+    binned = boosting.bin_rows(_frame(spark, x, (kind % 2).astype(float)))
+    layout = binned.layout
+    assert layout.column == [0] * 12 + [1]
+    bins = x.astype(np.uint8)
+    codes = layout.pack(bins)
+    for feature, cut in [(0, 0), (7, 0), (12, 2), (12, boosting.ALL_LEFT)]:
+        assert (layout.above(codes, feature, cut) == (bins[:, feature] > cut)).all()
+    rows = np.concatenate([np.bincount(c, minlength=w) for c, w in zip(codes, layout.widths)])
+    found = layout.by_feature(rows[None, :, None].astype(float))[0, :, :, 0]
+    assert (found == [np.bincount(b, minlength=boosting.MAX_BINS) for b in bins.T]).all()
+
+
 def test_fits_can_share_binned_rows(spark):
     x, y = _rows(500, 9)
     data = _frame(spark, x, y)
