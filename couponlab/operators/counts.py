@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponlab.session import materialise
+from couponlab.llm.storage import stored
 
 # (count column, group keys) in feature order.
 COUNT_GROUPS = (
@@ -61,14 +61,14 @@ def all_group_counts(batch: DataFrame, weight: str | None = None, within: tuple[
 
     A grouping-sets aggregation counts users and offers of a merchant in one
     scan; its grouping id tells a real NULL coupon or distance from a rolled-up
-    key.  The result is materialised in the shared checkpoint folder, since
-    joins and maxima read it several times.  Columns named by ``within``, such
+    key.  The result is stored in the shared checkpoint folder, since joins and
+    maxima read it several times.  Columns named by ``within``, such
     as a day, keep their groups apart.
     """
     user, offer = "user_merchant_count", "merchant_coupon_distance_count"
     groups = dict(COUNT_GROUPS)
-    counted = materialise(batch.groupingSets([[*within, *groups[name]] for name in (user, offer)], *within, *PROFILE_KEYS)
-                          .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")))
+    counted = stored(batch.groupingSets([[*within, *groups[name]] for name in (user, offer)], *within, *PROFILE_KEYS)
+                     .agg(F.grouping_id().alias("_gid"), _size(weight).cast("bigint").alias("_n")), "counts")
     found = {name: counted.where(F.col("_gid") == F.lit(_grouping_id(groups[name])))
                           .select(*within, *groups[name], F.col("_n").alias(name)) for name in (user, offer)}
     for name in COUNT_COLUMNS:

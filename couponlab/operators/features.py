@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from couponlab.functions import indicators
 from couponlab.functions.labels import redemption_label
 from couponlab.functions.vocab import DISTANCE_BANDS, RATES, THRESHOLD_PAIRS
+from couponlab.llm.storage import stored
 from couponlab.operators.counts import SCALED_COLUMNS, attach_counts_scaled_within, attach_scaled_counts
 from couponlab.session import materialise
 
@@ -107,7 +108,7 @@ def stored_features(batch: DataFrame, feature_set: str, label: bool = True) -> D
     """
     if feature_set != "extended":
         return build_features(materialise(batch), feature_set, label)
-    return _project(materialise(attach_scaled_counts(materialise(batch))), extended_columns(), ("row_id",), label)
+    return _project(materialise(attach_scaled_counts(stored(batch, "receipts"))), extended_columns(), ("row_id",), label)
 
 
 def to_vector(df: DataFrame, col: str = "features", out: str = "features") -> DataFrame:

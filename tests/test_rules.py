@@ -164,3 +164,9 @@ def test_group_counts_keep_users_and_offers_apart(spark):
     assert {name: (t.count(), t.agg(F.max(name)).first()[0]) for name, t in table.items()} == {
         "user_merchant_count": (40, 40), "merchant_count": (1, 1600), "merchant_coupon_count": (40, 40),
         "merchant_coupon_distance_count": (40, 40), "merchant_distance_count": (1, 1600)}
+
+
+def test_group_counts_are_tables_of_known_size(spark):
+    # Spark broadcasts a small table from the start only if it knows the size before the join runs.
+    typed = tables.typed_offline_history(_raw(spark, [_ok(1), _ok(2, user_id=2)]))
+    assert all(t.inputFiles() for t in counts.all_group_counts(typed).values())
