@@ -170,3 +170,15 @@ def test_group_counts_are_tables_of_known_size(spark):
     # Spark broadcasts a small table from the start only if it knows the size before the join runs.
     typed = tables.typed_offline_history(_raw(spark, [_ok(1), _ok(2, user_id=2)]))
     assert all(t.inputFiles() for t in counts.all_group_counts(typed).values())
+
+
+def test_fields_are_parsed_once_however_the_typed_rows_are_filtered(spark, capsys):
+    typed = tables.typed_offline_history(_raw(spark, [_ok(1), _ok(2, date_received="20160701"), _ok(3, distance="abc")]))
+    kept = splits.train_window(typed)
+    assert [r["row_id"] for r in kept.collect()] == [1]
+    capsys.readouterr()
+    kept.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters
+    assert not [line for line in filters if "RLIKE" in line or "cast(" in line]
