redemption_after_online_activity: move receipts once for all actions

Symptom: the query shuffled over three times as much data as it read.
Evidence: 201 MB shuffled for 60 MB of tables; receipts were summed up by user and day, copied for each of the three actions, then shuffled twice more.
Fix: events and receipts are summed up together to one row per user and day with a flag per action, and are split by action only after the days since the last event are known.
Effect: at 1 GB of input CPU 1267 -> 435 s, shuffle 2.09 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 5368 -> 1675 s, shuffle 12.27 -> 3.61 GB, spill 3.83 -> 0.00 GB, read 3.85 -> 3.85 GB, longest task 78 -> 25 s, peak JVM execution memory of a task 1523 -> 738 MB; with hot keys, at 1 GB of input CPU 1106 -> 568 s, shuffle 1.74 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -100,19 +100,24 @@ def redemption_after_online_activity(offline: DataFrame, online: DataFrame, hori
 
     Only events before the receipt's day count; ``days_before`` is 0 if there was
     none within ``horizon`` days.  One row per action and number of days.
+    Events and receipts are summed up to one row per user and day, which serves
+    all actions, and are told apart by action only once the days are counted.
     """
+    actions = range(ACTION_RECEIVED + 1)
+    flags = [f"had_action_{a}" for a in actions]
     event_day = F.when(F.col("action") == ACTION_RECEIVED, F.col("date_received")).otherwise(F.col("date_used"))
-    events = online.select("user_id", "action", event_day.alias("day")).where("day is not null").select(
-        "*", F.col("day").alias("event"), *[F.lit(0).cast("long").alias(c) for c in ("n_receipts", "n_redeemed")])
-    actions = F.explode(F.sequence(F.lit(0), F.lit(ACTION_RECEIVED)))
-    receipts = (coupon_receipts(offline).groupBy("user_id", F.col("date_received").alias("day"))
-                .agg(F.count(F.lit(1)).alias("n_receipts"), F.count_if(redemption_label() == 1).alias("n_redeemed"))
-                .select("user_id", actions.alias("action"), "day", F.lit(None).cast("date").alias("event"), "n_receipts", "n_redeemed"))
-    daily = events.unionByName(receipts).groupBy("user_id", "action", "day").agg(
-        F.max("event").alias("event"), F.sum("n_receipts").alias("n_receipts"), F.sum("n_redeemed").alias("n_redeemed"))
-    earlier = Window.partitionBy("user_id", "action").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    since = F.datediff("day", F.max("event").over(earlier))
-    counted = (daily.withColumn("days_before", F.when(since <= horizon, since).otherwise(0)).where("n_receipts > 0")
+    events = online.select("user_id", event_day.alias("day"), *[(F.col("action") == a).alias(f) for a, f in zip(actions, flags)],
+                           *[F.lit(0).cast("long").alias(c) for c in ("n_receipts", "n_redeemed")]).where("day is not null")
+    receipts = coupon_receipts(offline).select(
+        "user_id", F.col("date_received").alias("day"), *[F.lit(False).alias(f) for f in flags],
+        F.lit(1).cast("long").alias("n_receipts"), _one_if(redemption_label() == 1).alias("n_redeemed"))
+    daily = events.unionByName(receipts).groupBy("user_id", "day").agg(
+        *[F.bool_or(f).alias(f) for f in flags], F.sum("n_receipts").alias("n_receipts"), F.sum("n_redeemed").alias("n_redeemed"))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    since = [F.datediff("day", F.max(F.when(F.col(f), F.col("day"))).over(earlier)) for f in flags]
+    days_before = F.array(*[F.when(s <= horizon, s).otherwise(0) for s in since])
+    counted = (daily.select("n_receipts", "n_redeemed", days_before.alias("days_before")).where("n_receipts > 0")
+               .select("n_receipts", "n_redeemed", F.posexplode("days_before").alias("action", "days_before"))
                .groupBy("action", "days_before").agg(F.sum("n_receipts").alias("n_receipts"), F.sum("n_redeemed").alias("n_redeemed")))
     size = horizon + 1
     every = offline.sparkSession.range((ACTION_RECEIVED + 1) * size).select(

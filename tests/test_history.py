@@ -48,6 +48,26 @@ def test_counts_follow_both_clocks(spark):
     assert [(r["user_receipts"], r["merchant_redeemed"]) for r in rows] == [(0, 0), (1, 0), (1, 0), (1, 0), (1, 0), (2, 1)]
 
 
+def test_online_activity_counts_repeats_and_missing_values_once(spark):
+    """User 1 clicks twice on 1 May and collects a coupon on 3 May; the second user is not known by id."""
+    online = spark.sql("""SELECT * FROM VALUES (1L, 0, NULL, date'2016-05-01'), (1L, 0, NULL, date'2016-05-01'), (1L, 2, date'2016-05-03', NULL),
+        (1L, 1, date'2016-05-02', NULL), (1L, NULL, NULL, date'2016-05-02'), (NULL, 1, NULL, date'2016-05-01')
+        AS t(user_id, action, date_received, date_used)""")
+    offline = spark.sql("""SELECT *, 5L AS coupon_id FROM VALUES (1L, date'2016-05-03', date'2016-05-04'), (1L, date'2016-05-03', NULL),
+        (1L, date'2016-05-17', NULL), (NULL, date'2016-05-02', date'2016-05-02'), (1L, NULL, date'2016-05-04')
+        AS t(user_id, date_received, date_used)""")
+    found = history.redemption_after_online_activity(offline, online)
+    got = {(r["action"], r["days_before"]): (r["n_receipts"], r["n_redeemed"]) for r in found.where("n_receipts > 0").collect()}
+    assert got == {(0, 2): (2, 1), (0, 0): (2, 1), (1, 1): (1, 1), (1, 0): (3, 1), (2, 14): (1, 0), (2, 0): (3, 2)}
+    assert found.count() == 48
+
+
+def test_online_activity_moves_receipts_once_for_all_actions(spark, tiny_dir):
+    plan = q.redemption_after_online_activity(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    # Rows move by user and day, then by user; what is left is one count per action and number of days.
+    assert plan.count("Exchange hashpartitioning(") == 3
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_reach_is_near_the_exact_number_of_users(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
