op2: leave texts in place when looking for personal data

Symptom: finding personal data and revealing words shuffled six times as much data as it read.
Evidence: of 3,104 MB shuffled for 0.51 GB of documents, about 2,800 MB were whole texts, moved four times to drop repeated rows and once more for the result.
Fix: only texts that repeat are brought together, texts are filtered before their words are taken, and the short tables of found words and places are stored, so that Spark knows their size when it picks a join.
Effect: at 0.6 GB of input CPU 1610 -> 885 s, shuffle 3.64 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.90 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 238 -> 101 MB; at 6 GB of input CPU 10645 -> 6333 s, shuffle 36.56 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 42.87 -> 48.92 GB, longest task 86 -> 72 s, peak JVM execution memory of a task 241 -> 152 MB; with hot keys, at 0.6 GB of input CPU 426 -> 422 s, shuffle 1.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 170 -> 119 MB.

@@ -75,6 +75,22 @@ def find_values(texts: DataFrame) -> DataFrame:
                                     F.when(F.col("kind") < 2, F.lower("value")).otherwise(digits).alias("value"))
 
 
+def distinct_rows(texts: DataFrame) -> DataFrame:
+    """``texts`` with each ``row`` once.
+
+    Rows are told apart by their number, and only texts that repeat are brought
+    together.  All others stay where they are read.
+    """
+    repeated = stored(texts.groupBy("row").count().where("count > 1").select("row"), "repeated")
+    once = stored(texts.join(repeated, "row", "left_semi").dropDuplicates(["row"]), "once")
+    return texts.join(repeated, "row", "left_anti").unionByName(once)
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """Different words of each text: row, term."""
+    return texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+
+
 def revealing_terms(texts: DataFrame, values: DataFrame, threshold: float, together: int) -> DataFrame:
     """Terms that reveal a value, for each text that holds them: row, terms.
 
@@ -82,31 +98,32 @@ def revealing_terms(texts: DataFrame, values: DataFrame, threshold: float, toget
     divided by the information of the value, reaches ``threshold``.  It is 1 if
     the term never occurs without the value.  The two must share ``together``
     documents, since a single meeting says nothing.  For the same reason near
-    copies count as one document: all their words go together.
+    copies count as one document: all their words go together.  Texts are
+    filtered before their words are taken, so that few words are joined.
     """
     def shared_values(held: DataFrame) -> DataFrame:
         return held.groupBy("value").agg(F.count("*").alias("value_docs")).where(F.col("value_docs") >= together)
 
     held = values.select("row", "value").distinct()
     sharing = stored(held.join(shared_values(held), "value").select("row").distinct(), "sharing")
-    copies = stored(near_copies(texts.join(sharing, "row", "left_semi")), "copies")
+    evidence = texts.join(sharing, "row", "left_semi")
+    copies = stored(near_copies(evidence), "copies")
     held = held.join(copies, "row", "left_anti")
     total = float(max(texts.count() - copies.count(), 1))
-    all_words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    words = all_words.join(copies, "row", "left_anti")
     with_value = shared_values(held)
     # A term in more documents than this cannot reach the threshold, even if it is in all those of the value.
     most = F.col("value_docs") * F.pow(F.lit(total) / F.col("value_docs"), F.lit(1 - threshold)) + 1e-6
     repeated = materialise(held.join(with_value, "value").withColumn("most", most))
     limit = repeated.agg(F.max("most")).first()[0] or 0.0
-    with_term = stored(words.groupBy("term").agg(F.count("*").alias("term_docs"))
+    with_term = stored(_words(texts.join(copies, "row", "left_anti")).groupBy("term").agg(F.count("*").alias("term_docs"))
                        .where(F.col("term_docs").between(together, limit)), "terms")
-    pairs = (words.join(repeated, "row").groupBy("value", "term")
+    pairs = (_words(evidence).join(repeated, "row").groupBy("value", "term")
              .agg(F.count("*").alias("both"), F.first("value_docs").alias("value_docs")).where(F.col("both") >= together))
     surprise = -F.log(F.col("value_docs") / F.lit(total))
     revealed = F.when(surprise > 0, 1 + F.log(F.col("both") / F.col("term_docs")) / surprise).otherwise(0.0)
     telling = stored(pairs.join(with_term, "term").where(revealed >= threshold).select("term").distinct(), "telling")
-    return all_words.join(small_side(telling), "term").groupBy("row").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    found = _words(texts).join(small_side(telling), "term").groupBy("row").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    return stored(found, "revealing")
 
 
 def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -138,7 +155,7 @@ def sanitise(documents: DataFrame, threshold: float = 0.9, together: int = 2) ->
     table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    distinct = texts.select("row", "text").dropDuplicates(["row"])
+    distinct = distinct_rows(texts.select("row", "text"))
     values = materialise(find_values(texts.select("row", "text")))
     terms = find_terms(distinct, revealing_terms(distinct, values, threshold, together))
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in PATTERNS])
@@ -158,7 +175,7 @@ def sanitise(documents: DataFrame, threshold: float = 0.9, together: int = 2) ->
     rest = F.substring("text", (F.col("last") + 1).cast("int"), F.char_length("text"))
     clean = F.when(F.col("last").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("cuts", cut), ""), rest))
     none = F.array().cast("array<struct<kind: int, start: bigint, end: bigint>>")
-    return texts.join(per_text, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"), clean.alias("sanitised"))
+    return texts.join(stored(per_text, "spans"), "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"), clean.alias("sanitised"))
 
 
 def as_text(spans: Column) -> Column:

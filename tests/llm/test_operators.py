@@ -242,6 +242,15 @@ def test_revealing_terms_are_sanitised(spark):
     assert found[12] == rows[5][1]
 
 
+def test_only_texts_that_repeat_are_moved(spark, odd):
+    texts = odd.selectExpr("xxhash64(doc_id, text) AS row", "text")
+    distinct, clean = privacy.distinct_rows(texts), privacy.sanitise(odd)
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted({tuple(r) for r in texts.collect()}, key=str)
+    assert distinct.count() == 9 and clean.count() == 10
+    for frame in (distinct, clean):
+        assert "Exchange hashpartitioning" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_main_text_of_pages(spark):
     """The pages are made up for the test."""
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Cookies</div>'
