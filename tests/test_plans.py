@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from couponlab.operators import counts
 from couponlab.plans import model_queries as mq
 from couponlab.plans import tables_queries as q
+from couponlab.streaming import jobs as streams
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -53,3 +55,27 @@ def test_extended_features_scan_the_table_once_per_branch(spark, tiny_dir):
     # The feature plan scans the raw table once; the five count tables come from one
     # materialised grouping-sets aggregate.
     assert plan.count("FileScan parquet") + plan.count("Scan parquet") <= 2
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Every table counts as too large to be broadcast by its size."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_are_not_moved_by_day(spark, no_small_tables, tmp_path):
+    """Two receipts that repeat, one without coupon and distance, and one on another day."""
+    batch = spark.sql("""SELECT * FROM VALUES (1L, 7L, 5L, 2, date'2016-07-01'), (1L, 7L, 5L, 2, date'2016-07-01'),
+        (2L, 7L, NULL, NULL, date'2016-07-01'), (2L, 7L, NULL, NULL, date'2016-07-02')
+        AS t(user_id, merchant_id, coupon_id, distance, date_received)""")
+    scaled = counts.attach_counts_scaled_within(batch, ("date_received",))
+    assert _plan(scaled).count("BroadcastHashJoin") == len(counts.COUNT_GROUPS)
+    got = sorted((str(r["date_received"]), r["user_id"], *[r[c] for c in counts.SCALED_COLUMNS]) for r in scaled.collect())
+    assert got == [("2016-07-01", 1, 1, 1, 1, 1, 1)] * 2 + [("2016-07-01", 2, 0.5, 1, 0.5, 0.5, 0.5), ("2016-07-02", 2, 1, 1, 1, 1, 1)]
+    for version in ("v=000000-a", "v=000001-b"):
+        (batch.selectExpr("user_id AS row_id", "array(1D) AS features", "date_received")
+         .write.partitionBy("date_received").parquet(str(tmp_path / version)))
+    features = streams.read_daily_features(spark, str(tmp_path))
+    assert "SortMergeJoin" not in _plan(features) and features.count() == 4
